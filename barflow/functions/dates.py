@@ -39,4 +39,4 @@ def parse_date_text(text: Column | str) -> Column:
     """
     t = _col(text)
     day = F.regexp_extract(t, DATE_CELL_PATTERN, 1)
-    return F.when(day != "", F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
