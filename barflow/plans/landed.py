@@ -43,3 +43,33 @@ def checked_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingested panel keyed by (Ticker, Date) per run; raises on a repeated key."""
     bars = landed.scan_landed(landed.newest_versions(landed.read_landed(spark, tables_dir)))
     return assert_unique_keys(bars, ("file_path", DATE))
+
+
+def reconcile(landed_bars: DataFrame, versions: DataFrame) -> DataFrame:
+    """Landed rows whose bar the feed lacked, or held with another close, when the file was written.
+
+    The feed's bar at a file's ``written_at`` is the version with the latest
+    ``published_at`` not after it (ties to the larger revision_id), found with
+    the as-of operator keyed by (Ticker, Date).
+    """
+    from barflow.functions.numeric import finite_or_null
+    from barflow.operators.asof import asof_latest
+    from barflow.sources.feed import PUBLISHED_AT, REVISION_ID
+
+    probes = landed_bars.select(TICKER, DATE, "file_path", "written_at",
+                                finite_or_null("Close").alias("file_close"))
+    feed = versions.select(TICKER, DATE, PUBLISHED_AT, REVISION_ID,
+                           finite_or_null("Close").alias("feed_close"))
+    m = asof_latest(probes, feed, (TICKER, DATE), "written_at", PUBLISHED_AT, REVISION_ID,
+                    out="bar")
+    status = (F.when(F.col("bar").isNull(), "missing_in_feed")
+              .when(~F.col("file_close").eqNullSafe(F.col("bar.feed_close")), "close_differs"))
+    return (m.withColumn("status", status).where(F.col("status").isNotNull())
+            .select("file_path", DATE, TICKER, "status", "file_close",
+                    F.col("bar.feed_close").alias("feed_close")))
+
+
+def reconcile_landed_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barflow.sources.feed import read_bar_versions
+    bars = landed.ingest_landed(landed.read_landed(spark, tables_dir))
+    return reconcile(bars, read_bar_versions(spark, tables_dir))
