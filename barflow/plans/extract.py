@@ -185,3 +185,111 @@ def request_report(requests: DataFrame, versions: DataFrame) -> DataFrame:
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_report(read_requests(spark, tables_dir), read_bar_versions(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the request jobs, over the tables as views.
+
+_RUN_LABEL_SQL = "strftime(CAST(timezone('UTC', requested_at) AS DATE), '%Y_%m_%d')"
+
+#: Run label of every request.
+STAMP_RUN_DATE_SQL = f"SELECT request_id, {_RUN_LABEL_SQL} AS run_date FROM fetch_requests"
+
+#: Rejected requests and their reasons, in rule order.
+VALIDATE_REQUESTS_SQL = """
+SELECT request_id, reasons FROM (
+  SELECT request_id, list_filter([
+      CASE WHEN tickers IS NULL OR len(tickers) = 0 THEN 'no_tickers' END,
+      CASE WHEN start_date IS NULL THEN 'no_start' END,
+      CASE WHEN roll_avg_days < 1 THEN 'bad_window' END,
+      CASE WHEN ema_span < 1 THEN 'bad_span' END], lambda x: x IS NOT NULL) AS reasons
+  FROM fetch_requests) r
+WHERE len(reasons) > 0
+"""
+
+_VALID_REQUESTS_SQL = """
+SELECT * FROM fetch_requests
+WHERE tickers IS NOT NULL AND len(tickers) > 0 AND start_date IS NOT NULL
+  AND coalesce(roll_avg_days, 30) >= 1 AND coalesce(ema_span, 14) >= 1
+"""
+
+#: One row per valid request and distinct ticker, with its first position.
+EXPAND_REQUESTS_SQL = f"""
+WITH v AS ({_VALID_REQUESTS_SQL}),
+e AS (SELECT request_id, requested_at, unnest(tickers) AS "Ticker",
+             generate_subscripts(tickers, 1) AS pos FROM v),
+f AS (SELECT request_id, requested_at, "Ticker", min(pos) AS ticker_pos
+      FROM e WHERE "Ticker" IS NOT NULL GROUP BY ALL),
+k AS (SELECT DISTINCT ticker AS feed_ticker FROM bar_revisions)
+SELECT request_id, {_RUN_LABEL_SQL} AS run_date, "Ticker", CAST(ticker_pos AS INTEGER) AS ticker_pos,
+       k.feed_ticker IS NOT NULL AS known
+FROM f LEFT JOIN k ON k.feed_ticker = f."Ticker"
+"""
+
+#: Every valid request's as-of bars over its range.
+EXTRACT_ALL_REQUESTS_SQL = f"""
+WITH v AS ({_VALID_REQUESTS_SQL}),
+e AS (SELECT request_id, requested_at, start_date, end_date, unnest(tickers) AS "Ticker",
+             generate_subscripts(tickers, 1) AS pos FROM v),
+f AS (SELECT request_id, requested_at, start_date, end_date, "Ticker", min(pos) AS ticker_pos
+      FROM e WHERE "Ticker" IS NOT NULL GROUP BY ALL),
+m AS (SELECT f.*, b.* EXCLUDE (ticker), row_number() OVER (PARTITION BY f.request_id, f."Ticker", b.bar_date
+                                          ORDER BY b.published_at DESC, b.revision_id DESC) AS rn
+      FROM f JOIN bar_revisions b
+        ON b.ticker = f."Ticker" AND b.bar_date >= f.start_date AND b.bar_date < f.end_date
+       AND b.published_at <= f.requested_at)
+SELECT request_id, {_RUN_LABEL_SQL} AS run_date, requested_at, "Ticker",
+       CAST(ticker_pos AS INTEGER) AS ticker_pos, bar_date AS "Date", revision_id,
+       open_price AS "Open", high_price AS "High", low_price AS "Low", close_price AS "Close",
+       adj_close AS "Adj Close", volume AS "Volume", published_at
+FROM m WHERE rn = 1
+"""
+
+_DECIDING_SQL = f"""
+SELECT * FROM (
+  SELECT request_id, run_date, "Ticker", row_number() OVER (
+           PARTITION BY run_date, "Ticker" ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM (SELECT DISTINCT request_id, requested_at, {_RUN_LABEL_SQL} AS run_date,
+               unnest(tickers) AS "Ticker" FROM ({_VALID_REQUESTS_SQL}) v) x
+  WHERE "Ticker" IS NOT NULL) d
+WHERE rn = 1
+"""
+
+#: Per run label and ticker: the deciding request and its snapshot's size.
+RUN_MANIFEST_SQL = f"""
+WITH d AS ({_DECIDING_SQL}), x AS ({EXTRACT_ALL_REQUESTS_SQL})
+SELECT d.run_date, d."Ticker", d.request_id, count(x."Date") AS rows
+FROM d LEFT JOIN x ON x.request_id = d.request_id AND x."Ticker" = d."Ticker"
+GROUP BY ALL
+"""
+
+#: The rows kept per run label and ticker.
+SNAPSHOT_ROWS_SQL = f"""
+WITH d AS ({_DECIDING_SQL}), x AS ({EXTRACT_ALL_REQUESTS_SQL})
+SELECT x.run_date, x.request_id, x."Date", x."Ticker", x."Open", x."High", x."Low", x."Close",
+       x."Adj Close", x."Volume", x.revision_id, x.published_at
+FROM x JOIN d ON x.request_id = d.request_id AND x."Ticker" = d."Ticker"
+"""
+
+#: Per ticker, the newest run label holding its rows.
+LATEST_RUN_PER_TICKER_SQL = f"""
+WITH s AS ({SNAPSHOT_ROWS_SQL}),
+g AS (SELECT "Ticker", run_date, count(*) AS rows, min("Date") AS first_date,
+             max("Date") AS last_date FROM s GROUP BY ALL)
+SELECT "Ticker", run_date, rows, first_date, last_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY "Ticker" ORDER BY run_date DESC) AS rn FROM g) t
+WHERE rn = 1
+"""
+
+#: Per valid request: tickers asked for and known, and what its extract found.
+RUN_REPORT_SQL = f"""
+WITH e AS ({EXPAND_REQUESTS_SQL}), x AS ({EXTRACT_ALL_REQUESTS_SQL}),
+t AS (SELECT e.request_id, e.run_date, e."Ticker", e.known, count(x."Date") AS n,
+             min(x."Date") AS lo, max(x."Date") AS hi
+      FROM e LEFT JOIN x ON x.request_id = e.request_id AND x."Ticker" = e."Ticker"
+      GROUP BY ALL)
+SELECT request_id, run_date, CAST(count(*) AS INTEGER) AS n_tickers,
+       CAST(count(*) FILTER (WHERE known) AS INTEGER) AS known_tickers,
+       CAST(count(*) FILTER (WHERE n > 0) AS INTEGER) AS tickers_with_rows,
+       CAST(sum(n) AS BIGINT) AS rows, min(lo) AS first_date, max(hi) AS last_date
+FROM t GROUP BY ALL
+"""

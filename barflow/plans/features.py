@@ -197,3 +197,20 @@ CROSSOVER_SIGNAL_SQL = f"""
 SELECT "Date", "Ticker", "RollAvg30Days", "EMA14", "Crossover"
 FROM ({FEATURES_ALL_TICKERS_SQL}) f
 """
+
+
+def _ema_fold(span: int) -> str:
+    return (f'CASE WHEN len(xs) > 0 THEN list_reduce(xs, lambda y, x: y + (2::DOUBLE / {span + 1})'
+            f' * (x - y)) END AS "EMA{span}"')
+
+
+#: EMAs of the filled close for spans 9, 12, 14 and 26.
+EMA_MULTI_SPAN_SQL = f"""
+WITH filled AS ({CLEAN_BARS_SQL}),
+framed AS (
+  SELECT *, list("Close") FILTER (WHERE "Close" IS NOT NULL)
+              OVER (PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING) AS xs
+  FROM filled)
+SELECT "Ticker", "Date", "Close", {", ".join(_ema_fold(s) for s in MULTI_SPANS)}
+FROM framed
+"""

@@ -8,6 +8,7 @@ from barflow.functions.dates import utc_date
 from barflow.functions.numeric import finite_or_null, is_finite
 from barflow.operators.clean import clean_bars
 from barflow.operators.quality import split_by_rules
+from barflow.plans.features import CURRENT_BARS_SQL
 from barflow.schema import CLOSE, DATE, PRICE_COLUMNS, TICKER, VOLUME
 from barflow.session import work_dir
 from barflow.sources.feed import (PUBLISHED_AT, REVISION_ID, distinct_versions,
@@ -203,3 +204,127 @@ def heavy_tickers(versions: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def approx_heavy_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_tickers(read_bar_versions(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the feed reports, over the tables as views.
+
+
+_UTC_DAY = "CAST(timezone('UTC', published_at) AS DATE)"
+
+#: Bars with two or more distinct versions.
+REVISION_CHURN_SQL = """
+WITH v AS (SELECT DISTINCT * FROM bar_revisions)
+SELECT ticker AS "Ticker", bar_date AS "Date", count(*) AS n_versions,
+       min(published_at) AS first_published_at, max(published_at) AS last_published_at,
+       arg_min_null(close_price, (published_at, revision_id)) AS first_close,
+       arg_max_null(close_price, (published_at, revision_id)) AS current_close
+FROM v GROUP BY ALL HAVING count(*) >= 2
+"""
+
+#: Per ticker: late versions, the longest delay, and late fills of gaps.
+LATE_REVISIONS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM bar_revisions),
+t AS (SELECT *, date_diff('day', bar_date, {_UTC_DAY}) AS delay_days,
+             count(CASE WHEN isfinite(close_price) THEN 1 END) OVER (
+               PARTITION BY ticker, bar_date ORDER BY published_at, revision_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_finite
+      FROM v)
+SELECT ticker AS "Ticker", count(*) AS late_versions,
+       CAST(max(delay_days) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE isfinite(close_price) AND prior_finite = 0) AS gap_fills
+FROM t WHERE delay_days >= 2 GROUP BY ALL
+"""
+
+#: Versions breaking a market-data rule, with every rule broken.
+QUARANTINE_FEED_ROWS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM bar_revisions),
+f AS (SELECT revision_id, ticker, bar_date, published_at, volume,
+             CASE WHEN isfinite(open_price) THEN open_price END AS o,
+             CASE WHEN isfinite(high_price) THEN high_price END AS h,
+             CASE WHEN isfinite(low_price) THEN low_price END AS l,
+             CASE WHEN isfinite(close_price) THEN close_price END AS c,
+             CASE WHEN isfinite(adj_close) THEN adj_close END AS a
+      FROM v),
+r AS (SELECT revision_id, ticker AS "Ticker", bar_date AS "Date", list_filter([
+        CASE WHEN coalesce(o < 0, false) OR coalesce(h < 0, false) OR coalesce(l < 0, false)
+               OR coalesce(c < 0, false) OR coalesce(a < 0, false) THEN 'negative_price' END,
+        CASE WHEN c = 0 THEN 'zero_close' END,
+        CASE WHEN h < l THEN 'high_below_low' END,
+        CASE WHEN volume < 0 THEN 'negative_volume' END,
+        CASE WHEN isodow(bar_date) IN (6, 7) THEN 'weekend_date' END,
+        CASE WHEN timezone('UTC', published_at) < CAST(bar_date AS TIMESTAMP)
+             THEN 'published_before_date' END], lambda x: x IS NOT NULL) AS reasons
+      FROM f)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+#: Current bars outside every listing period of their ticker.
+BARS_OUTSIDE_LISTING_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL}),
+j AS (SELECT c."Ticker", c."Date", count(s.ticker) AS n, min(s.listed_on) AS first_listed,
+             bool_or(s.listed_on <= c."Date" AND (s.delisted_on IS NULL OR s.delisted_on > c."Date"))
+               AS covered
+      FROM cur c LEFT JOIN symbols s ON s.ticker = c."Ticker" GROUP BY ALL)
+SELECT "Ticker", "Date",
+       CASE WHEN n = 0 THEN 'unknown_symbol' WHEN "Date" < first_listed THEN 'before_listing'
+            ELSE 'after_delisting' END AS reason
+FROM j WHERE n = 0 OR NOT covered
+"""
+
+#: Span and completeness of each ticker's current bars.
+COVERAGE_PER_TICKER_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL})
+SELECT "Ticker", min("Date") AS first_date, max("Date") AS last_date, count(*) AS bars,
+       count(*) FILTER (WHERE "Close" IS NULL) AS missing_close,
+       count(*) FILTER (WHERE "Volume" IS NULL) AS missing_volume,
+       count(*) FILTER (WHERE "Volume" = 0) AS zero_volume_days
+FROM cur GROUP BY ALL
+"""
+
+#: Values filled and gaps left by the per-ticker fill.
+FILL_REPORT_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL}),
+f AS (SELECT "Ticker",
+             "Open" IS NULL AS mo, "High" IS NULL AS mh, "Low" IS NULL AS ml,
+             "Close" IS NULL AS mc, "Adj Close" IS NULL AS ma, "Volume" IS NULL AS mv,
+             last_value("Open" IGNORE NULLS) OVER past AS fo,
+             last_value("High" IGNORE NULLS) OVER past AS fh,
+             last_value("Low" IGNORE NULLS) OVER past AS fl,
+             last_value("Close" IGNORE NULLS) OVER past AS fc,
+             last_value("Adj Close" IGNORE NULLS) OVER past AS fa,
+             last_value("Volume" IGNORE NULLS) OVER ahead AS fv
+      FROM cur
+      WINDOW past AS (PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING),
+             ahead AS (PARTITION BY "Ticker" ORDER BY "Date" DESC ROWS UNBOUNDED PRECEDING))
+SELECT "Ticker",
+       count(*) FILTER (WHERE mo AND fo IS NOT NULL) + count(*) FILTER (WHERE mh AND fh IS NOT NULL)
+       + count(*) FILTER (WHERE ml AND fl IS NOT NULL) + count(*) FILTER (WHERE mc AND fc IS NOT NULL)
+       + count(*) FILTER (WHERE ma AND fa IS NOT NULL) AS filled_prices,
+       count(*) FILTER (WHERE mv AND fv IS NOT NULL) AS filled_volume,
+       count(*) FILTER (WHERE fc IS NULL) AS open_close_gaps,
+       count(*) FILTER (WHERE fv IS NULL) AS open_volume_gaps
+FROM f GROUP BY ALL
+"""
+
+#: Index sessions inside a ticker's span without a bar of that ticker.
+MISSING_SESSIONS_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL}),
+sessions AS (SELECT DISTINCT "Date" FROM cur WHERE "Ticker" = '{INDEX_TICKER}'),
+spans AS (SELECT "Ticker", min("Date") AS lo, max("Date") AS hi FROM cur
+          WHERE "Ticker" <> '{INDEX_TICKER}' GROUP BY 1)
+SELECT sp."Ticker", s."Date"
+FROM spans sp JOIN sessions s ON s."Date" > sp.lo AND s."Date" < sp.hi
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c."Ticker" = sp."Ticker" AND c."Date" = s."Date")
+"""
+
+#: Runs of at least 20 bars with an unchanged finite close.
+FLAT_STRETCHES_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL}),
+t AS (SELECT "Ticker", "Date", "Volume", "Close" AS c,
+             lag("Close") OVER (PARTITION BY "Ticker" ORDER BY "Date") AS p FROM cur),
+g AS (SELECT *, sum(CASE WHEN c IS NULL OR p IS NULL OR c <> p THEN 1 ELSE 0 END) OVER (
+                  PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING) AS run FROM t)
+SELECT "Ticker", min("Date") AS start_date, max("Date") AS end_date, count(*) AS bars,
+       any_value(c) AS "Close", count(*) FILTER (WHERE "Volume" = 0) AS zero_volume_bars
+FROM g WHERE c IS NOT NULL GROUP BY "Ticker", run HAVING count(*) >= 20
+"""

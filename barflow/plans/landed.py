@@ -73,3 +73,64 @@ def reconcile_landed_with_feed(spark: SparkSession, tables_dir: str) -> DataFram
     from barflow.sources.feed import read_bar_versions
     bars = landed.ingest_landed(landed.read_landed(spark, tables_dir))
     return reconcile(bars, read_bar_versions(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the landed-file jobs, over the tables as views.
+
+#: Root, run label and ticker of each landed file version.
+TAG_TICKER_SQL = r"""
+SELECT DISTINCT file_path, written_at,
+       regexp_extract(file_path, '^(.*/)?[^/]*/[^/]*$', 1) AS root,
+       regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS run_date,
+       regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.csv$', '') AS "Ticker"
+FROM landed_files
+"""
+
+_LINES_SQL = r"""
+SELECT file_path, written_at, content,
+       list_filter(list_transform(string_split(regexp_replace(content, '^' || chr(65279), ''),
+                                               chr(10)),
+                                  lambda x: regexp_replace(x, chr(13) || '$', '')),
+                   lambda x: x <> '') AS lines
+FROM (SELECT DISTINCT ON (file_path, written_at) * FROM landed_files) f
+"""
+
+_DATE_OF_SQL = r"""CASE WHEN regexp_matches({c}, '^\d{{4}}-\d{{2}}-\d{{2}}( \d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?)?$')
+     THEN CAST(try_strptime(left({c}, 10), '%Y-%m-%d') AS DATE) END"""
+
+#: Every data line's first cell, as text and as a date.
+PARSE_DATE_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+d AS (SELECT file_path, written_at, unnest(lines[2:]) AS line,
+             generate_subscripts(lines[2:], 1) AS line_no FROM l)
+SELECT file_path, written_at, CAST(line_no AS INTEGER) AS line_no,
+       split_part(line, ',', 1) AS date_text,
+       {_DATE_OF_SQL.format(c="split_part(line, ',', 1)")} AS "Date"
+FROM d
+"""
+
+#: Layout of each landed file version.
+HEADER_AUDIT_SQL = f"""
+WITH l AS ({_LINES_SQL})
+SELECT file_path, written_at, lines[1] AS header,
+       starts_with(content, chr(65279)) AS has_bom,
+       contains(content, chr(13) || chr(10)) AS crlf,
+       coalesce(list_contains(string_split(lines[1], ','), 'Adj Close'), false) AS has_adj_close,
+       CAST(greatest(len(lines) - 1, 0) AS INTEGER) AS data_lines,
+       CAST(len(list_filter(lines[2:], lambda x:
+            len(string_split(x, ',')) <> len(string_split(lines[1], ','))
+            OR ({_DATE_OF_SQL.format(c="split_part(x, ',', 1)")}) IS NULL)) AS INTEGER) AS bad_lines
+FROM l
+"""
+
+#: Dates on two or more good lines of a path's newest version.
+DUPLICATE_KEY_CHECK_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY written_at DESC)
+                       AS rn FROM l) x WHERE rn = 1),
+d AS (SELECT file_path, lines[1] AS header, unnest(lines[2:]) AS line FROM n),
+g AS (SELECT file_path, line, {_DATE_OF_SQL.format(c="split_part(line, ',', 1)")} AS "Date"
+      FROM d WHERE len(string_split(line, ',')) = len(string_split(header, ',')))
+SELECT file_path, "Date", count(*) AS n_lines, count(DISTINCT line) AS n_distinct
+FROM g WHERE "Date" IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barflow.operators.clean import clean_bars
 from barflow.operators.indicators import crossover, rolling_mean, with_ema
-from barflow.plans.features import bar_columns, current_features, transform_bars
+from barflow.plans.features import (FEATURES_ALL_TICKERS_SQL as _F, bar_columns,
+                                    current_features, transform_bars)
 from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, DEFAULT_SPAN, DEFAULT_WINDOW,
                             TICKER, ema_name, roll_avg_name)
 from barflow.sources.feed import current_bars, read_bar_versions, read_current_bars
@@ -206,3 +207,85 @@ def beta_to_index(spark: SparkSession, tables_dir: str, index: str = INDEX_TICKE
     index_features = transform_bars(
         bar_columns(current_bars(versions.where(F.col(TICKER) == index))))
     return betas(features.where(F.col(TICKER) != index), index_features)
+
+
+# Reference SQL (DuckDB) for the signal analytics, over the tables as views.
+
+
+#: Rows whose signal differs from the ticker's previous row.
+CROSSOVER_EVENTS_SQL = f"""
+WITH f AS ({_F}),
+t AS (SELECT *, lag("Crossover") OVER (PARTITION BY "Ticker" ORDER BY "Date") AS prev FROM f)
+SELECT "Ticker", "Date", CAST(prev AS INTEGER) AS from_signal,
+       CAST("Crossover" AS INTEGER) AS to_signal, "Close"
+FROM t WHERE prev IS NOT NULL AND prev <> "Crossover"
+"""
+
+#: Each ticker's latest row and the length of its current signal state.
+LATEST_SIGNAL_SCREEN_SQL = f"""
+WITH f AS ({_F}),
+t AS (SELECT *, row_number() OVER w AS pos,
+             CASE WHEN lag("Crossover") OVER w IS DISTINCT FROM "Crossover" THEN 1 ELSE 0 END AS chg
+      FROM f WINDOW w AS (PARTITION BY "Ticker" ORDER BY "Date")),
+u AS (SELECT *, max(CASE WHEN chg = 1 THEN pos END) OVER (
+                  PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING) AS since,
+             row_number() OVER (PARTITION BY "Ticker" ORDER BY "Date" DESC) AS rn FROM t)
+SELECT "Ticker", "Date", "Close", "RollAvg30Days", "EMA14", CAST("Crossover" AS INTEGER) AS "Crossover",
+       CAST(pos - since + 1 AS INTEGER) AS days_in_state
+FROM u WHERE rn = 1
+"""
+
+#: Summary statistics of each ticker's daily returns.
+RETURN_STATS_SQL = f"""
+WITH f AS ({_F})
+SELECT "Ticker", count("DailyReturn") AS n, avg("DailyReturn") AS mean_return,
+       stddev_samp("DailyReturn") AS stddev_return, min("DailyReturn") AS min_return,
+       max("DailyReturn") AS max_return
+FROM f WHERE "DailyReturn" IS NOT NULL GROUP BY 1
+"""
+
+#: The five largest absolute daily returns of each day.
+TOP_MOVERS_DAILY_SQL = f"""
+WITH f AS ({_F}),
+r AS (SELECT "Date", "Ticker", "DailyReturn", row_number() OVER (
+        PARTITION BY "Date" ORDER BY abs("DailyReturn") DESC, "Ticker" ASC) AS rank
+      FROM f WHERE "DailyReturn" IS NOT NULL)
+SELECT "Date", CAST(rank AS INTEGER) AS rank, "Ticker", "DailyReturn" FROM r WHERE rank <= 5
+"""
+
+#: Per day: tickers in each signal state.
+SIGNAL_SHARE_DAILY_SQL = f"""
+WITH f AS ({_F})
+SELECT "Date", count(*) AS tickers, count(*) FILTER (WHERE "Crossover" = 1) AS up,
+       count(*) FILTER (WHERE "Crossover" = -1) AS down,
+       count(*) FILTER (WHERE "Crossover" = 0) AS flat,
+       (count(*) FILTER (WHERE "Crossover" = 1))::DOUBLE / count(*) AS share_up
+FROM f GROUP BY 1
+"""
+
+#: Compounded growth of following the previous day's signal.
+SIGNAL_BACKTEST_SQL = f"""
+WITH f AS ({_F}),
+t AS (SELECT "Ticker", "Date", "DailyReturn",
+             CAST(coalesce(lag("Crossover") OVER (PARTITION BY "Ticker" ORDER BY "Date"), 0)
+                  AS INTEGER) AS position FROM f),
+s AS (SELECT *, position * coalesce("DailyReturn", 0.0) + 0.0 AS strategy_return FROM t)
+SELECT "Ticker", "Date", position, strategy_return,
+       product(1 + strategy_return) OVER (
+         PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING) AS growth
+FROM s
+"""
+
+#: Beta and alpha of each ticker's daily return against the index's.
+BETA_TO_INDEX_SQL = f"""
+WITH f AS ({_F}),
+m AS (SELECT "Date", "DailyReturn" AS m FROM f
+      WHERE "Ticker" = '{INDEX_TICKER}' AND "DailyReturn" IS NOT NULL),
+p AS (SELECT f."Ticker", f."DailyReturn" AS r, m.m FROM f JOIN m USING ("Date")
+      WHERE f."Ticker" <> '{INDEX_TICKER}' AND f."DailyReturn" IS NOT NULL),
+g AS (SELECT "Ticker", count(*) AS n, var_pop(m) AS v, regr_slope(r, m) AS b,
+             regr_intercept(r, m) AS a FROM p GROUP BY 1)
+SELECT "Ticker", n, CASE WHEN n >= 30 AND v > 0 THEN b END AS beta,
+       CASE WHEN n >= 30 AND v > 0 THEN a END AS alpha
+FROM g
+"""
