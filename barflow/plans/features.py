@@ -17,7 +17,7 @@ from barflow.operators.clean import clean_bars
 from barflow.operators.indicators import (with_crossover, with_daily_return, with_ema,
                                           with_rolling_average)
 from barflow.schema import (BAR_COLUMNS, CLOSE, CROSSOVER, DAILY_RETURN, DATE,
-                            DEFAULT_SPAN, DEFAULT_WINDOW, TICKER, check_window, ema_name,
+                            DEFAULT_SPAN, DEFAULT_WINDOW, TICKER, cast_bars, check_window, ema_name,
                             require_columns, roll_avg_name)
 from barflow.sources.feed import read_current_bars
 
@@ -37,7 +37,7 @@ def transform_bars(bars: DataFrame, window: int = DEFAULT_WINDOW, span: int = DE
     check_window(window, span)
     require_columns(bars, DATE, TICKER, CLOSE)
     part = [*group, TICKER]
-    out = clean_bars(bars, fill_scope, order_col, group)
+    out = clean_bars(cast_bars(bars), fill_scope, order_col, group)
     out = with_daily_return(out, partition=part)
     out = with_rolling_average(out, window, partition=part)
     out = with_ema(out, [span], partition=part)
