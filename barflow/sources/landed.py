@@ -32,8 +32,8 @@ def read_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """CSV files on disk as (file_path, written_at, content), one row per whole file."""
-    return (spark.read.option("wholetext", True).option("pathGlobFilter", "*.csv")
-            .option("recursiveFileLookup", True).text(path)
+    return (spark.read.text(path, wholetext=True, pathGlobFilter="*.csv",
+                            recursiveFileLookup=True)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_modification_time").alias("written_at"),
                     F.col("value").alias("content")))
