@@ -39,10 +39,16 @@ def _writer(df: DataFrame, fmt: str, partition: Sequence[str]):
 
 
 def write_snapshots(rows: DataFrame, manifest: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Store snapshot rows by (run_date, Ticker) and the manifest by run_date."""
-    _writer(rows, fmt, (RUN_DATE, TICKER)).save(f"{root}/{BARS_DIR}")
-    _writer(manifest.select(*MANIFEST_SCHEMA.fieldNames()), "parquet", (RUN_DATE,)).save(
-        f"{root}/{MANIFEST_DIR}")
+    """Store snapshot rows by (run_date, Ticker) and the manifest by run_date.
+
+    Rows are hash-partitioned on the folder keys first, so each (run, ticker)
+    folder is written by one task as one file instead of one file per task.
+    A snapshot is at most one row per trading day, so no folder is large.
+    """
+    _writer(rows.repartition(RUN_DATE, TICKER), fmt, (RUN_DATE, TICKER)).save(
+        f"{root}/{BARS_DIR}")
+    _writer(manifest.select(*MANIFEST_SCHEMA.fieldNames()).repartition(RUN_DATE), "parquet",
+            (RUN_DATE,)).save(f"{root}/{MANIFEST_DIR}")
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:

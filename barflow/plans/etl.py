@@ -20,7 +20,7 @@ from barflow.schema import (BAR_COLUMNS, BAR_TYPES, CROSSOVER, DAILY_RETURN, DAT
                             DEFAULT_SPAN, DEFAULT_WINDOW, TICKER, ema_name, key_panel,
                             roll_avg_name)
 from barflow.session import work_dir
-from barflow.sources.feed import current_bars, read_bar_versions, read_current_bars
+from barflow.sources.feed import read_bar_versions, read_current_bars
 from barflow.sources.landed import bind_bars, good_lines, read_landed, tag_paths
 from barflow.sources.requests import RUN_DATE, read_requests, requested_tickers, valid_requests
 

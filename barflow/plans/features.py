@@ -16,7 +16,7 @@ from barflow.functions.numeric import finite_or_null
 from barflow.operators.clean import clean_bars
 from barflow.operators.indicators import (with_crossover, with_daily_return, with_ema,
                                           with_rolling_average)
-from barflow.schema import (BAR_COLUMNS, CLOSE, CROSSOVER, DAILY_RETURN, DATE,
+from barflow.schema import (BAR_COLUMNS, CLOSE, CROSSOVER, DATE,
                             DEFAULT_SPAN, DEFAULT_WINDOW, TICKER, cast_bars, check_window, ema_name,
                             require_columns, roll_avg_name)
 from barflow.sources.feed import read_current_bars
@@ -49,9 +49,19 @@ def bar_columns(df: DataFrame) -> DataFrame:
 
 
 def current_features(spark: SparkSession, tables_dir: str, window: int = DEFAULT_WINDOW,
-                     span: int = DEFAULT_SPAN) -> DataFrame:
-    """Features of every ticker's current bars, filled per ticker."""
-    return transform_bars(bar_columns(read_current_bars(spark, tables_dir)), window, span)
+                     span: int = DEFAULT_SPAN, columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:
+    """Features of every ticker's current bars, filled per ticker.
+
+    ``columns`` picks the bar columns to carry. The grouped EMA step is opaque
+    to column pruning, so jobs that need only the close pass
+    ``(Date, Ticker, Close)`` and the scan reads just those.
+    """
+    bars = read_current_bars(spark, tables_dir).select(*[F.col(f"`{c}`") for c in columns])
+    return transform_bars(bars, window, span)
+
+
+#: The bar columns the signal analytics need.
+CLOSE_ONLY = (DATE, TICKER, CLOSE)
 
 
 def features_all_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +71,7 @@ def features_all_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crossover_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bar: the 30-row mean, the 14-span EMA of the filled close, and their signal."""
-    f = current_features(spark, tables_dir)
+    f = current_features(spark, tables_dir, columns=CLOSE_ONLY)
     return f.select(DATE, TICKER, roll_avg_name(DEFAULT_WINDOW), ema_name(DEFAULT_SPAN),
                     CROSSOVER)
 
@@ -89,8 +99,8 @@ def ema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ema_multi_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """EMAs of the filled close for spans 9, 12, 14 and 26, from one pass per ticker."""
-    bars = clean_bars(bar_columns(read_current_bars(spark, tables_dir)))
-    out = with_ema(bars.select(TICKER, DATE, CLOSE), MULTI_SPANS)
+    bars = clean_bars(read_current_bars(spark, tables_dir).select(TICKER, DATE, CLOSE))
+    out = with_ema(bars, MULTI_SPANS)
     return out.select(TICKER, DATE, CLOSE, *[ema_name(s) for s in MULTI_SPANS])
 
 

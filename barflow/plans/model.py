@@ -68,7 +68,8 @@ def fit_and_score(examples: DataFrame, train_share: float = 0.8) -> DataFrame:
 
 def next_day_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out predictions of next-day direction for every ticker."""
-    return fit_and_score(direction_examples(current_features(spark, tables_dir)))
+    cols = (DATE, TICKER, CLOSE, VOLUME)
+    return fit_and_score(direction_examples(current_features(spark, tables_dir, columns=cols)))
 
 
 def accuracy(scored: DataFrame) -> DataFrame:

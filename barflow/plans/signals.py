@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barflow.operators.clean import clean_bars
 from barflow.operators.indicators import crossover, rolling_mean, with_ema
-from barflow.plans.features import (FEATURES_ALL_TICKERS_SQL as _F, bar_columns,
+from barflow.plans.features import (CLOSE_ONLY, FEATURES_ALL_TICKERS_SQL as _F,
                                     current_features, transform_bars)
 from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, DEFAULT_SPAN, DEFAULT_WINDOW,
                             TICKER, ema_name, roll_avg_name)
@@ -45,7 +45,7 @@ def signal_changes(features: DataFrame) -> DataFrame:
 
 
 def crossover_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signal_changes(current_features(spark, tables_dir))
+    return signal_changes(current_features(spark, tables_dir, columns=CLOSE_ONLY))
 
 
 def signal_screen(features: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def signal_screen(features: DataFrame) -> DataFrame:
 
 
 def latest_signal_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signal_screen(current_features(spark, tables_dir))
+    return signal_screen(current_features(spark, tables_dir, columns=CLOSE_ONLY))
 
 
 def return_summary(features: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def return_summary(features: DataFrame) -> DataFrame:
 
 
 def return_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return return_summary(current_features(spark, tables_dir))
+    return return_summary(current_features(spark, tables_dir, columns=CLOSE_ONLY))
 
 
 def movers(features: DataFrame, k: int = 5) -> DataFrame:
@@ -93,7 +93,7 @@ def movers(features: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_movers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movers(current_features(spark, tables_dir))
+    return movers(current_features(spark, tables_dir, columns=CLOSE_ONLY))
 
 
 def breadth(features: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def breadth(features: DataFrame) -> DataFrame:
 
 
 def signal_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breadth(current_features(spark, tables_dir))
+    return breadth(current_features(spark, tables_dir, columns=CLOSE_ONLY))
 
 
 def backtest(features: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def backtest(features: DataFrame) -> DataFrame:
 
 
 def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backtest(current_features(spark, tables_dir))
+    return backtest(current_features(spark, tables_dir, columns=CLOSE_ONLY))
 
 
 def grid_summary(bars: DataFrame, windows=GRID_WINDOWS, spans=GRID_SPANS) -> DataFrame:
@@ -162,7 +162,7 @@ def grid_summary(bars: DataFrame, windows=GRID_WINDOWS, spans=GRID_SPANS) -> Dat
 
 
 def param_grid_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return grid_summary(bar_columns(read_current_bars(spark, tables_dir)))
+    return grid_summary(read_current_bars(spark, tables_dir).select(*CLOSE_ONLY))
 
 
 def return_percentiles(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -178,7 +178,7 @@ def return_percentiles(features: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def approx_return_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return return_percentiles(current_features(spark, tables_dir))
+    return return_percentiles(current_features(spark, tables_dir, columns=CLOSE_ONLY))
 
 
 def betas(features: DataFrame, index_features: DataFrame, min_pairs: int = 30) -> DataFrame:
@@ -202,10 +202,10 @@ def betas(features: DataFrame, index_features: DataFrame, min_pairs: int = 30) -
 
 
 def beta_to_index(spark: SparkSession, tables_dir: str, index: str = INDEX_TICKER) -> DataFrame:
-    features = current_features(spark, tables_dir)
+    features = current_features(spark, tables_dir, columns=CLOSE_ONLY)
     versions = read_bar_versions(spark, tables_dir)
     index_features = transform_bars(
-        bar_columns(current_bars(versions.where(F.col(TICKER) == index))))
+        current_bars(versions.where(F.col(TICKER) == index)).select(*CLOSE_ONLY))
     return betas(features.where(F.col(TICKER) != index), index_features)
 
 

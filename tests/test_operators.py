@@ -7,7 +7,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from barflow.operators.asof import asof_latest
 from barflow.operators.quality import split_by_rules

@@ -9,7 +9,6 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from barflow.operators.quality import split_by_rules
 from barflow.plans.features import bar_columns, transform_bars
