@@ -38,6 +38,26 @@ def broken_rules(published_at: str = "published_at") -> Column:
     return F.array_compact(F.array(*checks))
 
 
+#: Folder names of the two outcomes of a validation pass.
+QUARANTINE, CLEAN = "quarantine", "clean"
+
+
+def with_verdict(versions: DataFrame) -> DataFrame:
+    """Add ``reasons`` and ``verdict`` (quarantine or clean) to every version."""
+    tagged = versions.withColumn("reasons", broken_rules())
+    return tagged.withColumn("verdict", F.when(F.size("reasons") > 0, QUARANTINE)
+                             .otherwise(CLEAN))
+
+
+def write_verdicts(versions: DataFrame, root: str) -> None:
+    """Write quarantined and clean versions in one pass, one folder per verdict.
+
+    ``<root>/verdict=quarantine`` holds the failures with their reasons and
+    ``<root>/verdict=clean`` the versions that pass, from a single scan.
+    """
+    with_verdict(versions).write.mode("overwrite").partitionBy("verdict").parquet(root)
+
+
 def split_by_rules(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined versions with ``reasons``, versions that pass every rule)."""
     tagged = versions.withColumn("reasons", broken_rules())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barflow.operators.asof import asof_latest
 from barflow.operators.latest import latest_per_key
-from barflow.operators.snapshots import read_manifest, write_snapshots
+from barflow.operators.snapshots import read_manifest, read_snapshot_rows, write_snapshots
 from barflow.schema import BAR_COLUMNS, DATE, TICKER
 from barflow.session import work_dir
 from barflow.sources.feed import PUBLISHED_AT, REVISION_ID, read_bar_versions
@@ -116,7 +116,6 @@ def _store(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
 def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bars kept per run label and ticker after same-day reruns, written and read back."""
     root, rows = _store(spark, tables_dir)
-    from barflow.operators.snapshots import read_snapshot_rows
     return read_snapshot_rows(spark, root, rows.schema)
 
 
@@ -157,15 +156,20 @@ def diff_snapshots(rows: DataFrame, run_a: str, run_b: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, tables_dir: str, run_a: str | None = None,
                   run_b: str | None = None) -> DataFrame:
-    """Compare two stored runs; by default the two newest run labels with stored rows."""
-    rows, manifest = build_snapshots(read_bar_versions(spark, tables_dir),
-                                     read_requests(spark, tables_dir))
+    """Compare two stored runs; by default the two newest run labels with stored rows.
+
+    The snapshots are written to the store first, so picking the labels reads
+    only the small manifest and the diff reads only the two runs' folders.
+    """
+    root, rows = _store(spark, tables_dir)
     if run_a is None or run_b is None:
-        labels = [r[RUN_DATE] for r in manifest.where(F.col("rows") > 0).select(RUN_DATE)
-                  .distinct().orderBy(F.col(RUN_DATE).desc()).limit(2).collect()]
+        labels = [r[RUN_DATE] for r in read_manifest(spark, root).where(F.col("rows") > 0)
+                  .select(RUN_DATE).distinct().orderBy(F.col(RUN_DATE).desc()).limit(2).collect()]
         labels += labels[-1:] * (2 - len(labels)) if labels else ["", ""]
         run_b, run_a = labels[0], labels[1]
-    return diff_snapshots(rows, run_a, run_b)
+    stored = read_snapshot_rows(spark, root, rows.schema).where(
+        F.col(RUN_DATE).isin(run_a, run_b))
+    return diff_snapshots(stored, run_a, run_b)
 
 
 def request_report(requests: DataFrame, versions: DataFrame) -> DataFrame:

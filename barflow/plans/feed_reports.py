@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from barflow.functions.dates import utc_date
 from barflow.functions.numeric import finite_or_null, is_finite
 from barflow.operators.clean import clean_bars
-from barflow.operators.quality import split_by_rules
+from barflow.operators.quality import QUARANTINE, write_verdicts
 from barflow.plans.features import CURRENT_BARS_SQL
 from barflow.schema import CLOSE, DATE, PRICE_COLUMNS, TICKER, VOLUME
 from barflow.session import work_dir
@@ -56,20 +56,21 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("finite") & (F.col("prior_finite") == 0)).alias("gap_fills"))
 
 
-def quarantine_feed(versions: DataFrame, quarantine_path: str, clean_path: str) -> None:
-    """Check each distinct version once; write failures with reasons and the clean feed."""
-    bad, good = split_by_rules(distinct_versions(versions))
-    bad.select(REVISION_ID, TICKER, DATE, "reasons", *[
-        c for c in versions.columns if c not in (REVISION_ID, TICKER, DATE)]).write.parquet(
-        quarantine_path)
-    good.write.parquet(clean_path)
+def quarantine_feed(versions: DataFrame, root: str) -> None:
+    """Check each distinct version once; write failures with reasons and the clean feed.
+
+    Both outcomes come from one scan and one write: ``<root>/verdict=quarantine``
+    and ``<root>/verdict=clean`` (the clean rows keep an empty ``reasons``).
+    """
+    write_verdicts(distinct_versions(versions), root)
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions that break a market-data rule, with all the rules they break."""
     root = work_dir(spark, "quarantine")
-    quarantine_feed(read_bar_versions(spark, tables_dir), f"{root}/quarantine", f"{root}/clean")
-    return spark.read.parquet(f"{root}/quarantine").select(REVISION_ID, TICKER, DATE, "reasons")
+    quarantine_feed(read_bar_versions(spark, tables_dir), root)
+    return (spark.read.parquet(f"{root}/verdict={QUARANTINE}")
+            .select(REVISION_ID, TICKER, DATE, "reasons"))
 
 
 def listing_violations(bars: DataFrame, symbols: DataFrame) -> DataFrame:

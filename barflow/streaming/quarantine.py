@@ -2,34 +2,31 @@
 
 Repeated deliveries are dropped by revision_id with streaming state (kept for
 as long as the query lives, because a copy may arrive any time later; use the
-RocksDB state store for large feeds). Each micro-batch writes its failures to
-the quarantine and its passing versions to the clean store, each into a folder
-named by the batch id and overwritten on replay, so a restart from the
-checkpoint never duplicates rows.
+RocksDB state store for large feeds). Each micro-batch is written in one pass
+to ``<out>/batch_id=<n>/verdict=quarantine`` (failures with their reasons) and
+``<out>/batch_id=<n>/verdict=clean`` (versions passed on to the store). The
+batch folder is overwritten on replay, so a restart from the checkpoint never
+duplicates rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.operators.quality import split_by_rules
+from barflow.operators.quality import CLEAN, QUARANTINE, write_verdicts
 from barflow.session import work_dir
-from barflow.sources.feed import REVISION_ID, TICKER, DATE, bar_versions
+from barflow.sources.feed import DATE, REVISION_ID, TICKER, bar_versions
 from barflow.streaming.source import stream_table
 
 
-def start_quarantine(versions: DataFrame, quarantine_path: str, clean_path: str,
-                     checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+def start_quarantine(versions: DataFrame, out_path: str, checkpoint_path: str,
+                     available_now: bool = True) -> StreamingQuery:
     """Start the validation stream over a streaming DataFrame of bar versions."""
     deduped = versions.dropDuplicates([REVISION_ID])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        bad, good = split_by_rules(batch)
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        good.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
-        batch.unpersist()
+        write_verdicts(batch, f"{out_path}/batch_id={batch_id}")
 
     writer = (deduped.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -38,15 +35,25 @@ def start_quarantine(versions: DataFrame, quarantine_path: str, clean_path: str,
     return writer.start()
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).drop("batch_id")
+def _read(spark: SparkSession, out_path: str, verdict: str) -> DataFrame:
+    return (spark.read.parquet(out_path).where(F.col("verdict") == verdict)
+            .drop("batch_id", "verdict"))
+
+
+def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every quarantined version written so far, with its reasons."""
+    return _read(spark, out_path, QUARANTINE)
+
+
+def read_clean(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every version passed on to the clean store so far."""
+    return _read(spark, out_path, CLEAN).drop("reasons")
 
 
 def stream_quarantine_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the validation stream over the feed table and return the quarantine."""
     root = work_dir(spark, "stream_quarantine")
     versions = bar_versions(stream_table(spark, tables_dir, "bar_revisions"))
-    q = start_quarantine(versions, f"{root}/quarantine", f"{root}/clean", f"{root}/checkpoint")
+    q = start_quarantine(versions, f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
-    return read_quarantine(spark, f"{root}/quarantine").select(REVISION_ID, TICKER, DATE,
-                                                               "reasons")
+    return read_quarantine(spark, f"{root}/out").select(REVISION_ID, TICKER, DATE, "reasons")

@@ -15,7 +15,7 @@ from barflow.plans.features import bar_columns, transform_bars
 from barflow.plans.signals import signal_changes
 from barflow.sources.feed import bar_versions, current_bars, distinct_versions
 from barflow.streaming.crossover_events import current_events, start_event_stream
-from barflow.streaming.quarantine import read_quarantine, start_quarantine
+from barflow.streaming.quarantine import read_clean, read_quarantine, start_quarantine
 from barflow.streaming.source import stream_table
 from tests.helpers import assert_frames_match
 
@@ -90,14 +90,14 @@ def test_quarantine_stream_checks_each_version_once(spark, tmp_path):
     tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
     land(f"{tables}/bar_revisions.parquet", made_up_feed())
     versions = bar_versions(stream_table(spark, tables, "bar_revisions"))
-    q = start_quarantine(versions, f"{out}/q", f"{out}/clean", f"{out}/ckpt")
+    q = start_quarantine(versions, f"{out}/store", f"{out}/ckpt")
     q.awaitTermination()
-    got = read_quarantine(spark, f"{out}/q").select("revision_id", "Ticker", "Date", "reasons")
+    got = read_quarantine(spark, f"{out}/store").select("revision_id", "Ticker", "Date", "reasons")
     expected, _ = split_by_rules(distinct_versions(
         bar_versions(spark.read.parquet(f"{tables}/bar_revisions.parquet"))))
     expected = expected.select("revision_id", "Ticker", "Date", "reasons")
     assert got.count() > 0
     assert_frames_match(got.toPandas(), expected.toPandas(), ["revision_id"])
-    clean = spark.read.parquet(f"{out}/clean")
+    clean = read_clean(spark, f"{out}/store")
     total = distinct_versions(bar_versions(spark.read.parquet(f"{tables}/bar_revisions.parquet")))
     assert clean.count() + got.count() == total.count()
