@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from barflow.operators.clean import bfill_volume, clean_bars, ffill_prices
 from barflow.operators.frames import filter_tickers, preview_head, union_by_name
 from barflow.operators.snapshots import read_snapshot_rows, write_snapshots
-from barflow.plans.extract import build_snapshots, extract_all
+from barflow.plans.extract import EXTRACT_ALL_REQUESTS_SQL, build_snapshots, extract_all
 from barflow.plans.features import bar_columns, transform_bars
 from barflow.schema import (BAR_COLUMNS, BAR_TYPES, CROSSOVER, DAILY_RETURN, DATE,
                             DEFAULT_SPAN, DEFAULT_WINDOW, TICKER, ema_name, key_panel,
@@ -210,3 +210,97 @@ def union_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
         frames.append(part.select("file_path", "written_at", RUN_DATE, "line_no",
                                   *[F.col(f"`{c}`") for c in present]))
     return union_by_name(frames)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views.
+
+#: Current version of every bar with the provider's values as delivered.
+RAW_CURRENT_BARS_SQL = """
+SELECT revision_id, ticker AS "Ticker", bar_date AS "Date", open_price AS "Open",
+       high_price AS "High", low_price AS "Low", close_price AS "Close",
+       adj_close AS "Adj Close", volume AS "Volume", published_at
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, bar_date
+                                   ORDER BY published_at DESC, revision_id DESC) AS rn
+      FROM bar_revisions) v
+WHERE rn = 1
+"""
+
+_VALID_TICKERS_SQL = """
+SELECT request_id, requested_at, start_date, end_date, "Ticker", min(pos) AS ticker_pos
+FROM (SELECT request_id, requested_at, start_date, end_date, unnest(tickers) AS "Ticker",
+             generate_subscripts(tickers, 1) AS pos
+      FROM fetch_requests
+      WHERE tickers IS NOT NULL AND len(tickers) > 0 AND start_date IS NOT NULL
+        AND coalesce(roll_avg_days, 30) >= 1 AND coalesce(ema_span, 14) >= 1) e
+WHERE "Ticker" IS NOT NULL GROUP BY ALL
+"""
+
+#: Current bars keyed (Date, Ticker) first.
+KEY_PANEL_SQL = f"""
+SELECT "Date", "Ticker", "Open", "High", "Low", "Close", "Adj Close", "Volume"
+FROM ({RAW_CURRENT_BARS_SQL}) c
+"""
+
+#: Prices filled forward per ticker, Volume as delivered.
+FFILL_PRICES_SQL = f"""
+WITH c AS ({RAW_CURRENT_BARS_SQL})
+SELECT "Date", "Ticker",
+       last_value(CASE WHEN isfinite("Open") THEN "Open" END IGNORE NULLS) OVER w AS "Open",
+       last_value(CASE WHEN isfinite("High") THEN "High" END IGNORE NULLS) OVER w AS "High",
+       last_value(CASE WHEN isfinite("Low") THEN "Low" END IGNORE NULLS) OVER w AS "Low",
+       last_value(CASE WHEN isfinite("Close") THEN "Close" END IGNORE NULLS) OVER w AS "Close",
+       last_value(CASE WHEN isfinite("Adj Close") THEN "Adj Close" END IGNORE NULLS) OVER w
+         AS "Adj Close",
+       "Volume"
+FROM c WINDOW w AS (PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING)
+"""
+
+#: Volume filled backward per ticker, prices as delivered.
+BFILL_VOLUME_SQL = f"""
+WITH c AS ({RAW_CURRENT_BARS_SQL})
+SELECT "Date", "Ticker", "Open", "High", "Low", "Close", "Adj Close",
+       last_value("Volume" IGNORE NULLS) OVER (
+         PARTITION BY "Ticker" ORDER BY "Date" DESC ROWS UNBOUNDED PRECEDING) AS "Volume"
+FROM c
+"""
+
+#: Current bars of tickers named by any valid request.
+FILTER_TICKERS_SQL = f"""
+SELECT * FROM ({RAW_CURRENT_BARS_SQL}) c
+WHERE "Ticker" IN (SELECT "Ticker" FROM ({_VALID_TICKERS_SQL}) t)
+"""
+
+#: Current bars dated inside some valid request's range.
+FILTER_DATE_RANGE_SQL = f"""
+SELECT * FROM ({RAW_CURRENT_BARS_SQL}) c
+WHERE EXISTS (SELECT 1 FROM fetch_requests r
+              WHERE r.tickers IS NOT NULL AND len(r.tickers) > 0 AND r.start_date IS NOT NULL
+                AND coalesce(r.roll_avg_days, 30) >= 1 AND coalesce(r.ema_span, 14) >= 1
+                AND c."Date" >= r.start_date AND c."Date" < r.end_date)
+"""
+
+#: Each valid request's tickers' current bars over its range.
+EXTRACT_BARS_SQL = f"""
+SELECT t.request_id, strftime(CAST(timezone('UTC', t.requested_at) AS DATE), '%Y_%m_%d')
+         AS run_date, CAST(t.ticker_pos AS INTEGER) AS ticker_pos, c."Date", c."Ticker",
+       c."Open", c."High", c."Low", c."Close", c."Adj Close", c."Volume"
+FROM ({_VALID_TICKERS_SQL}) t JOIN ({RAW_CURRENT_BARS_SQL}) c
+  ON c."Ticker" = t."Ticker" AND c."Date" >= t.start_date AND c."Date" < t.end_date
+"""
+
+#: Each valid request's extract filled as one panel in ticker-list order.
+FILL_ACROSS_TICKERS_SQL = """
+WITH x AS ({extract})
+SELECT request_id, ticker_pos, "Date", "Ticker",
+       last_value(CASE WHEN isfinite("Open") THEN "Open" END IGNORE NULLS) OVER fwd AS "Open",
+       last_value(CASE WHEN isfinite("High") THEN "High" END IGNORE NULLS) OVER fwd AS "High",
+       last_value(CASE WHEN isfinite("Low") THEN "Low" END IGNORE NULLS) OVER fwd AS "Low",
+       last_value(CASE WHEN isfinite("Close") THEN "Close" END IGNORE NULLS) OVER fwd AS "Close",
+       last_value(CASE WHEN isfinite("Adj Close") THEN "Adj Close" END IGNORE NULLS) OVER fwd
+         AS "Adj Close",
+       last_value("Volume" IGNORE NULLS) OVER back AS "Volume"
+FROM x
+WINDOW fwd AS (PARTITION BY request_id ORDER BY ticker_pos, "Date" ROWS UNBOUNDED PRECEDING),
+       back AS (PARTITION BY request_id ORDER BY ticker_pos DESC, "Date" DESC
+                ROWS UNBOUNDED PRECEDING)
+""".format(extract=EXTRACT_ALL_REQUESTS_SQL)

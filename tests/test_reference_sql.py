@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barflow.plans import extract, feed_reports, features, landed, signals
+from barflow.plans import etl, extract, feed_reports, features, landed, signals
 from barflow.streaming import crossover_events as stream_events
 from barflow.streaming import quarantine as stream_quarantine
 from tests.conftest import duck
@@ -47,6 +47,13 @@ CASES = [
     (signals.signal_backtest, signals.SIGNAL_BACKTEST_SQL, ["Ticker", "Date"]),
     (signals.beta_to_index, signals.BETA_TO_INDEX_SQL, ["Ticker"]),
     (stream_events.stream_crossover_events, signals.CROSSOVER_EVENTS_SQL, ["Ticker", "Date"]),
+    (etl.key_panel_job, etl.KEY_PANEL_SQL, ["Ticker", "Date"]),
+    (etl.ffill_prices_job, etl.FFILL_PRICES_SQL, ["Ticker", "Date"]),
+    (etl.bfill_volume_job, etl.BFILL_VOLUME_SQL, ["Ticker", "Date"]),
+    (etl.filter_tickers_job, etl.FILTER_TICKERS_SQL, ["Ticker", "Date"]),
+    (etl.filter_date_range_job, etl.FILTER_DATE_RANGE_SQL, ["Ticker", "Date"]),
+    (etl.extract_bars, etl.EXTRACT_BARS_SQL, ["request_id", "Ticker", "Date"]),
+    (etl.fill_across_tickers_job, etl.FILL_ACROSS_TICKERS_SQL, ["request_id", "Ticker", "Date"]),
     (stream_quarantine.stream_quarantine_feed, feed_reports.QUARANTINE_FEED_ROWS_SQL,
      ["revision_id"]),
 ]
