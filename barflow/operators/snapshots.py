@@ -5,11 +5,15 @@ Layout below a root folder::
     bars/run_date=<YYYY_MM_DD>/Ticker=<ticker>/part-*   one folder per run and ticker
     manifest/run_date=<YYYY_MM_DD>/part-*               (Ticker, request_id, rows)
 
-Writes use dynamic partition overwrite, so a rerun replaces only the folders it
-writes and leaves other runs and tickers alone. A snapshot with no rows writes
-no folder, which would leave an older one visible; the manifest therefore
-records every (run, ticker) with its row count, and readers skip ``rows = 0``
-and refuse tickers the manifest does not list.
+Writes use dynamic partition overwrite: a (run, ticker) folder is the unit a
+same-day rerun replaces, and other tickers and runs stay. The manifest records every (run, ticker) with the request that
+decided it and its row count; readers keep only rows of that request, skip
+``rows = 0`` and refuse tickers the manifest does not list. Rows left behind
+by an earlier deciding request, or a ticker whose new snapshot is empty, are
+therefore never read.
+
+A snapshot is at most one row per trading day, so folders stay small; their
+number equals the number of snapshots the manifest lists.
 """
 
 from __future__ import annotations
@@ -32,6 +36,13 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def _write_rows(rows: DataFrame, root: str, fmt: str) -> None:
+    """One task per (run, ticker) folder, rows in date order, one file per folder."""
+    laid = (rows.repartition(RUN_DATE, TICKER)
+            .sortWithinPartitions(RUN_DATE, TICKER, *[c for c in ("Date",) if c in rows.columns]))
+    _writer(laid, fmt, (RUN_DATE, TICKER)).save(f"{root}/{BARS_DIR}")
+
+
 def _writer(df: DataFrame, fmt: str, partition: Sequence[str]):
     w = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition).format(fmt))
@@ -39,16 +50,43 @@ def _writer(df: DataFrame, fmt: str, partition: Sequence[str]):
 
 
 def write_snapshots(rows: DataFrame, manifest: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Store snapshot rows by (run_date, Ticker) and the manifest by run_date.
+    """Store snapshot rows and the manifest (by run_date).
+
+    Rows are hash-partitioned on (run, ticker) first, so each folder is written
+    by one task as one file instead of one file per task.
+    """
+    _write_rows(rows, root, fmt)
+    _writer(manifest.select(*MANIFEST_SCHEMA.fieldNames()).repartition(RUN_DATE), "parquet",
+            (RUN_DATE,)).save(f"{root}/{MANIFEST_DIR}")
+
+
+def store_snapshots(spark: SparkSession, rows: DataFrame, decided: DataFrame, root: str,
+                    fmt: str = "parquet") -> DataFrame:
+    """Write the snapshot rows, then a manifest counted from what was written.
 
-    Rows are hash-partitioned on the folder keys first, so each (run, ticker)
-    folder is written by one task as one file instead of one file per task.
-    A snapshot is at most one row per trading day, so no folder is large.
+    Counting the stored rows (by run, ticker and deciding request) instead of
+    the rows in flight means the extract runs once, and the manifest matches
+    the files exactly. ``decided`` holds (run_date, Ticker, request_id) of every
+    snapshot, including the ones that found nothing. Returns the manifest.
     """
-    _writer(rows.repartition(RUN_DATE, TICKER), fmt, (RUN_DATE, TICKER)).save(
-        f"{root}/{BARS_DIR}")
+    _write_rows(rows, root, fmt)
+    stored = read_stored(spark, root, rows.schema, fmt).select(RUN_DATE, TICKER, "request_id")
+    counts = stored.groupBy(RUN_DATE, TICKER, "request_id").agg(F.count(F.lit(1)).alias("rows"))
+    manifest = (decided.select(RUN_DATE, TICKER, "request_id")
+                .join(counts, [RUN_DATE, TICKER, "request_id"], "left")
+                .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long")))
     _writer(manifest.select(*MANIFEST_SCHEMA.fieldNames()).repartition(RUN_DATE), "parquet",
             (RUN_DATE,)).save(f"{root}/{MANIFEST_DIR}")
+    return read_manifest(spark, root)
+
+
+def read_stored(spark: SparkSession, root: str, schema: T.StructType,
+                fmt: str = "parquet") -> DataFrame:
+    """Every stored snapshot row, listed in the manifest or not."""
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    return reader.load(f"{root}/{BARS_DIR}")
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -78,10 +116,7 @@ def read_snapshot_rows(spark: SparkSession, root: str, schema: T.StructType,
         if unlisted:
             raise ValueError(f"never extracted: {', '.join(unlisted)}")
         manifest = manifest.where(F.col(TICKER).isin(tickers))
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    rows = reader.load(f"{root}/{BARS_DIR}")
+    rows = read_stored(spark, root, schema, fmt)
     if run_date is not None:
         rows = rows.where(F.col(RUN_DATE) == run_date)
     if tickers is not None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from barflow.operators.clean import bfill_volume, clean_bars, ffill_prices
 from barflow.operators.frames import filter_tickers, preview_head, union_by_name
-from barflow.operators.snapshots import read_snapshot_rows, write_snapshots
+from barflow.operators.snapshots import read_snapshot_rows, store_snapshots, write_snapshots
 from barflow.plans.extract import EXTRACT_ALL_REQUESTS_SQL, build_snapshots, extract_all
 from barflow.plans.features import bar_columns, transform_bars
 from barflow.schema import (BAR_COLUMNS, BAR_TYPES, CROSSOVER, DAILY_RETURN, DATE,
@@ -44,10 +44,15 @@ def features_schema(window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN,
 
 
 def write_raw_csv(rows: DataFrame, manifest: DataFrame, root: str) -> None:
-    """Store extract snapshots as headed CSV, one folder per run label and ticker."""
+    """Store extract snapshots and their manifest, as headed CSV per run label and ticker."""
     write_snapshots(rows.select(*RAW_SCHEMA.fieldNames()), manifest, root, fmt="csv")
 
 
+def store_raw_csv(spark: SparkSession, rows: DataFrame, decided: DataFrame, root: str) -> DataFrame:
+    """Store extract snapshots as CSV and return the manifest counted from the files."""
+    return store_snapshots(spark, rows.select(*RAW_SCHEMA.fieldNames()), decided, root, fmt="csv")
+
+
 def read_raw_csv(spark: SparkSession, root: str, run_date: str | None = None,
                  tickers=None) -> DataFrame:
     """Stored raw bars of listed (run, ticker) snapshots, typed by name."""
@@ -81,10 +86,10 @@ def load_features(spark: SparkSession, root: str, run_date: str | None = None,
 
 
 def _extract_to_csv(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    rows, manifest = build_snapshots(read_bar_versions(spark, tables_dir),
-                                     read_requests(spark, tables_dir))
+    rows, decided = build_snapshots(read_bar_versions(spark, tables_dir),
+                                    read_requests(spark, tables_dir))
     root = work_dir(spark, "raw_csv")
-    write_raw_csv(rows, manifest, root)
+    manifest = store_raw_csv(spark, rows, decided, root)
     return root, manifest
 
 

@@ -7,9 +7,9 @@ the larger revision_id). Within a run label, the last valid request naming a
 ticker (latest ``requested_at``, ties to the larger request_id) decides that
 ticker's stored snapshot, even when it found no rows.
 
-The requested ranges are expanded to calendar days clipped to the feed's own
-date span, so the as-of lookup is keyed by (Ticker, Date) and a heavily
-traded ticker spreads over many tasks instead of landing in one.
+Each request is matched to the days its tickers have bars on (one row per
+ticker and trading day), so the as-of lookup is keyed by (Ticker, Date) and a
+heavily traded ticker spreads over many tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barflow.operators.asof import asof_latest
 from barflow.operators.latest import latest_per_key
-from barflow.operators.snapshots import read_manifest, read_snapshot_rows, write_snapshots
+from barflow.operators.snapshots import read_manifest, read_snapshot_rows, store_snapshots
 from barflow.schema import BAR_COLUMNS, DATE, TICKER
 from barflow.session import work_dir
 from barflow.sources.feed import PUBLISHED_AT, REVISION_ID, read_bar_versions
@@ -43,12 +43,14 @@ def extract_bars(versions: DataFrame, requested: DataFrame) -> DataFrame:
     requested_at, Ticker, ticker_pos, start_date and end_date. An unknown ticker
     or a range without bars gives no rows and no error.
     """
-    lo = F.greatest(F.col("start_date"), versions.select(F.min(DATE)).scalar())
-    hi = F.least(F.date_sub(F.col("end_date"), 1), versions.select(F.max(DATE)).scalar())
-    probes = requested.select(
-        *REQUEST_COLUMNS,
-        F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias(DATE))
     wanted = versions.join(requested.select(TICKER).distinct(), TICKER, "left_semi")
+    # Probe only the days the feed has some version of the ticker for: at most
+    # one row per trading day per ticker, so joining them to the requests by
+    # ticker stays small however many versions a hot ticker has.
+    days = wanted.select(TICKER, DATE).distinct()
+    probes = (days.join(requested.select(*REQUEST_COLUMNS, "start_date", "end_date"), TICKER)
+              .where((F.col(DATE) >= F.col("start_date")) & (F.col(DATE) < F.col("end_date")))
+              .select(*REQUEST_COLUMNS, DATE))
     matched = asof_latest(probes, wanted.select(TICKER, DATE, *[
         c for c in wanted.columns if c not in (TICKER, DATE)]),
         keys=(TICKER, DATE), probe_time="requested_at", version_time=PUBLISHED_AT,
@@ -69,14 +71,11 @@ def extract_all(versions: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def build_snapshots(versions: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(snapshot rows, manifest) of every run label named by the requests."""
+    """(snapshot rows, deciding requests) of every run label named by the requests."""
     decided = deciding_requests(_requests_for(versions, requests))
-    rows = extract_bars(versions, decided).select(*[F.col(f"`{c}`") for c in SNAPSHOT_COLUMNS])
-    counts = rows.groupBy(RUN_DATE, TICKER).agg(F.count(F.lit(1)).alias("rows"))
-    manifest = (decided.select(RUN_DATE, TICKER, "request_id")
-                .join(counts, [RUN_DATE, TICKER], "left")
-                .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long")))
-    return rows, manifest
+    rows = extract_bars(versions, decided)
+    return (rows.select(*[F.col(f"`{c}`") for c in SNAPSHOT_COLUMNS]),
+            decided.select(RUN_DATE, TICKER, "request_id"))
 
 
 # Jobs over the tables.
@@ -106,10 +105,10 @@ def extract_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    rows, manifest = build_snapshots(read_bar_versions(spark, tables_dir),
-                                     read_requests(spark, tables_dir))
+    rows, decided = build_snapshots(read_bar_versions(spark, tables_dir),
+                                    read_requests(spark, tables_dir))
     root = work_dir(spark, "snapshots")
-    write_snapshots(rows, manifest, root)
+    store_snapshots(spark, rows, decided, root)
     return root, rows
 
 
