@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from barflow.functions.numeric import finite_or_null
+from barflow.operators.asof import asof_latest
 from barflow.operators.quality import assert_unique_keys
 from barflow.schema import DATE, PRICE_COLUMNS, TICKER, VOLUME
 from barflow.sources import landed
+from barflow.sources.feed import PUBLISHED_AT, REVISION_ID, read_bar_versions
 from barflow.sources.requests import RUN_DATE
 
 
@@ -52,10 +55,6 @@ def reconcile(landed_bars: DataFrame, versions: DataFrame) -> DataFrame:
     ``published_at`` not after it (ties to the larger revision_id), found with
     the as-of operator keyed by (Ticker, Date).
     """
-    from barflow.functions.numeric import finite_or_null
-    from barflow.operators.asof import asof_latest
-    from barflow.sources.feed import PUBLISHED_AT, REVISION_ID
-
     probes = landed_bars.select(TICKER, DATE, "file_path", "written_at",
                                 finite_or_null("Close").alias("file_close"))
     feed = versions.select(TICKER, DATE, PUBLISHED_AT, REVISION_ID,
@@ -70,7 +69,7 @@ def reconcile(landed_bars: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def reconcile_landed_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barflow.sources.feed import read_bar_versions
+    """Reconcile each landed path's newest version against the feed as of its writing."""
     bars = landed.ingest_landed(landed.read_landed(spark, tables_dir))
     return reconcile(bars, read_bar_versions(spark, tables_dir))
 
