@@ -133,3 +133,53 @@ g AS (SELECT file_path, line, {_DATE_OF_SQL.format(c="split_part(line, ',', 1)")
 SELECT file_path, "Date", count(*) AS n_lines, count(DISTINCT line) AS n_distinct
 FROM g WHERE "Date" IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
 """
+
+_NEWEST_BOUND_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY written_at DESC)
+                       AS rn FROM l) x WHERE rn = 1),
+d AS (SELECT file_path, written_at, string_split(lines[1], ',') AS hdr,
+             unnest(lines[2:]) AS line, generate_subscripts(lines[2:], 1) AS line_no FROM n),
+g AS (SELECT *, string_split(line, ',') AS cells,
+             {_DATE_OF_SQL.format(c="split_part(line, ',', 1)")} AS "Date"
+      FROM d WHERE len(string_split(line, ',')) = len(hdr)),
+b AS (SELECT file_path, written_at, line_no, "Date",
+             regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS run_date,
+             regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv$', '') AS "Ticker",
+             TRY_CAST(nullif(cells[list_position(hdr, 'Open')], '') AS DOUBLE) AS "Open",
+             TRY_CAST(nullif(cells[list_position(hdr, 'High')], '') AS DOUBLE) AS "High",
+             TRY_CAST(nullif(cells[list_position(hdr, 'Low')], '') AS DOUBLE) AS "Low",
+             TRY_CAST(nullif(cells[list_position(hdr, 'Close')], '') AS DOUBLE) AS "Close",
+             TRY_CAST(nullif(cells[list_position(hdr, 'Adj Close')], '') AS DOUBLE) AS "Adj Close",
+             CAST(TRY_CAST(nullif(cells[list_position(hdr, 'Volume')], '') AS DOUBLE) AS BIGINT)
+               AS "Volume"
+      FROM g WHERE "Date" IS NOT NULL)
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path, "Date" ORDER BY line_no DESC)
+                 AS keep FROM b) k
+WHERE keep = 1
+"""
+
+#: Bars of each landed path's newest version, bound to columns by header name.
+INGEST_LANDED_CSV_SQL = f"""
+SELECT file_path, written_at, run_date, "Ticker", "Date", "Open", "High", "Low", "Close",
+       "Adj Close", "Volume"
+FROM ({_NEWEST_BOUND_SQL}) x
+"""
+
+#: Landed rows missing from the feed, or with another close, as of the file's writing.
+RECONCILE_LANDED_WITH_FEED_SQL = f"""
+WITH k AS ({_NEWEST_BOUND_SQL}),
+m AS (SELECT k.file_path, k."Date", k."Ticker", k."Close" AS c, v.close_price, v.revision_id,
+             row_number() OVER (PARTITION BY k.file_path, k."Date"
+                                ORDER BY v.published_at DESC, v.revision_id DESC) AS vr
+      FROM k LEFT JOIN bar_revisions v
+        ON v.ticker = k."Ticker" AND v.bar_date = k."Date" AND v.published_at <= k.written_at),
+s AS (SELECT file_path, "Date", "Ticker", revision_id,
+             CASE WHEN isfinite(c) THEN c END AS file_close,
+             CASE WHEN isfinite(close_price) THEN close_price END AS feed_close
+      FROM m WHERE vr = 1)
+SELECT file_path, "Date", "Ticker",
+       CASE WHEN revision_id IS NULL THEN 'missing_in_feed' ELSE 'close_differs' END AS status,
+       file_close, feed_close
+FROM s WHERE revision_id IS NULL OR file_close IS DISTINCT FROM feed_close
+"""

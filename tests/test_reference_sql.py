@@ -31,6 +31,9 @@ CASES = [
     (landed.header_audit, landed.HEADER_AUDIT_SQL, ["file_path", "written_at"]),
     (landed.parse_date, landed.PARSE_DATE_SQL, ["file_path", "written_at", "line_no"]),
     (landed.duplicate_key_check, landed.DUPLICATE_KEY_CHECK_SQL, ["file_path", "Date"]),
+    (landed.ingest_landed_csv, landed.INGEST_LANDED_CSV_SQL, ["file_path", "Date"]),
+    (landed.reconcile_landed_with_feed, landed.RECONCILE_LANDED_WITH_FEED_SQL,
+     ["file_path", "Date"]),
     (feed_reports.revision_churn, feed_reports.REVISION_CHURN_SQL, ["Ticker", "Date"]),
     (feed_reports.late_revisions, feed_reports.LATE_REVISIONS_SQL, ["Ticker"]),
     (feed_reports.quarantine_feed_rows, feed_reports.QUARANTINE_FEED_ROWS_SQL, ["revision_id"]),
