@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from barflow.operators.clean import bfill_volume, clean_bars, ffill_prices
 from barflow.operators.frames import filter_tickers, preview_head, union_by_name
 from barflow.operators.snapshots import read_snapshot_rows, store_snapshots, write_snapshots
-from barflow.plans.extract import EXTRACT_ALL_REQUESTS_SQL, build_snapshots, extract_all
-from barflow.plans.features import bar_columns, transform_bars
+from barflow.plans.extract import (EXTRACT_ALL_REQUESTS_SQL, SNAPSHOT_ROWS_SQL, build_snapshots,
+                                   extract_all)
+from barflow.plans.features import bar_columns, features_sql, transform_bars
 from barflow.schema import (BAR_COLUMNS, BAR_TYPES, CROSSOVER, DAILY_RETURN, DATE,
                             DEFAULT_SPAN, DEFAULT_WINDOW, TICKER, ema_name, key_panel,
                             roll_avg_name)
@@ -309,3 +310,42 @@ WINDOW fwd AS (PARTITION BY request_id ORDER BY ticker_pos, "Date" ROWS UNBOUNDE
        back AS (PARTITION BY request_id ORDER BY ticker_pos DESC, "Date" DESC
                 ROWS UNBOUNDED PRECEDING)
 """.format(extract=EXTRACT_ALL_REQUESTS_SQL)
+
+#: Stored snapshot rows as bars, NaN and infinite prices as NULL.
+_SNAPSHOT_BARS_SQL = f"""
+SELECT run_date, "Date", "Ticker",
+       CASE WHEN isfinite("Open") THEN "Open" END AS "Open",
+       CASE WHEN isfinite("High") THEN "High" END AS "High",
+       CASE WHEN isfinite("Low") THEN "Low" END AS "Low",
+       CASE WHEN isfinite("Close") THEN "Close" END AS "Close",
+       CASE WHEN isfinite("Adj Close") THEN "Adj Close" END AS "Adj Close",
+       "Volume"
+FROM ({SNAPSHOT_ROWS_SQL}) s
+"""
+
+#: Features of every stored run, filled and computed per run label and ticker.
+TRANSFORM_PIPELINE_SQL = features_sql(DEFAULT_WINDOW, DEFAULT_SPAN, _SNAPSHOT_BARS_SQL, (RUN_DATE,))
+
+_LATEST_LABEL_SQL = f"(SELECT max(run_date) FROM ({SNAPSHOT_ROWS_SQL}) s)"
+
+#: The newest run's features.
+LOAD_FEATURES_SQL = f"""
+SELECT * FROM ({TRANSFORM_PIPELINE_SQL}) f WHERE run_date = {_LATEST_LABEL_SQL}
+"""
+
+#: The first five rows of the newest run's features.
+PREVIEW_HEAD_SQL = f"""
+SELECT * FROM ({LOAD_FEATURES_SQL}) l ORDER BY "Ticker", "Date" LIMIT 5
+"""
+
+#: Stored raw snapshot rows as the CSV store holds them.
+SINK_RAW_CSV_SQL = f"""
+SELECT run_date, "Ticker", request_id, "Date", "Open", "High", "Low", "Close", "Adj Close",
+       "Volume", revision_id
+FROM ({SNAPSHOT_ROWS_SQL}) s
+"""
+
+#: The newest run's stored raw rows.
+SNAPSHOT_SELECT_SQL = f"""
+SELECT * FROM ({SINK_RAW_CSV_SQL}) r WHERE run_date = {_LATEST_LABEL_SQL}
+"""

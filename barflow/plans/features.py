@@ -126,21 +126,27 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ticker, bar_date
 WHERE rn = 1
 """
 
-#: Current bars filled per ticker: prices forward, volume backward.
-CLEAN_BARS_SQL = f"""
-WITH cur AS ({CURRENT_BARS_SQL})
-SELECT "Date", "Ticker",
+def clean_bars_sql(bars_sql: str, group: Sequence[str] = ()) -> str:
+    """Reference SQL filling ``bars_sql`` per ticker (within ``group``): prices forward, volume back."""
+    part = ", ".join([*(f'"{g}"' for g in group), '"Ticker"'])
+    keep = "".join(f'"{g}", ' for g in group)
+    return f"""
+SELECT {keep}"Date", "Ticker",
        last_value("Open" IGNORE NULLS) OVER past AS "Open",
        last_value("High" IGNORE NULLS) OVER past AS "High",
        last_value("Low" IGNORE NULLS) OVER past AS "Low",
        last_value("Close" IGNORE NULLS) OVER past AS "Close",
        last_value("Adj Close" IGNORE NULLS) OVER past AS "Adj Close",
        last_value("Volume" IGNORE NULLS) OVER ahead AS "Volume"
-FROM cur
-WINDOW past AS (PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING),
-       ahead AS (PARTITION BY "Ticker" ORDER BY "Date" DESC ROWS UNBOUNDED PRECEDING)
+FROM ({bars_sql}) cur
+WINDOW past AS (PARTITION BY {part} ORDER BY "Date" ROWS UNBOUNDED PRECEDING),
+       ahead AS (PARTITION BY {part} ORDER BY "Date" DESC ROWS UNBOUNDED PRECEDING)
 """
 
+
+#: Current bars filled per ticker: prices forward, volume backward.
+CLEAN_BARS_SQL = clean_bars_sql(CURRENT_BARS_SQL)
+
 #: Daily return of the unfilled close.
 DAILY_RETURN_SQL = f"""
 WITH cur AS ({CURRENT_BARS_SQL})
@@ -174,10 +180,17 @@ FROM framed
 """
 
 
-def features_sql(window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN) -> str:
-    """Reference SQL of the features of every current bar (filled per ticker)."""
+def features_sql(window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN,
+                 bars_sql: str = CURRENT_BARS_SQL, group: Sequence[str] = ()) -> str:
+    """Reference SQL of the features of ``bars_sql`` (filled per ticker within ``group``).
+
+    ``bars_sql`` must give Date, Ticker and the bar columns with NaN and
+    infinite prices already NULL; ``group`` columns come last in the output.
+    """
+    part = ", ".join([*(f'"{g}"' for g in group), '"Ticker"'])
+    tail = "".join(f', "{g}"' for g in group)
     return f"""
-WITH filled AS ({CLEAN_BARS_SQL}),
+WITH filled AS ({clean_bars_sql(bars_sql, group)}),
 framed AS (
   SELECT *,
          "Close" / nullif(lag("Close") OVER w, 0) - 1 AS "DailyReturn",
@@ -185,8 +198,8 @@ framed AS (
               ELSE avg("Close") OVER r END AS sma,
          list("Close") FILTER (WHERE "Close" IS NOT NULL) OVER w AS xs
   FROM filled
-  WINDOW w AS (PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING),
-         r AS (PARTITION BY "Ticker" ORDER BY "Date" ROWS {window - 1} PRECEDING)),
+  WINDOW w AS (PARTITION BY {part} ORDER BY "Date" ROWS UNBOUNDED PRECEDING),
+         r AS (PARTITION BY {part} ORDER BY "Date" ROWS {window - 1} PRECEDING)),
 folded AS (
   SELECT *, CASE WHEN len(xs) > 0
                  THEN list_reduce(xs, lambda y, x: y + (2::DOUBLE / {span + 1}) * (x - y))
@@ -194,7 +207,7 @@ folded AS (
   FROM framed)
 SELECT "Date", "Ticker", "Open", "High", "Low", "Close", "Adj Close", "Volume",
        "DailyReturn", sma AS "{roll_avg_name(window)}", ema AS "{ema_name(span)}",
-       CASE WHEN sma > ema THEN 1 WHEN sma < ema THEN -1 ELSE 0 END AS "Crossover"
+       CASE WHEN sma > ema THEN 1 WHEN sma < ema THEN -1 ELSE 0 END AS "Crossover"{tail}
 FROM folded
 """
 

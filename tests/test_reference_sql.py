@@ -57,6 +57,13 @@ CASES = [
     (etl.filter_date_range_job, etl.FILTER_DATE_RANGE_SQL, ["Ticker", "Date"]),
     (etl.extract_bars, etl.EXTRACT_BARS_SQL, ["request_id", "Ticker", "Date"]),
     (etl.fill_across_tickers_job, etl.FILL_ACROSS_TICKERS_SQL, ["request_id", "Ticker", "Date"]),
+    (etl.transform_pipeline, etl.TRANSFORM_PIPELINE_SQL, ["run_date", "Ticker", "Date"]),
+    (etl.sink_features_csv, etl.TRANSFORM_PIPELINE_SQL, ["run_date", "Ticker", "Date"]),
+    (etl.etl_pipeline, etl.TRANSFORM_PIPELINE_SQL, ["run_date", "Ticker", "Date"]),
+    (etl.load_latest_features, etl.LOAD_FEATURES_SQL, ["run_date", "Ticker", "Date"]),
+    (etl.preview, etl.PREVIEW_HEAD_SQL, ["run_date", "Ticker", "Date"]),
+    (etl.sink_raw_csv, etl.SINK_RAW_CSV_SQL, ["run_date", "Ticker", "Date"]),
+    (etl.snapshot_select, etl.SNAPSHOT_SELECT_SQL, ["run_date", "Ticker", "Date"]),
     (stream_quarantine.stream_quarantine_feed, feed_reports.QUARANTINE_FEED_ROWS_SQL,
      ["revision_id"]),
 ]
