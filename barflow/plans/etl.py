@@ -17,6 +17,7 @@ from barflow.operators.snapshots import read_snapshot_rows, store_snapshots, wri
 from barflow.plans.extract import (EXTRACT_ALL_REQUESTS_SQL, SNAPSHOT_ROWS_SQL, build_snapshots,
                                    extract_all)
 from barflow.plans.features import bar_columns, features_sql, transform_bars
+from barflow.plans.landed import SCAN_RAW_CSV_SQL
 from barflow.schema import (BAR_COLUMNS, BAR_TYPES, CROSSOVER, DAILY_RETURN, DATE,
                             DEFAULT_SPAN, DEFAULT_WINDOW, TICKER, ema_name, key_panel,
                             roll_avg_name)
@@ -311,6 +312,13 @@ WINDOW fwd AS (PARTITION BY request_id ORDER BY ticker_pos, "Date" ROWS UNBOUNDE
                 ROWS UNBOUNDED PRECEDING)
 """.format(extract=EXTRACT_ALL_REQUESTS_SQL)
 
+#: Landed files of every header layout stacked by column name.
+UNION_TICKERS_SQL = f"""
+SELECT file_path, written_at, run_date, line_no, "Date", "Ticker", "Open", "High", "Low",
+       "Close", "Volume", "Adj Close"
+FROM ({SCAN_RAW_CSV_SQL}) s
+"""
+
 #: Stored snapshot rows as bars, NaN and infinite prices as NULL.
 _SNAPSHOT_BARS_SQL = f"""
 SELECT run_date, "Date", "Ticker",

@@ -134,31 +134,46 @@ SELECT file_path, "Date", count(*) AS n_lines, count(DISTINCT line) AS n_distinc
 FROM g WHERE "Date" IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
 """
 
-_NEWEST_BOUND_SQL = f"""
+def _bound_lines_sql(newest_only: bool) -> str:
+    """Good lines bound to bar columns by header name, from every version or the newest."""
+    versions = ("(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path "
+                "ORDER BY written_at DESC) AS rn FROM l) x WHERE rn = 1)" if newest_only else "l")
+    return f"""
 WITH l AS ({_LINES_SQL}),
-n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY written_at DESC)
-                       AS rn FROM l) x WHERE rn = 1),
 d AS (SELECT file_path, written_at, string_split(lines[1], ',') AS hdr,
-             unnest(lines[2:]) AS line, generate_subscripts(lines[2:], 1) AS line_no FROM n),
+             unnest(lines[2:]) AS line, generate_subscripts(lines[2:], 1) AS line_no
+      FROM {versions} v),
 g AS (SELECT *, string_split(line, ',') AS cells,
              {_DATE_OF_SQL.format(c="split_part(line, ',', 1)")} AS "Date"
-      FROM d WHERE len(string_split(line, ',')) = len(hdr)),
-b AS (SELECT file_path, written_at, line_no, "Date",
-             regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS run_date,
-             regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv$', '') AS "Ticker",
-             TRY_CAST(nullif(cells[list_position(hdr, 'Open')], '') AS DOUBLE) AS "Open",
-             TRY_CAST(nullif(cells[list_position(hdr, 'High')], '') AS DOUBLE) AS "High",
-             TRY_CAST(nullif(cells[list_position(hdr, 'Low')], '') AS DOUBLE) AS "Low",
-             TRY_CAST(nullif(cells[list_position(hdr, 'Close')], '') AS DOUBLE) AS "Close",
-             TRY_CAST(nullif(cells[list_position(hdr, 'Adj Close')], '') AS DOUBLE) AS "Adj Close",
-             CAST(TRY_CAST(nullif(cells[list_position(hdr, 'Volume')], '') AS DOUBLE) AS BIGINT)
-               AS "Volume"
-      FROM g WHERE "Date" IS NOT NULL)
+      FROM d WHERE len(string_split(line, ',')) = len(hdr))
+SELECT file_path, written_at, CAST(line_no AS INTEGER) AS line_no, "Date",
+       regexp_extract(file_path, '^(.*/)?[^/]*/[^/]*$', 1) AS root,
+       regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS run_date,
+       regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv$', '') AS "Ticker",
+       TRY_CAST(nullif(cells[list_position(hdr, 'Open')], '') AS DOUBLE) AS "Open",
+       TRY_CAST(nullif(cells[list_position(hdr, 'High')], '') AS DOUBLE) AS "High",
+       TRY_CAST(nullif(cells[list_position(hdr, 'Low')], '') AS DOUBLE) AS "Low",
+       TRY_CAST(nullif(cells[list_position(hdr, 'Close')], '') AS DOUBLE) AS "Close",
+       TRY_CAST(nullif(cells[list_position(hdr, 'Adj Close')], '') AS DOUBLE) AS "Adj Close",
+       CAST(TRY_CAST(nullif(cells[list_position(hdr, 'Volume')], '') AS DOUBLE) AS BIGINT)
+         AS "Volume"
+FROM g WHERE "Date" IS NOT NULL
+"""
+
+
+_NEWEST_BOUND_SQL = f"""
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path, "Date" ORDER BY line_no DESC)
-                 AS keep FROM b) k
+                 AS keep FROM ({_bound_lines_sql(True)}) b) k
 WHERE keep = 1
 """
 
+#: Every good line of every landed file version, bound by header name.
+SCAN_RAW_CSV_SQL = f"""
+SELECT file_path, written_at, root, run_date, "Ticker", line_no, "Date", "Open", "High", "Low",
+       "Close", "Adj Close", "Volume"
+FROM ({_bound_lines_sql(False)}) b
+"""
+
 #: Bars of each landed path's newest version, bound to columns by header name.
 INGEST_LANDED_CSV_SQL = f"""
 SELECT file_path, written_at, run_date, "Ticker", "Date", "Open", "High", "Low", "Close",

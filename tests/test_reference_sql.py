@@ -32,6 +32,8 @@ CASES = [
     (landed.parse_date, landed.PARSE_DATE_SQL, ["file_path", "written_at", "line_no"]),
     (landed.duplicate_key_check, landed.DUPLICATE_KEY_CHECK_SQL, ["file_path", "Date"]),
     (landed.ingest_landed_csv, landed.INGEST_LANDED_CSV_SQL, ["file_path", "Date"]),
+    (landed.scan_raw_csv, landed.SCAN_RAW_CSV_SQL, ["file_path", "written_at", "line_no"]),
+    (etl.union_tickers, etl.UNION_TICKERS_SQL, ["file_path", "written_at", "line_no"]),
     (landed.reconcile_landed_with_feed, landed.RECONCILE_LANDED_WITH_FEED_SQL,
      ["file_path", "Date"]),
     (feed_reports.revision_churn, feed_reports.REVISION_CHURN_SQL, ["Ticker", "Date"]),
