@@ -296,3 +296,20 @@ SELECT request_id, run_date, CAST(count(*) AS INTEGER) AS n_tickers,
        CAST(sum(n) AS BIGINT) AS rows, min(lo) AS first_date, max(hi) AS last_date
 FROM t GROUP BY ALL
 """
+
+#: Bars added, removed or changed between the two newest run labels with rows.
+SNAPSHOT_DIFF_SQL = f"""
+WITH s AS ({SNAPSHOT_ROWS_SQL}),
+lab AS (SELECT run_date, row_number() OVER (ORDER BY run_date DESC) AS k
+        FROM (SELECT DISTINCT run_date FROM s) x),
+a AS (SELECT "Ticker", "Date", "Close" AS close_a, revision_id AS revision_id_a FROM s
+      WHERE run_date = (SELECT run_date FROM lab WHERE k = (SELECT least(2, max(k)) FROM lab))),
+b AS (SELECT "Ticker", "Date", "Close" AS close_b, revision_id AS revision_id_b FROM s
+      WHERE run_date = (SELECT run_date FROM lab WHERE k = 1))
+SELECT coalesce(a."Ticker", b."Ticker") AS "Ticker", coalesce(a."Date", b."Date") AS "Date",
+       CASE WHEN a.revision_id_a IS NULL THEN 'added' WHEN b.revision_id_b IS NULL THEN 'removed'
+            ELSE 'changed' END AS status,
+       close_a, close_b, revision_id_a, revision_id_b
+FROM a FULL JOIN b ON a."Ticker" = b."Ticker" AND a."Date" = b."Date"
+WHERE a.revision_id_a IS NULL OR b.revision_id_b IS NULL OR a.revision_id_a <> b.revision_id_b
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barflow.operators.clean import clean_bars
 from barflow.operators.indicators import crossover, rolling_mean, with_ema
-from barflow.plans.features import (CLOSE_ONLY, FEATURES_ALL_TICKERS_SQL as _F,
+from barflow.plans.features import (CLEAN_BARS_SQL, CLOSE_ONLY, FEATURES_ALL_TICKERS_SQL as _F,
                                     current_features, transform_bars)
 from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, DEFAULT_SPAN, DEFAULT_WINDOW,
                             TICKER, ema_name, roll_avg_name)
@@ -289,3 +289,35 @@ SELECT "Ticker", n, CASE WHEN n >= 30 AND v > 0 THEN b END AS beta,
        CASE WHEN n >= 30 AND v > 0 THEN a END AS alpha
 FROM g
 """
+
+
+def _grid_sql() -> str:
+    emas = ", ".join(
+        f"CASE WHEN len(xs) > 0 THEN list_reduce(xs, lambda y, x: y + (2::DOUBLE / {s + 1}) "
+        f"* (x - y)) END AS ema{s}" for s in GRID_SPANS)
+    smas = ", ".join(
+        f"CASE WHEN min(\"Close\") OVER r{w} = max(\"Close\") OVER r{w} THEN min(\"Close\") OVER r{w} "
+        f"ELSE avg(\"Close\") OVER r{w} END AS sma{w}" for w in GRID_WINDOWS)
+    frames = ", ".join(f'r{w} AS (PARTITION BY "Ticker" ORDER BY "Date" ROWS {w - 1} PRECEDING)'
+                       for w in GRID_WINDOWS)
+    pairs = "\nUNION ALL\n".join(
+        f"SELECT \"Ticker\", \"Date\", {w} AS w, {s} AS s, "
+        f"CASE WHEN sma{w} > ema{s} THEN 1 WHEN sma{w} < ema{s} THEN -1 ELSE 0 END AS sig FROM framed"
+        for w in GRID_WINDOWS for s in GRID_SPANS)
+    return f"""
+WITH filled AS ({CLEAN_BARS_SQL}),
+listed AS (SELECT *, list("Close") FILTER (WHERE "Close" IS NOT NULL) OVER (
+                  PARTITION BY "Ticker" ORDER BY "Date" ROWS UNBOUNDED PRECEDING) AS xs
+           FROM filled),
+framed AS (SELECT "Ticker", "Date", {emas}, {smas} FROM listed WINDOW {frames}),
+sig AS ({pairs}),
+chg AS (SELECT *, lag(sig) OVER (PARTITION BY "Ticker", w, s ORDER BY "Date") AS prev FROM sig)
+SELECT "Ticker", CAST(w AS INTEGER) AS w, CAST(s AS INTEGER) AS s, count(*) AS rows,
+       count(*) FILTER (WHERE sig = 1) AS up_rows, count(*) FILTER (WHERE sig = -1) AS down_rows,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> sig) AS changes
+FROM chg GROUP BY ALL
+"""
+
+
+#: Signal summary per ticker for every (window, span) pair of the grid.
+PARAM_GRID_SIGNALS_SQL = _grid_sql()

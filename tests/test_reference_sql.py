@@ -51,6 +51,8 @@ CASES = [
     (signals.signal_share_daily, signals.SIGNAL_SHARE_DAILY_SQL, ["Date"]),
     (signals.signal_backtest, signals.SIGNAL_BACKTEST_SQL, ["Ticker", "Date"]),
     (signals.beta_to_index, signals.BETA_TO_INDEX_SQL, ["Ticker"]),
+    (signals.param_grid_signals, signals.PARAM_GRID_SIGNALS_SQL, ["Ticker", "w", "s"]),
+    (extract.snapshot_diff, extract.SNAPSHOT_DIFF_SQL, ["Ticker", "Date"]),
     (stream_events.stream_crossover_events, signals.CROSSOVER_EVENTS_SQL, ["Ticker", "Date"]),
     (etl.key_panel_job, etl.KEY_PANEL_SQL, ["Ticker", "Date"]),
     (etl.ffill_prices_job, etl.FFILL_PRICES_SQL, ["Ticker", "Date"]),
