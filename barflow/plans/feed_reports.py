@@ -175,12 +175,13 @@ def flat_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_tickers_daily(versions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC publication day: exact distinct versions and an HLL estimate of tickers.
 
-    Versions are made distinct on (day, revision_id) first, which shuffles on
-    that well-spread key; the per-day step then only merges small partials.
+    Versions are made distinct on (day, revision_id, Ticker) first (a revision
+    id names one ticker, so this is one row per version), which shuffles on
+    that well-spread key as a hash aggregate; the per-day step then only merges
+    small partials.
     """
     per_version = (versions.select(utc_date(PUBLISHED_AT).alias("published_day"),
-                                   REVISION_ID, TICKER)
-                   .groupBy("published_day", REVISION_ID).agg(F.first(TICKER).alias(TICKER)))
+                                   REVISION_ID, TICKER).distinct())
     return per_version.groupBy("published_day").agg(
         F.count(F.lit(1)).alias("versions"),
         F.approx_count_distinct(TICKER, rsd).alias("approx_tickers"))
@@ -193,11 +194,11 @@ def approx_distinct_tickers_daily(spark: SparkSession, tables_dir: str) -> DataF
 def heavy_tickers(versions: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Tickers holding at least ``min_share`` of all feed rows (copies included).
 
-    Counts are exact (a map-side combined group-by); the total is a scalar
-    subquery, so nothing is collected to the driver.
+    Counts are exact (a map-side combined group-by); the total is the sum of
+    those counts as a scalar subquery, so nothing is collected to the driver.
     """
-    total = versions.select(F.count(F.lit(1))).scalar()
     counts = versions.groupBy(TICKER).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
     return (counts.withColumn("share_estimate", F.col("n") / total)
             .where(F.col("share_estimate") >= min_share)
             .select(TICKER, "share_estimate"))

@@ -26,8 +26,13 @@ BOM = "﻿"
 
 
 def read_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct file versions: rows equal in (file_path, written_at) are copies."""
-    return read_table(spark, tables_dir, LANDED_TABLE).dropDuplicates(["file_path", "written_at"])
+    """Distinct file versions.
+
+    Rows equal in (file_path, written_at) are whole-row copies, so a plain
+    ``distinct`` is exact and runs as a hash aggregate.
+    """
+    files = read_table(spark, tables_dir, LANDED_TABLE)
+    return files.select("file_path", "written_at", "content").distinct()
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:

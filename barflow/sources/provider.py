@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, types as T
 
 from barflow.schema import BAR_COLUMNS, BAR_TYPES, DATE, TICKER
 
@@ -50,4 +50,4 @@ def fetch_bars(requested: DataFrame, provider: Provider, partitions: int | None
                     out[c] = got[c].to_numpy() if c in got.columns else None
                 yield out[FETCH_SCHEMA.fieldNames()]
 
-    return work.mapInPandas(fetch_all, FETCH_SCHEMA).withColumn(DATE, F.col(DATE))
+    return work.mapInPandas(fetch_all, FETCH_SCHEMA)
