@@ -23,7 +23,7 @@ from barflow.schema import (BAR_COLUMNS, BAR_TYPES, CROSSOVER, DAILY_RETURN, DAT
                             roll_avg_name)
 from barflow.session import work_dir
 from barflow.sources.feed import read_bar_versions, read_current_bars
-from barflow.sources.landed import bind_bars, good_lines, read_landed, tag_paths
+from barflow.sources.landed import bind_bars, good_lines, read_landed, tag_paths, with_layout
 from barflow.sources.requests import RUN_DATE, read_requests, requested_tickers, valid_requests
 
 RAW_SCHEMA = T.StructType([T.StructField(c, BAR_TYPES[c]) for c in BAR_COLUMNS if c != TICKER]
@@ -205,11 +205,14 @@ def union_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each layout (a distinct header line, a handful per provider) is bound on
     its own, then the stacks are unioned by name, so a layout without
-    ``Adj Close`` contributes NULLs there.
+    ``Adj Close`` contributes NULLs there. The layouts are read from one row
+    per file, not per line. ``sources.landed.scan_landed`` binds every layout
+    in a single pass and is the path to use at scale; this job shows the
+    stacking itself.
     """
     files = tag_paths(read_landed(spark, tables_dir))
+    layouts = [r[0] for r in with_layout(files).select("header_cells").distinct().collect()]
     lines = good_lines(files.select("file_path", "written_at", "content", RUN_DATE, TICKER))
-    layouts = [r[0] for r in lines.select("header_cells").distinct().collect()]
     frames = []
     for cells in layouts:
         part = bind_bars(lines.where(F.col("header_cells") == F.array(*map(F.lit, cells))))
