@@ -211,7 +211,8 @@ def union_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     stacking itself.
     """
     files = tag_paths(read_landed(spark, tables_dir))
-    layouts = [r[0] for r in with_layout(files).select("header_cells").distinct().collect()]
+    layouts = [r[0] for r in with_layout(files).select("header_cells").distinct().collect()
+               if r[0] is not None]
     lines = good_lines(files.select("file_path", "written_at", "content", RUN_DATE, TICKER))
     frames = []
     for cells in layouts:
@@ -219,6 +220,10 @@ def union_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
         present = [c for c in BAR_COLUMNS if c in cells or c in (TICKER, DATE)]
         frames.append(part.select("file_path", "written_at", RUN_DATE, "line_no",
                                   *[F.col(f"`{c}`") for c in present]))
+    if not frames:
+        empty = bind_bars(lines)
+        return empty.select("file_path", "written_at", RUN_DATE, "line_no",
+                            *[F.col(f"`{c}`") for c in BAR_COLUMNS])
     return union_by_name(frames)
 
 
