@@ -81,3 +81,13 @@ def test_flatten_two_level_columns(spark):
     out = flatten_columns(df)
     assert out.columns == ["Close", "Open", "Date"]
     assert out.first().asDict() == {"Close": 1.0, "Open": 2.0, "Date": dt.date(2023, 1, 2)}
+
+
+def test_command_line_runs_a_job(spark, tiny_dir, tmp_path):
+    from barflow.__main__ import main
+    out = str(tmp_path / "stats")
+    main(["plans.signals:return_stats", tiny_dir, out])
+    back = spark.read.parquet(out)
+    assert back.columns == ["Ticker", "n", "mean_return", "stddev_return", "min_return",
+                            "max_return"]
+    assert back.count() > 0
