@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barflow.plans.features import current_features
+from barflow.session import work_dir
 from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, DEFAULT_SPAN, DEFAULT_WINDOW,
                             TICKER, VOLUME, ema_name, roll_avg_name)
 
@@ -67,9 +68,16 @@ def fit_and_score(examples: DataFrame, train_share: float = 0.8) -> DataFrame:
 
 
 def next_day_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of next-day direction for every ticker."""
+    """Held-out predictions of next-day direction for every ticker.
+
+    The examples are written once to the shared work folder and read back:
+    fitting makes several passes over them, and without the written table each
+    pass would recompute the feature pipeline (and its EMA) from the feed.
+    """
     cols = (DATE, TICKER, CLOSE, VOLUME)
-    return fit_and_score(direction_examples(current_features(spark, tables_dir, columns=cols)))
+    path = work_dir(spark, "direction_examples")
+    direction_examples(current_features(spark, tables_dir, columns=cols)).write.parquet(path)
+    return fit_and_score(spark.read.parquet(path))
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
