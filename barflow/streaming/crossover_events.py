@@ -1,11 +1,12 @@
 """Signal-change events kept current while bar versions stream in.
 
 State is kept per ticker with ``applyInPandasWithState``: the current version
-of each of the ticker's bars (date, revision, publication time, close) and the
-events last emitted. When a micro-batch brings versions for a ticker, its
-current bars are updated, its signal series is recomputed (fill the close
-forward, rolling mean, recursive EMA, signal) and compared with the previous
-events: new or changed events are emitted as ``upsert`` and vanished ones as
+of each of the ticker's bars (date, revision, publication time, close), the
+filled close, EMA and signal of each day, and the events last emitted. When a
+micro-batch brings versions for a ticker, its current bars are updated and the
+series is recomputed from the earliest changed day on (a bar appended at the
+end costs one window; a late correction recomputes only the days after it).
+New or changed events are emitted as ``upsert`` and vanished ones as
 ``retract``. A ticker's state is one row per trading day, bounded by the
 calendar however long the stream runs.
 
@@ -17,13 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barflow.functions.ema import ema_alpha, recursive_ema
+from barflow.functions.ema import ema_alpha
 from barflow.functions.numeric import finite_or_null
 from barflow.schema import CLOSE, DATE, DEFAULT_SPAN, DEFAULT_WINDOW, TICKER
 from barflow.session import work_dir
@@ -45,6 +45,9 @@ STATE_SCHEMA = T.StructType([
     T.StructField("revs", T.ArrayType(T.LongType())),
     T.StructField("pubs", T.ArrayType(T.LongType())),
     T.StructField("closes", T.ArrayType(T.DoubleType())),
+    T.StructField("filled", T.ArrayType(T.DoubleType())),
+    T.StructField("emas", T.ArrayType(T.DoubleType())),
+    T.StructField("sigs", T.ArrayType(T.IntegerType())),
     T.StructField("ev_days", T.ArrayType(T.IntegerType())),
     T.StructField("ev_from", T.ArrayType(T.IntegerType())),
     T.StructField("ev_to", T.ArrayType(T.IntegerType())),
@@ -55,27 +58,44 @@ STATE_SCHEMA = T.StructType([
 _EPOCH = pd.Timestamp("1970-01-01")
 
 
-def signal_series(closes: np.ndarray, window: int, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """(filled close, signal) of one date-ordered series; NaN is a missing close."""
-    filled = pd.Series(closes).ffill()
-    roll = filled.rolling(window, min_periods=1)
-    lo, hi, mean = roll.min(), roll.max(), roll.mean()
-    sma = np.where(lo == hi, lo, mean)
-    ema = recursive_ema(filled.to_numpy(), ema_alpha(span))
-    with np.errstate(invalid="ignore"):
-        sig = np.where(sma > ema, 1, np.where(sma < ema, -1, 0))
-    return filled.to_numpy(), sig
-
-
-def signal_events(days: np.ndarray, closes: np.ndarray, window: int,
-                  span: int) -> dict[int, tuple[int, int, float]]:
-    """Events of one series: {day: (from_signal, to_signal, close)}."""
-    filled, sig = signal_series(closes, window, span)
-    out = {}
-    for i in range(1, len(days)):
-        if sig[i] != sig[i - 1]:
-            out[int(days[i])] = (int(sig[i - 1]), int(sig[i]), float(filled[i]))
-    return out
+def _as_list(v) -> list:
+    """A state array as a plain list, NaN read back as None."""
+    return [None if isinstance(x, float) and x != x else x for x in list(v)]
+
+
+def _finite(x) -> float | None:
+    return x if x is not None and x == x and abs(x) != float("inf") else None
+
+
+def extend_signal(closes: list, filled: list, emas: list, sigs: list, start: int,
+                  window: int, span: int) -> None:
+    """Recompute filled close, EMA and signal in place from index ``start`` on.
+
+    Values before ``start`` are kept: a change on one day only affects that
+    day and the days after it, so appending a bar costs one window, not the
+    whole history. The rules are those of the batch transform: the close is
+    filled forward, the rolling mean counts rows (one known value is enough,
+    and equal values give exactly that value), the EMA steps ``y + a(x - y)``
+    from the first known close, and the signal compares the two.
+    """
+    alpha = ema_alpha(span)
+    last = filled[start - 1] if start > 0 else None
+    y = emas[start - 1] if start > 0 else None
+    for i in range(start, len(closes)):
+        c = _finite(closes[i])
+        last = c if c is not None else last
+        filled[i] = last
+        if last is not None:
+            y = last if y is None else y + alpha * (last - y)
+        emas[i] = y
+        frame = [v for v in filled[max(0, i - window + 1):i + 1] if v is not None]
+        if not frame:
+            sma = None
+        elif min(frame) == max(frame):
+            sma = frame[0]
+        else:
+            sma = sum(frame) / len(frame)
+        sigs[i] = 0 if sma is None or y is None else (1 if sma > y else -1 if sma < y else 0)
 
 
 def _update_ticker(window: int, span: int):
@@ -83,43 +103,55 @@ def _update_ticker(window: int, span: int):
                state: GroupState) -> Iterator[pd.DataFrame]:
         ticker = key[0]
         if state.exists:
-            s = state.get
-            bars = pd.DataFrame({"day": s[0], "rev": s[1], "pub": s[2], "close": s[3]})
-            old = {d: (f, t, c) for d, f, t, c in zip(s[4], s[5], s[6], s[7])}
-            seq = s[8]
+            *arrays, seq = state.get
+            (days, revs, pubs, closes, filled, emas, sigs,
+             ev_d, ev_f, ev_t, ev_c) = [_as_list(v) for v in arrays]
         else:
-            bars = pd.DataFrame({"day": [], "rev": [], "pub": [], "close": []})
-            old, seq = {}, 0
+            days, revs, pubs, closes, filled, emas, sigs = [], [], [], [], [], [], []
+            ev_d, ev_f, ev_t, ev_c, seq = [], [], [], [], 0
+        current = {d: (p, r, c) for d, r, p, c in zip(days, revs, pubs, closes)}
         new_rows = pd.concat(list(batches), ignore_index=True)
-        incoming = pd.DataFrame({
-            "day": (pd.to_datetime(new_rows[DATE]) - _EPOCH).dt.days,
-            "rev": new_rows[REVISION_ID],
-            "pub": new_rows["__pub_us"],
-            "close": new_rows[CLOSE].astype("float64"),
-        })
-        merged = pd.concat([bars, incoming], ignore_index=True)
-        merged = (merged.sort_values(["day", "pub", "rev"], kind="stable")
-                  .drop_duplicates("day", keep="last").reset_index(drop=True))
-        days = merged["day"].to_numpy(dtype="int64")
-        events = signal_events(days, merged["close"].to_numpy(dtype="float64"), window, span)
-
+        new_days = (pd.to_datetime(new_rows[DATE]) - _EPOCH).dt.days.tolist()
+        changed = set()
+        for d, r, p, c in zip(new_days, new_rows[REVISION_ID].tolist(),
+                              new_rows["__pub_us"].tolist(), new_rows[CLOSE].tolist()):
+            d, c = int(d), (None if c is None or c != c else float(c))
+            if d not in current or (p, r) > current[d][:2]:
+                current[d] = (p, r, c)
+                changed.add(d)
+        if not changed:
+            return
+        old_pos = {d: i for i, d in enumerate(days)}
+        days = sorted(current)
+        start = days.index(min(changed))
+        keep = {d for d in days[:start]}
+        filled = [filled[old_pos[d]] if d in keep else None for d in days]
+        emas = [emas[old_pos[d]] if d in keep else None for d in days]
+        sigs = [sigs[old_pos[d]] if d in keep else 0 for d in days]
+        pubs = [current[d][0] for d in days]
+        revs = [current[d][1] for d in days]
+        closes = [current[d][2] for d in days]
+        extend_signal(closes, filled, emas, sigs, start, window, span)
+
+        old = {d: (f, t, c) for d, f, t, c in zip(ev_d, ev_f, ev_t, ev_c)}
+        events = {d: ev for d, ev in old.items() if d < days[start]}
+        for i in range(max(start, 1), len(days)):
+            if sigs[i] != sigs[i - 1]:
+                events[days[i]] = (sigs[i - 1], sigs[i], filled[i])
         changes = []
-        for d, ev in events.items():
-            if old.get(d) != ev:
+        for d in sorted(events):
+            if d >= days[start] and old.get(d) != events[d]:
                 seq += 1
-                changes.append((ticker, d, ev[0], ev[1], ev[2], "upsert", seq))
-        for d, ev in old.items():
+                changes.append((ticker, d, *events[d], "upsert", seq))
+        for d in sorted(old):
             if d not in events:
                 seq += 1
-                changes.append((ticker, d, ev[0], ev[1], ev[2], "retract", seq))
+                changes.append((ticker, d, *old[d], "retract", seq))
 
         ev_days = sorted(events)
-        state.update((
-            days.astype(int).tolist(), merged["rev"].astype("int64").tolist(),
-            merged["pub"].astype("int64").tolist(),
-            [None if c != c else float(c) for c in merged["close"].tolist()],
-            ev_days, [events[d][0] for d in ev_days], [events[d][1] for d in ev_days],
-            [events[d][2] for d in ev_days], seq))
+        state.update((days, revs, pubs, closes, filled, emas, sigs, ev_days,
+                      [events[d][0] for d in ev_days], [events[d][1] for d in ev_days],
+                      [events[d][2] for d in ev_days], seq))
         if changes:
             out = pd.DataFrame(changes, columns=CHANGE_SCHEMA.fieldNames())
             out[DATE] = (_EPOCH + pd.to_timedelta(out[DATE].astype("int64"), unit="D")).dt.date

@@ -101,3 +101,18 @@ def test_quarantine_stream_checks_each_version_once(spark, tmp_path):
     clean = read_clean(spark, f"{out}/store")
     total = distinct_versions(bar_versions(spark.read.parquet(f"{tables}/bar_revisions.parquet")))
     assert clean.count() + got.count() == total.count()
+
+
+def test_incremental_signal_equals_full_recompute():
+    from barflow.streaming.crossover_events import extend_signal
+    rng = random.Random(3)
+    closes = [None if rng.random() < 0.1 else float("nan") if rng.random() < 0.05
+              else round(rng.uniform(10, 12), 2) for _ in range(120)]
+    n = len(closes)
+    full = ([None] * n, [None] * n, [0] * n)
+    extend_signal(closes, *full, 0, 30, 14)
+    for cut in (1, 37, 100, 119):
+        part = [v[:cut] + [None] * (n - cut) for v in full[:2]] + [full[2][:cut] + [0] * (n - cut)]
+        extend_signal(closes, *part, cut, 30, 14)
+        assert part[0] == full[0] and part[2] == full[2]
+        assert all((a is None and b is None) or a == b for a, b in zip(part[1], full[1]))
