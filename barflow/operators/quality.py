@@ -42,20 +42,20 @@ def broken_rules(published_at: str = "published_at") -> Column:
 QUARANTINE, CLEAN = "quarantine", "clean"
 
 
-def with_verdict(versions: DataFrame) -> DataFrame:
-    """Add ``reasons`` and ``verdict`` (quarantine or clean) to every version."""
+def with_outcome(versions: DataFrame) -> DataFrame:
+    """Add ``reasons`` and ``outcome`` (quarantine or clean) to every version."""
     tagged = versions.withColumn("reasons", broken_rules())
-    return tagged.withColumn("verdict", F.when(F.size("reasons") > 0, QUARANTINE)
+    return tagged.withColumn("outcome", F.when(F.size("reasons") > 0, QUARANTINE)
                              .otherwise(CLEAN))
 
 
-def write_verdicts(versions: DataFrame, root: str) -> None:
-    """Write quarantined and clean versions in one pass, one folder per verdict.
+def write_outcomes(versions: DataFrame, root: str) -> None:
+    """Write quarantined and clean versions in one pass, one folder per outcome.
 
-    ``<root>/verdict=quarantine`` holds the failures with their reasons and
-    ``<root>/verdict=clean`` the versions that pass, from a single scan.
+    ``<root>/outcome=quarantine`` holds the failures with their reasons and
+    ``<root>/outcome=clean`` the versions that pass, from a single scan.
     """
-    with_verdict(versions).write.mode("overwrite").partitionBy("verdict").parquet(root)
+    with_outcome(versions).write.mode("overwrite").partitionBy("outcome").parquet(root)
 
 
 def split_by_rules(versions: DataFrame) -> tuple[DataFrame, DataFrame]:

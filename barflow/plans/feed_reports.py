@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from barflow.functions.dates import utc_date
 from barflow.functions.numeric import finite_or_null, is_finite
 from barflow.operators.clean import clean_bars
-from barflow.operators.quality import QUARANTINE, write_verdicts
+from barflow.operators.quality import QUARANTINE, write_outcomes
 from barflow.plans.features import CURRENT_BARS_SQL
 from barflow.schema import CLOSE, DATE, PRICE_COLUMNS, TICKER, VOLUME
 from barflow.session import work_dir
@@ -59,17 +59,17 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_feed(versions: DataFrame, root: str) -> None:
     """Check each distinct version once; write failures with reasons and the clean feed.
 
-    Both outcomes come from one scan and one write: ``<root>/verdict=quarantine``
-    and ``<root>/verdict=clean`` (the clean rows keep an empty ``reasons``).
+    Both outcomes come from one scan and one write: ``<root>/outcome=quarantine``
+    and ``<root>/outcome=clean`` (the clean rows keep an empty ``reasons``).
     """
-    write_verdicts(distinct_versions(versions), root)
+    write_outcomes(distinct_versions(versions), root)
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions that break a market-data rule, with all the rules they break."""
     root = work_dir(spark, "quarantine")
     quarantine_feed(read_bar_versions(spark, tables_dir), root)
-    return (spark.read.parquet(f"{root}/verdict={QUARANTINE}")
+    return (spark.read.parquet(f"{root}/outcome={QUARANTINE}")
             .select(REVISION_ID, TICKER, DATE, "reasons"))
 
 

@@ -3,8 +3,8 @@
 Repeated deliveries are dropped by revision_id with streaming state (kept for
 as long as the query lives, because a copy may arrive any time later; use the
 RocksDB state store for large feeds). Each micro-batch is written in one pass
-to ``<out>/batch_id=<n>/verdict=quarantine`` (failures with their reasons) and
-``<out>/batch_id=<n>/verdict=clean`` (versions passed on to the store). The
+to ``<out>/batch_id=<n>/outcome=quarantine`` (failures with their reasons) and
+``<out>/batch_id=<n>/outcome=clean`` (versions passed on to the store). The
 batch folder is overwritten on replay, so a restart from the checkpoint never
 duplicates rows.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.operators.quality import CLEAN, QUARANTINE, write_verdicts
+from barflow.operators.quality import CLEAN, QUARANTINE, write_outcomes
 from barflow.session import work_dir
 from barflow.sources.feed import DATE, REVISION_ID, TICKER, bar_versions
 from barflow.streaming.source import stream_table
@@ -26,7 +26,7 @@ def start_quarantine(versions: DataFrame, out_path: str, checkpoint_path: str,
     deduped = versions.dropDuplicates([REVISION_ID])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_verdicts(batch, f"{out_path}/batch_id={batch_id}")
+        write_outcomes(batch, f"{out_path}/batch_id={batch_id}")
 
     writer = (deduped.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -35,9 +35,9 @@ def start_quarantine(versions: DataFrame, out_path: str, checkpoint_path: str,
     return writer.start()
 
 
-def _read(spark: SparkSession, out_path: str, verdict: str) -> DataFrame:
-    return (spark.read.parquet(out_path).where(F.col("verdict") == verdict)
-            .drop("batch_id", "verdict"))
+def _read(spark: SparkSession, out_path: str, outcome: str) -> DataFrame:
+    return (spark.read.parquet(out_path).where(F.col("outcome") == outcome)
+            .drop("batch_id", "outcome"))
 
 
 def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
