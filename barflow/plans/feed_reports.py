@@ -330,3 +330,11 @@ SELECT "Ticker", min("Date") AS start_date, max("Date") AS end_date, count(*) AS
        any_value(c) AS "Close", count(*) FILTER (WHERE "Volume" = 0) AS zero_volume_bars
 FROM g WHERE c IS NOT NULL GROUP BY "Ticker", run HAVING count(*) >= 20
 """
+
+#: Tickers holding at least 1% of all feed rows, with their exact share.
+APPROX_HEAVY_TICKERS_SQL = """
+SELECT "Ticker", share_estimate FROM (
+  SELECT ticker AS "Ticker", count(*) / sum(count(*)) OVER () AS share_estimate
+  FROM bar_revisions GROUP BY 1) s
+WHERE share_estimate >= 0.01
+"""

@@ -44,6 +44,7 @@ CASES = [
     (feed_reports.fill_report, feed_reports.FILL_REPORT_SQL, ["Ticker"]),
     (feed_reports.missing_sessions, feed_reports.MISSING_SESSIONS_SQL, ["Ticker", "Date"]),
     (feed_reports.flat_stretches, feed_reports.FLAT_STRETCHES_SQL, ["Ticker", "start_date"]),
+    (feed_reports.approx_heavy_tickers, feed_reports.APPROX_HEAVY_TICKERS_SQL, ["Ticker"]),
     (signals.crossover_events, signals.CROSSOVER_EVENTS_SQL, ["Ticker", "Date"]),
     (signals.latest_signal_screen, signals.LATEST_SIGNAL_SCREEN_SQL, ["Ticker"]),
     (signals.return_stats, signals.RETURN_STATS_SQL, ["Ticker"]),
