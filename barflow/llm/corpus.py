@@ -54,6 +54,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on computed columns, after they are computed.
+
+    Spark moves a plain filter below the columns that it needs and repeats their
+    formulas there, which for nested array functions takes far longer. It does
+    not move a filter past a row number.
+    """
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.filter(condition & (F.col("_row") >= 0)).drop("_row")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit moves about half of the output bits."""
     x = x ^ (x >> np.uint64(30))

@@ -38,7 +38,7 @@ OTHERS = ("All rights reserved.", "Copyright by the authors.", "You need a drivi
           "Please do not redistribute.", "The license agreement ended last year.", "Common creatures of the forest are not rare.", "Source and binary stars in the sky.", "A general public meeting was held under the bridge.")
 UNKNOWN = "unknown"
 MARKS = "(?i)licen[cs]|spdx|creative commons|redistribut|permission is hereby|free software|public license"
-FEATURES = 1 << 14
+FEATURES = 1 << 12
 LEAST_OVERLAP = 0.5
 #: Share of a held-back unknown line's highest scores that a finding must exceed.
 MARGIN = 0.05
@@ -60,12 +60,12 @@ def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
     """The classifier, its families by class number and the probability that a finding needs."""
     families = [*TEMPLATES, UNKNOWN]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    rows = _examples(spark).withColumn("label", number)
+    rows = _examples(spark).withColumn("label", number).coalesce(1)  # some hundred lines, read again in each step
     pipeline = Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS grams FROM __THIS__"),
         HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features"),
-        LogisticRegression(regParam=0.002, maxIter=60, family="multinomial")])
+        LogisticRegression(regParam=0.002, maxIter=25, family="multinomial")])
     model = pipeline.fit(rows.filter("not held_back"))
     tested = model.transform(rows.filter("held_back and family = 'unknown'"))
     known = F.array_max(F.slice(vector_to_array("probability"), 1, len(TEMPLATES)))

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import near_copies, packing, passages, quality_model, rules
-from barflow.llm.corpus import read_documents, stored
+from barflow.llm.corpus import filter_computed, read_documents, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     model = quality_model.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_model.score(docs, model, out="_score").filter("_score >= 0.5").drop("_score")
+    return filter_computed(quality_model.score(docs, model, out="_score"), F.col("_score") >= 0.5).drop("_score")
 
 
 def rule_abiding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current policy."""
-    return rules.ledger(docs).filter(rules.passes(rules.POLICIES["v1"])).select(*docs.columns)
+    return filter_computed(rules.ledger(docs), rules.passes(rules.POLICIES["v1"])).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     text = F.try_validate_utf8(F.col("kept_bytes").cast("string"))
     cleaned = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", ""))
     cut = passages.remove_repeats(docs).withColumn("text", cleaned).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.filter("text <> ''").select(*docs.columns)
+    return filter_computed(cut, F.col("text") != "").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
