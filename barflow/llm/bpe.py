@@ -13,11 +13,13 @@ import gc
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,6 @@ class WordEncoder:
         model = spec["model"]
         self.vocab: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in (self.vocab | self.special).items()}
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(pattern)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -59,7 +60,7 @@ class WordEncoder:
         self.longest = max(len(t.removesuffix(END)) for t in self.vocab)
         self.edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.forget()
 
     def edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """The pieces at one side of a token while it is merged (0 left, 1 right), smallest
@@ -144,17 +145,31 @@ class WordEncoder:
         text = unicodedata.normalize("NFC", text)
         return text.replace("Σ", "σ").lower().replace("\n", " ").split(" ")
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def forget(self) -> None:
+        """Start the table of known parts: each has a number, and the ids of all stand one after another."""
+        self.known = {s: i for i, s in enumerate(self.special)}
+        self.ids = array("i", self.special.values())
+        self.ends = array("q", range(len(self.special) + 1))
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text."""
         split = [*map(self.split, texts)]
         if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        if not self.known:
-            self.known = {s: [i] for s, i in self.special.items()}
-        known = self.known
-        new = {part: self.pieces.findall(part) for part in {*chain.from_iterable(split)} - known.keys()}
+            self.forget()
+        new = {part: self.pieces.findall(part) for part in {*chain.from_iterable(split)} - self.known.keys()}
         words = self.learn({*chain.from_iterable(new.values())})
-        known.update((part, [*chain.from_iterable(map(words.__getitem__, found))]) for part, found in new.items())
-        return [[*chain.from_iterable(map(known.__getitem__, parts))] for parts in split]
+        for part, found in new.items():
+            self.known[part] = len(self.known)
+            for word in found:
+                self.ids.extend(words[word])
+            self.ends.append(len(self.ids))
+        sizes = [*map(len, split)]
+        parts = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(sizes))
+        ids, ends = np.array(self.ids, dtype=np.int32), np.array(self.ends, dtype=np.int64)
+        lengths = ends[parts + 1] - ends[parts]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        flat = ids[np.repeat(ends[parts] - total[:-1], lengths) + np.arange(total[-1])]
+        return pa.ListArray.from_arrays(pa.array(total[np.cumsum([0, *sizes])], pa.int32()), pa.array(flat, pa.int32()))
 
 
 def read_vocabulary(path: str) -> dict:
@@ -177,9 +192,7 @@ def encode(df: DataFrame, vocabulary: dict, text: str = "text", out: str = "toke
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                ids = [np.array(x, dtype=np.int32) for x in encoder.encode([t or "" for t in batch[text].to_pylist()])]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                column = encoder.encode([t or "" for t in batch[text].to_pylist()])
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, out])
 
     return df.mapInArrow(run, schema)
@@ -190,18 +203,20 @@ def decode(df: DataFrame, vocabulary: dict, ids: str = "token_ids", out: str = "
 
     Null or empty ids give an empty text.
     """
-    names = {i: t for t, i in vocabulary["model"]["vocab"].items()} | {t["id"]: t["content"] for t in vocabulary["added_tokens"]}
-    shared = df.sparkSession.sparkContext.broadcast(names)
+    known = {i: t for t, i in vocabulary["model"]["vocab"].items()} | {t["id"]: t["content"] for t in vocabulary["added_tokens"]}
+    shared = df.sparkSession.sparkContext.broadcast([known.get(i) for i in range(max(known) + 1)])
     df = df.drop(out)
     schema = T.StructType([*df.schema.fields, T.StructField(out, T.StringType(), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = shared.value.__getitem__
+        names = pa.array(shared.value, pa.string())
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                texts = [" ".join(map(name, x or ())) for x in batch[ids].to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, out])
+                lists = pc.fill_null(batch[ids], pa.scalar([], batch[ids].type))
+                ends = np.cumsum([0, *pc.list_value_length(lists).to_pylist()], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), names.take(lists.flatten()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(tokens, " ")], [*batch.schema.names, out])
 
     return df.mapInArrow(run, schema)
 

@@ -220,7 +220,7 @@ def _compared(places: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, starts, stops)], ["id", "start", "stop"])
 
     def spans(rows: list[tuple]) -> pa.RecordBatch:
-        leads, before, bodies, ids, starts = zip(*rows)
+        leads, before, bodies, ids, starts, _ = zip(*rows)
         ids, starts = np.array(ids), np.array(starts)
         place, number = later_windows(leads, np.array(before), bodies, ids, starts)
         first = np.concatenate([[True], (place[1:] != place[:-1]) | (number[1:] != number[:-1] + 1)]) if len(place) else np.zeros(0, dtype=bool)
@@ -229,24 +229,32 @@ def _compared(places: DataFrame) -> DataFrame:
         return as_batch(ids[place[begin]], starts[place[begin]] + number[begin], starts[place[begin]] + number[end] + WINDOW)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        same: list[tuple] = []  # rows of the current leading bytes
+        held: list[tuple] = []  # places whose leading bytes occur in different surroundings
+        same: dict[tuple[int, bytes], tuple] = {}  # the first of equal places with the current leading bytes
+        current = None
         for batch in batches:
-            known = batch.filter(pa.compute.is_null(batch["body"]))
-            if known.num_rows:
-                yield as_batch(known["id"], known["start"], pa.compute.add(known["stop"], WINDOW))
-            fresh = batch.filter(pa.compute.is_valid(batch["body"]))
-            for row in zip(*(fresh[c].to_pylist() for c in ("lead", "before", "body", "id", "start"))):
-                if same and same[0][0] != row[0]:
+            again: list[tuple[int, int, int]] = []
+            for lead, before, body, *own in zip(*(batch[c].to_pylist() for c in ("lead", "before", "body", "id", "start", "stop"))):
+                if body is None:
+                    again.append(own)
+                    continue
+                if lead != current:
                     if len(same) > 1:
-                        held += same
-                    same = []
+                        held += ((current, *key, *first) for key, first in same.items())
+                    same, current = {}, lead
                     if len(held) > 20_000:
                         yield spans(held)
                         held = []
-                same.append(row)
-        held += same
-        if len(held) > 1:
+                other = same.get((before, body))
+                same[before, body] = own if other is None else min(own, other)
+                if other is not None:
+                    again.append(max(own, other))
+            if again:
+                ids, starts, stops = (np.array(c) for c in zip(*again))
+                yield as_batch(ids, starts, stops + WINDOW)
+        if len(same) > 1:
+            held += ((current, *key, *first) for key, first in same.items())
+        if held:
             yield spans(held)
 
     return places.select(F.expr(LEAD).alias("lead"), "before", "body", "id", "start", "stop").mapInArrow(run, SPANS)
