@@ -6,8 +6,8 @@ from pyspark.sql import Column, functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-#: A date cell: yyyy-MM-dd, optionally followed by a space and a time of day.
-DATE_CELL_PATTERN = r"^(\d{4}-\d{2}-\d{2})( \d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+#: A date cell: yyyy-MM-dd, optionally followed by a space, a time of day and its UTC offset.
+DATE_CELL_PATTERN = r"^(\d{4}-\d{2}-\d{2})( \d{2}:\d{2}(:\d{2}(\.\d+)?)?([+-]\d{2}:?\d{2}|Z)?)?$"
 
 
 def _col(c: Column | str) -> Column:

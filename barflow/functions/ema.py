@@ -8,6 +8,7 @@ series at a time (see ``barflow.operators.indicators.with_ema``).
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 
 def ema_alpha(span: int) -> float:
@@ -20,14 +21,6 @@ def recursive_ema(values: np.ndarray, alpha: float) -> np.ndarray:
 
     NaN is missing. The output is NaN before the first known value, equals that
     value on its row, then steps ``y + alpha * (x - y)`` on every later known
-    value and carries ``y`` over missing ones. The step form keeps a flat
-    series exactly flat.
+    value and carries ``y`` over missing ones.
     """
-    out = np.full(len(values), np.nan)
-    y = None
-    for i, x in enumerate(values.tolist()):
-        if x == x:
-            y = x if y is None else y + alpha * (x - y)
-        if y is not None:
-            out[i] = y
-    return out
+    return pd.Series(values).ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()

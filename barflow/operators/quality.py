@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barflow.functions.dates import utc_midnight_micros
 from barflow.functions.numeric import finite_or_null
-from barflow.schema import CLOSE, DATE, HIGH, LOW, PRICE_COLUMNS, VOLUME
+from barflow.schema import CLOSE, DATE, HIGH, LOW, PRICE_COLUMNS, TICKER, VOLUME
 
 #: Quarantine rule codes, in the order they are reported.
 RULE_CODES = ("negative_price", "zero_close", "high_below_low", "negative_volume",
@@ -58,6 +60,13 @@ def write_outcomes(versions: DataFrame, root: str) -> None:
     with_outcome(versions).write.mode("overwrite").partitionBy("outcome").parquet(root)
 
 
+def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What ``write_outcomes`` wrote below ``root``, of either outcome; no rows if there was none."""
+    prices = ", ".join(f"`{c}` double" for c in PRICE_COLUMNS)
+    return spark.read.schema(f"revision_id long, {TICKER} string, {DATE} date, {prices}, {VOLUME} long, published_at timestamp, "
+                             "reasons array<string>, batch_id long, outcome string").parquet(root)
+
+
 def split_by_rules(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined versions with ``reasons``, versions that pass every rule)."""
     tagged = versions.withColumn("reasons", broken_rules())
@@ -73,7 +82,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Opt-in check: raise ValueError when a key repeats or is NULL; else return ``df``."""
-    if df.where(F.greatest(*[F.col(k).isNull() for k in keys])).limit(1).count():
+    if df.where(reduce(or_, (F.col(k).isNull() for k in keys))).limit(1).count():
         raise ValueError(f"NULL in key ({', '.join(keys)})")
     dup = duplicate_keys(df, keys).limit(1).collect()
     if dup:

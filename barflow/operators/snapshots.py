@@ -3,11 +3,12 @@
 Layout below a root folder::
 
     bars/run_date=<YYYY_MM_DD>/Ticker=<ticker>/part-*   one folder per run and ticker
-    manifest/run_date=<YYYY_MM_DD>/part-*               (Ticker, request_id, rows)
+    manifest/run_date=<YYYY_MM_DD>/part-*               (Ticker, request_id, rows, stored_at)
 
 Writes use dynamic partition overwrite: a (run, ticker) folder is the unit a
-same-day rerun replaces, and other tickers and runs stay. The manifest records every (run, ticker) with the request that
-decided it and its row count; readers keep only rows of that request, skip
+same-day rerun replaces, and other tickers and runs stay. The manifest only grows:
+each store adds a row per (run, ticker) with the request that decided it and its
+row count, and the latest one counts. Readers keep only rows of that request, skip
 ``rows = 0`` and refuse tickers the manifest does not list. Rows left behind
 by an earlier deciding request, or a ticker whose new snapshot is empty, are
 therefore never read.
@@ -49,6 +50,11 @@ def _writer(df: DataFrame, fmt: str, partition: Sequence[str]):
     return w.option("header", True) if fmt == "csv" else w
 
 
+def _add_to_manifest(manifest: DataFrame, root: str) -> None:
+    (manifest.select(*MANIFEST_SCHEMA.fieldNames()).withColumn("stored_at", F.current_timestamp())
+     .repartition(RUN_DATE).write.mode("append").partitionBy(RUN_DATE).parquet(f"{root}/{MANIFEST_DIR}"))
+
+
 def write_snapshots(rows: DataFrame, manifest: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Store snapshot rows and the manifest (by run_date).
 
@@ -56,8 +62,7 @@ def write_snapshots(rows: DataFrame, manifest: DataFrame, root: str, fmt: str =
     by one task as one file instead of one file per task.
     """
     _write_rows(rows, root, fmt)
-    _writer(manifest.select(*MANIFEST_SCHEMA.fieldNames()).repartition(RUN_DATE), "parquet",
-            (RUN_DATE,)).save(f"{root}/{MANIFEST_DIR}")
+    _add_to_manifest(manifest, root)
 
 
 def store_snapshots(spark: SparkSession, rows: DataFrame, decided: DataFrame, root: str,
@@ -75,8 +80,7 @@ def store_snapshots(spark: SparkSession, rows: DataFrame, decided: DataFrame, ro
     manifest = (decided.select(RUN_DATE, TICKER, "request_id")
                 .join(counts, [RUN_DATE, TICKER, "request_id"], "left")
                 .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long")))
-    _writer(manifest.select(*MANIFEST_SCHEMA.fieldNames()).repartition(RUN_DATE), "parquet",
-            (RUN_DATE,)).save(f"{root}/{MANIFEST_DIR}")
+    _add_to_manifest(manifest, root)
     return read_manifest(spark, root)
 
 
@@ -90,7 +94,12 @@ def read_stored(spark: SparkSession, root: str, schema: T.StructType,
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST_DIR}")
+    """The latest entry of every (run, ticker)."""
+    schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("stored_at", T.TimestampType())])
+    latest = F.max_by(F.struct("request_id", "rows"), "stored_at").alias("latest")
+    return (spark.read.schema(schema).parquet(f"{root}/{MANIFEST_DIR}")
+            .groupBy(RUN_DATE, TICKER).agg(latest)
+            .select(TICKER, "latest.request_id", "latest.rows", RUN_DATE))
 
 
 def read_snapshot_rows(spark: SparkSession, root: str, schema: T.StructType,

@@ -155,7 +155,9 @@ def diff_snapshots(rows: DataFrame, run_a: str, run_b: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, tables_dir: str, run_a: str | None = None,
                   run_b: str | None = None) -> DataFrame:
-    """Compare two stored runs; by default the two newest run labels with stored rows.
+    """Compare two stored runs; by default the newest run label with stored rows and the one before it.
+
+    A label that is given stays; only the other one is chosen.
 
     The snapshots are written to the store first, so picking the labels reads
     only the small manifest and the diff reads only the two runs' folders.
@@ -163,9 +165,12 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, run_a: str | None = None
     root, rows = _store(spark, tables_dir)
     if run_a is None or run_b is None:
         labels = [r[RUN_DATE] for r in read_manifest(spark, root).where(F.col("rows") > 0)
+                  .where(F.lit(True) if run_b is None else F.col(RUN_DATE) < run_b)
                   .select(RUN_DATE).distinct().orderBy(F.col(RUN_DATE).desc()).limit(2).collect()]
-        labels += labels[-1:] * (2 - len(labels)) if labels else ["", ""]
-        run_b, run_a = labels[0], labels[1]
+        if run_b is None:
+            run_b = labels[0] if labels else ""
+            labels = labels[1:] or labels
+        run_a = run_a if run_a is not None else labels[0] if labels else run_b
     stored = read_snapshot_rows(spark, root, rows.schema).where(
         F.col(RUN_DATE).isin(run_a, run_b))
     return diff_snapshots(stored, run_a, run_b)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from barflow.functions.dates import utc_date
 from barflow.functions.numeric import finite_or_null, is_finite
 from barflow.operators.clean import clean_bars
-from barflow.operators.quality import QUARANTINE, write_outcomes
+from barflow.operators.quality import QUARANTINE, read_outcomes, write_outcomes
 from barflow.plans.features import CURRENT_BARS_SQL
 from barflow.schema import CLOSE, DATE, PRICE_COLUMNS, TICKER, VOLUME
 from barflow.session import work_dir
@@ -69,7 +69,7 @@ def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions that break a market-data rule, with all the rules they break."""
     root = work_dir(spark, "quarantine")
     quarantine_feed(read_bar_versions(spark, tables_dir), root)
-    return (spark.read.parquet(f"{root}/outcome={QUARANTINE}")
+    return (read_outcomes(spark, root).where(F.col("outcome") == QUARANTINE)
             .select(REVISION_ID, TICKER, DATE, "reasons"))
 
 

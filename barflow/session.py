@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,19 +37,14 @@ def build_session(app_name: str = "barflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach (HDFS,
-    S3, ...). Only a local-mode session without the setting gets a private
-    folder, so tests and single-machine runs work out of the box.
+    It must be a folder every executor can reach (HDFS, S3, ...). Without the
+    setting, the SQL warehouse, which a cluster shares as well, holds the folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder; "
-                           "jobs write their intermediate tables there")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="barflow-"))
-    return sc.getCheckpointDir().rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/intermediate"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -77,7 +77,7 @@ def with_layout(files: DataFrame) -> DataFrame:
     """Add header, header cells and the data lines (non-empty lines after the header)."""
     lines = _lines(F.col("content"))
     return (files.withColumn("__lines", lines)
-            .withColumn("header", F.element_at(F.col("__lines"), 1))
+            .withColumn("header", F.try_element_at(F.col("__lines"), F.lit(1)))
             .withColumn("header_cells", _cells(F.col("header")))
             .withColumn("data", F.slice(F.col("__lines"), 2, F.greatest(F.size("__lines"), F.lit(1))))
             .drop("__lines"))
@@ -136,21 +136,20 @@ def good_lines(files: DataFrame) -> DataFrame:
 
 
 def _cell(name: str) -> Column:
-    value = F.try_element_at(F.col("__row"), F.lit(name))
+    value = F.get("cells", F.array_position("header_cells", name).cast("int") - 1)
     return F.when(value != "", value)
 
 
 def bind_bars(lines: DataFrame) -> DataFrame:
     """Bind the cells of good lines to bar columns by header name.
 
-    Missing columns and empty cells are NULL; Volume written like ``1234.0``
-    is read through a double.
+    Missing columns and empty cells are NULL, and so are cells that are no
+    number; of header cells with the same text the first counts. Volume may be
+    written like ``1234.0``.
     """
-    row = F.map_from_arrays(F.col("header_cells"), F.col("cells"))
-    out = lines.withColumn("__row", row)
     cols = {c: _cell(c).try_cast(BAR_TYPES[c]) for c in PRICE_COLUMNS}
-    cols[VOLUME] = _cell(VOLUME).try_cast("double").cast(BAR_TYPES[VOLUME])
-    return out.withColumns(cols).drop("__row")
+    cols[VOLUME] = _cell(VOLUME).try_cast("decimal(38,6)").try_cast(BAR_TYPES[VOLUME])
+    return lines.withColumns(cols)
 
 
 def scan_landed(files: DataFrame) -> DataFrame:

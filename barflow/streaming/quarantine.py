@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.operators.quality import CLEAN, QUARANTINE, write_outcomes
+from barflow.operators.quality import CLEAN, QUARANTINE, read_outcomes, write_outcomes
 from barflow.session import work_dir
 from barflow.sources.feed import DATE, REVISION_ID, TICKER, bar_versions
 from barflow.streaming.source import stream_table
@@ -36,7 +36,7 @@ def start_quarantine(versions: DataFrame, out_path: str, checkpoint_path: str,
 
 
 def _read(spark: SparkSession, out_path: str, outcome: str) -> DataFrame:
-    return (spark.read.parquet(out_path).where(F.col("outcome") == outcome)
+    return (read_outcomes(spark, out_path).where(F.col("outcome") == outcome)
             .drop("batch_id", "outcome"))
 
 

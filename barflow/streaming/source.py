@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` as a stream, a file at a time by default.
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` as a stream; ``max_files_per_trigger`` limits a micro-batch.
 
     The table may be one Parquet file or a folder of part files; new files
     landing later are picked up by the running query. The path is written as a

@@ -17,9 +17,9 @@ BOM = "﻿"
 # File texts below are made up for the test: a BOM with CRLF, a provider message,
 # a repeated line, a second header, datetime dates, descending order, a Note column.
 FILES = [
-    ("prices/extract/2024_03_05/AAPL.csv",
-     BOM + "Date,Close,High,Low,Open,Volume\r\n2023-01-03,123.47,129.2,122.5,128.6,112117500\r\n"
-     "2023-01-04,,127.0,123.4,125.2,\r\n"),
+    ("prices/extract/2024_03_05/QVMT.csv",
+     BOM + "Date,Close,High,Low,Open,Volume\r\n2023-01-03,41.25,43.5,40.75,42.5,730400\r\n"
+     "2023-01-04,,44.0,41.0,42.0,\r\n"),
     ("pricesextract/2024_03_05/BRK.B.csv",
      "Date,Open,High,Low,Close,Adj Close,Volume\n2023-01-04 00:00:00,1,2,0.5,1.5,1.4,100.0\n"
      "2023-01-03 00:00:00,1,2,0.5,1.25,1.2,200.0\nDate error: no data, maybe delisted\n"
@@ -48,7 +48,7 @@ def test_tag_paths_keeps_ticker_text(files):
 
 def test_header_audit(files):
     got = {r.file_path: r for r in landed.header_audit(files).collect()}
-    a = got["prices/extract/2024_03_05/AAPL.csv"]
+    a = got["prices/extract/2024_03_05/QVMT.csv"]
     assert (a.has_bom, a.crlf, a.header, a.has_adj_close, a.data_lines, a.bad_lines) == (
         True, True, "Date,Close,High,Low,Open,Volume", False, 2, 0)
     b = got["pricesextract/2024_03_05/BRK.B.csv"]
@@ -68,10 +68,10 @@ def test_parse_dates_never_fail(files):
 
 def test_scan_binds_cells_by_header_name(files):
     bars = landed.ingest_landed(files)
-    a = bars.where(F.col("Ticker") == "AAPL").orderBy("Date").collect()
+    a = bars.where(F.col("Ticker") == "QVMT").orderBy("Date").collect()
     assert [(r.Date, r.Close, r.Open, r.Volume, r["Adj Close"]) for r in a] == [
-        (dt.date(2023, 1, 3), 123.47, 128.6, 112117500, None),
-        (dt.date(2023, 1, 4), None, 125.2, None, None)]
+        (dt.date(2023, 1, 3), 41.25, 42.5, 730400, None),
+        (dt.date(2023, 1, 4), None, 42.0, None, None)]
     b = bars.where(F.col("Ticker") == "BRK.B").orderBy("Date").collect()
     assert [(r.Date, r.Close, r["Adj Close"], r.Volume) for r in b] == [
         (dt.date(2023, 1, 3), 1.25, 1.2, 200), (dt.date(2023, 1, 4), 1.5, 1.4, 100)]
