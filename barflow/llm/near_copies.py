@@ -32,7 +32,7 @@ BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8
 #: Sketches of 512 bits from 128 samples differ in 57 bits on average at the limit, and in over 100 once in a million times.
 MOST_BITS = 100
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 _SAMPLES = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 

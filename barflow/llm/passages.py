@@ -84,7 +84,7 @@ def _bit_table(hashes: DataFrame) -> tuple[np.ndarray, int]:
     bits = min(FILTER_BITS, max(10, (32 * hashes.count()).bit_length()))
     slot = F.shiftrightunsigned("hash", 64 - bits)
     words = hashes.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - bits}) & 63 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - bits}) & 63 as int))")).alias("bits")).toArrow().to_pandas()
     table = np.zeros(1 << (bits - 6), dtype=np.uint64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     return table, bits

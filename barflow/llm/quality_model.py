@@ -137,7 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Addit
     known = labels.filter(F.col("quality").isNotNull() & ~held_out()).select("doc_id", F.col("quality").alias("_quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)  # a bounded sample, stated above
     rows = features(docs.select("doc_id", "text").join(chosen, "doc_id")).select("_features", "_quality", "doc_id")
-    sample = rows.toPandas().sort_values(["doc_id", "_quality"], kind="stable")
+    sample = rows.toArrow().to_pandas().sort_values(["doc_id", "_quality"], kind="stable")
     x = np.array(sample["_features"].tolist(), dtype=float).reshape(len(sample), len(FEATURES))
     return fit(x, sample["_quality"].to_numpy(float))
 
