@@ -7,7 +7,6 @@ the model stays a sum of tables: a document's score is one addition per table.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -28,12 +27,12 @@ def features(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_features``, an array of numbers that describe each whole text; null counts as empty."""
     body = df.withColumn("_body", text_or_empty(text)).withColumn("_words", words_of(F.col("_body")))
     words, length = F.size("_words"), F.char_length("_body")
-    share = lambda characters: (length - F.char_length(F.translate("_body", characters, ""))) / F.greatest(length, F.lit(1))
+    share = lambda characters: F.regexp_count("_body", F.lit(f"[{characters}]")) / F.greatest(length, F.lit(1))
     lines = F.split("_body", "\n")
     new = F.size(F.array_distinct("_words"))
     following = F.size(F.filter("_words", lambda w, i: w == F.get(F.col("_words"), i + 1)))
     per_word = lambda x: x / F.greatest(words, F.lit(1))
-    values = (F.log1p(words), per_word(length), share(string.ascii_uppercase), share(string.digits), share("#*$%&"), share("|<>{}[]\\"),
+    values = (F.log1p(words), per_word(length), share("A-Z"), share("0-9"), share("#*$%&"), share(r"|<>{}\[\]\\"),
               share("!?.,;:"), per_word(new), F.size(F.array_distinct(lines)) / F.size(lines), per_word(following))
     return body.select(*[c for c in df.columns if c != "_features"],
                        F.array(*(v.cast("double") for v in values)).alias("_features"))

@@ -8,7 +8,6 @@ is built-in SQL functions.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 
 from barflow.llm.corpus import read_documents, text_or_empty, words_of
 
-BLANKS = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+WORD_CHARACTER = "[^\\x20\\x09-\\x0D]"
+SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -36,10 +35,6 @@ POLICIES: dict[str, tuple[str, ...]] = {
 }
 
 
-def _without(text: str, characters: str) -> Column:
-    return F.char_length(F.translate(text, characters, ""))
-
-
 def _covered(sorted_windows: str) -> Column:
     """Words inside windows found more than once. The windows come as (hash, start), sorted."""
     rows = F.col(sorted_windows)
@@ -60,22 +55,22 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     split = start.select(
         *keep,
         words_of(F.col("_text")).alias("_words"),
-        F.filter(F.split("_text", "\n"), lambda x: F.translate(x, BLANKS, "") != "").alias("_lines"),
-        _without("_text", BLANKS).cast("long").alias("word_chars"),
-        (F.char_length("_text") - _without("_text", SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.char_length("_text") - _without("_text", string.ascii_uppercase)).cast("long").alias("n_capitals"))
+        F.filter(F.split("_text", "\n"), lambda x: x.rlike(WORD_CHARACTER)).alias("_lines"),
+        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.regexp_count("_text", F.lit("[A-Z]")).cast("long").alias("n_capitals"))
     word = lambda i: F.get(F.col("_words"), i)
     windows = F.transform(F.sequence(F.lit(0), F.size("_words") - WINDOW),
                           lambda i: F.xxhash64(*(word(i + k) for k in range(WINDOW))))
     hashed = split.select(
-        *keep, "word_chars", "n_symbols", "n_capitals",
+        *keep, "n_symbols", "n_capitals",
+        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.size("_words").cast("long").alias("n_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("_words") > WINDOW, windows).alias("_windows"))
     # Only texts with a repeated window, a small part, pay for the sort.
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    placed = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+    placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
     found = hashed.select(*[c for c in hashed.columns if c != "_windows"], F.when(repeats, placed).alias("_placed"))
     return found.select(*keep, *MEASURES[:4], F.coalesce(_covered("_placed"), F.lit(0)).cast("long").alias("n_repeat_words"), *MEASURES[5:])
 
