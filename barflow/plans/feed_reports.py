@@ -42,18 +42,17 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier-published versions had none.
     """
     v = distinct_versions(read_bar_versions(spark, tables_dir))
-    w = (Window.partitionBy(TICKER, DATE).orderBy(PUBLISHED_AT, REVISION_ID)
-         .rowsBetween(Window.unboundedPreceding, -1))
     delay = F.datediff(utc_date(PUBLISHED_AT), F.col(DATE))
     finite = F.coalesce(is_finite(CLOSE), F.lit(False))
-    t = (v.withColumn("delay_days", delay)
-         .withColumn("prior_finite", F.count(F.when(finite, 1)).over(w))
-         .withColumn("finite", finite)
-         .where(F.col("delay_days") >= 2))
-    return t.groupBy(TICKER).agg(
-        F.count(F.lit(1)).alias("late_versions"),
-        F.max("delay_days").cast("int").alias("max_delay_days"),
-        F.count_if(F.col("finite") & (F.col("prior_finite") == 0)).alias("gap_fills"))
+    # Only a bar's first version with a finite close can fill a gap; versions combine before the shuffle.
+    bars = v.select(TICKER, DATE, delay.alias("delay"), finite.alias("finite")).groupBy(TICKER, DATE).agg(
+        F.count_if(F.col("delay") >= 2).alias("late"),
+        F.max("delay").alias("most"),
+        F.min(F.when(F.col("finite"), F.coalesce("delay", F.lit(0)))).alias("first_finite"))
+    return bars.where(F.col("late") > 0).groupBy(TICKER).agg(
+        F.sum("late").alias("late_versions"),
+        F.max("most").cast("int").alias("max_delay_days"),
+        F.count_if(F.col("first_finite") >= 2).alias("gap_fills"))
 
 
 def quarantine_feed(versions: DataFrame, root: str) -> None:
