@@ -2,10 +2,12 @@
 
 Features come from the feature table of the current bars (per-ticker fills,
 window 30, span 14): the daily return, the close relative to its rolling mean
-and to its EMA, the signal state and the log change of volume. The label is
-whether the next row's close is above this one. Rows are split by date: the
-earliest 80% of dates train a logistic regression (MLlib, distributed), the
-rest are held out and scored, so no future information leaks into training.
+and to its EMA, the signal state and the log change of volume. Volume is taken as
+published, since its backward fill would bring in the next day's. The label is
+whether the next row's close is above this one. Rows are split by date: a
+logistic regression (MLlib, distributed) learns from the earliest 80% of dates,
+but only from rows whose next row lies there too. The rest are held out and
+scored, so no future information leaks into training.
 """
 
 from __future__ import annotations
@@ -16,28 +18,33 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from barflow.plans.features import current_features
+from barflow.plans.features import transform_bars
 from barflow.session import work_dir
 from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, DEFAULT_SPAN, DEFAULT_WINDOW,
                             TICKER, VOLUME, ema_name, roll_avg_name)
+from barflow.sources.feed import read_current_bars
 
 FEATURE_COLUMNS = ("ret", "close_vs_sma", "close_vs_ema", "signal", "volume_change")
 
 
-def direction_examples(features: DataFrame, window: int = DEFAULT_WINDOW,
+def direction_examples(bars: DataFrame, window: int = DEFAULT_WINDOW,
                        span: int = DEFAULT_SPAN) -> DataFrame:
-    """One example per row with a next row and complete inputs: features and 0/1 label."""
+    """One example per bar with a next one and complete inputs: features, 0/1 label and the label's date."""
+    published = bars.select(DATE, TICKER, CLOSE, F.col(VOLUME).alias("volume_published"))
+    features = transform_bars(published, window, span)
     w = Window.partitionBy(TICKER).orderBy(DATE)
     nxt = F.lead(CLOSE).over(w)
-    prev_vol = F.lag(VOLUME).over(w)
+    volume = F.col("volume_published")
+    prev_vol = F.lag(volume).over(w)
     ex = features.select(
         TICKER, DATE,
         F.col(DAILY_RETURN).alias("ret"),
         (F.try_divide(F.col(CLOSE), F.col(roll_avg_name(window))) - 1).alias("close_vs_sma"),
         (F.try_divide(F.col(CLOSE), F.col(ema_name(span))) - 1).alias("close_vs_ema"),
         F.col(CROSSOVER).cast("double").alias("signal"),
-        F.when((F.col(VOLUME) > 0) & (prev_vol > 0),
-               F.log(F.col(VOLUME) / prev_vol)).otherwise(F.lit(0.0)).alias("volume_change"),
+        F.when((volume > 0) & (prev_vol > 0),
+               F.log(volume / prev_vol)).otherwise(F.lit(0.0)).alias("volume_change"),
+        F.lead(DATE).over(w).alias("label_date"),
         F.when(nxt > F.col(CLOSE), 1.0).when(nxt.isNotNull(), 0.0).alias("label"))
     return ex.dropna(subset=[*FEATURE_COLUMNS, "label"])
 
@@ -52,9 +59,9 @@ def date_cutoff(examples: DataFrame, train_share: float = 0.8):
 def fit_and_score(examples: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Train on the early dates, score the held-out late dates."""
     cutoff = date_cutoff(examples, train_share)
-    marked = examples.withColumn("is_train", F.col(DATE) < cutoff)
+    marked = examples.withColumns({"is_train": F.col("label_date") < cutoff, "is_test": F.col(DATE) >= cutoff})
     train = marked.where("is_train")
-    test = marked.where(~F.col("is_train"))
+    test = marked.where("is_test")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -74,9 +81,8 @@ def next_day_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitting makes several passes over them, and without the written table each
     pass would recompute the feature pipeline (and its EMA) from the feed.
     """
-    cols = (DATE, TICKER, CLOSE, VOLUME)
     path = work_dir(spark, "direction_examples")
-    direction_examples(current_features(spark, tables_dir, columns=cols)).write.parquet(path)
+    direction_examples(read_current_bars(spark, tables_dir)).write.parquet(path)
     return fit_and_score(spark.read.parquet(path))
 
 
