@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every session of this library should carry: UTC wall clock, AQE
-#: (runtime coalescing and skew-join splitting) and Arrow for pandas batches.
+#: (runtime coalescing and skew-join splitting), Arrow for pandas batches and
+#: streaming state on disk, as a stream keeps the id of every version it has seen.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,8 +1,8 @@
 """Streaming validation of the feed: every version is checked once, as it arrives.
 
 Repeated deliveries are dropped by revision_id with streaming state (kept for
-as long as the query lives, because a copy may arrive any time later; use the
-RocksDB state store for large feeds). Each micro-batch is written in one pass
+as long as the query lives, because a copy may arrive any time later; sessions of
+this library keep it in RocksDB, on disk). Each micro-batch is written in one pass
 to ``<out>/batch_id=<n>/outcome=quarantine`` (failures with their reasons) and
 ``<out>/batch_id=<n>/outcome=clean`` (versions passed on to the store). The
 batch folder is overwritten on replay, so a restart from the checkpoint never
