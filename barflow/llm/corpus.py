@@ -65,6 +65,17 @@ def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
     return numbered.filter(condition & (F.col("_row") >= 0)).drop("_row")
 
 
+def numbered(df: DataFrame, key: str = "doc_id", text: str = "text", out: str = "row") -> DataFrame:
+    """Add a number that differs for every row and rises with the key; null keys come last.
+
+    Rows with the same key follow one another by their text's hash. Store the
+    result before reading it twice.
+    """
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())  # deals out equal rows as well
+    ordered = tied.orderBy(F.col(key).asc_nulls_last(), F.xxhash64(text), "_tie").drop("_tie")
+    return ordered.withColumn(out, F.monotonically_increasing_id())
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit moves about half of the output bits."""
     x = x ^ (x >> np.uint64(30))

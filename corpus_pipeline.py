@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import near_copies, packing, passages, quality_model, rules
-from barflow.llm.corpus import filter_computed, read_documents, stored
+from barflow.llm.corpus import filter_computed, numbered, read_documents, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,19 +25,22 @@ def rule_abiding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = near_copies.group(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group of near copies, one row even if its id occurs twice or is null."""
+    rows = stored(numbered(docs, out="_row"), "numbered")
+    kept = near_copies.group(rows, key="_row").filter("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents with nothing left go.
 
-    A character that loses some of its bytes goes as a whole.
+    A character that loses some of its bytes goes as a whole. Rows count one by
+    one, as different texts may share an id or have none.
     """
+    rows = stored(numbered(docs, out="_place"), "numbered")
     text = F.try_validate_utf8(F.col("kept_bytes").cast("string"))
     cleaned = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", ""))
-    cut = passages.remove_repeats(docs).withColumn("text", cleaned).withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = passages.remove_repeats(rows, key="_place").withColumn("text", cleaned).withColumn("n_chars", F.char_length("text").cast("long"))
     return filter_computed(cut, F.col("text") != "").select(*docs.columns)
 
 
