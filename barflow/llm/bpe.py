@@ -14,7 +14,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -151,8 +151,8 @@ class WordEncoder:
         self.ids = array("i", self.special.values())
         self.ends = array("q", range(len(self.special) + 1))
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The token ids of each text."""
+    def parts_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all texts' parts, and where each text's parts end among them."""
         split = [*map(self.split, texts)]
         if len(self.known) > KEPT_WORDS:
             self.forget()
@@ -165,11 +165,21 @@ class WordEncoder:
             self.ends.append(len(self.ids))
         sizes = [*map(len, split)]
         parts = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(sizes))
+        return parts, np.cumsum([0, *sizes])
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens of each text."""
+        parts, stops = self.parts_of(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(np.diff(np.array(self.ends, dtype=np.int64))[parts])])[stops])
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text."""
+        parts, stops = self.parts_of(texts)
         ids, ends = np.array(self.ids, dtype=np.int32), np.array(self.ends, dtype=np.int64)
         lengths = ends[parts + 1] - ends[parts]
         total = np.concatenate([[0], np.cumsum(lengths)])
         flat = ids[np.repeat(ends[parts] - total[:-1], lengths) + np.arange(total[-1])]
-        return pa.ListArray.from_arrays(pa.array(total[np.cumsum([0, *sizes])], pa.int32()), pa.array(flat, pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(total[stops], pa.int32()), pa.array(flat, pa.int32()))
 
 
 def read_vocabulary(path: str) -> dict:
@@ -182,9 +192,18 @@ def encode(df: DataFrame, vocabulary: dict, text: str = "text", out: str = "toke
 
     A null text counts as empty; an empty text has no ids. Other columns pass through.
     """
+    return _with_column(df, vocabulary, text, T.StructField(out, T.ArrayType(T.IntegerType(), False), False), WordEncoder.encode)
+
+
+def count_tokens(df: DataFrame, vocabulary: dict, text: str = "text", out: str = "n_tokens") -> DataFrame:
+    """Add how many ids ``encode`` gives each text, without building the ids."""
+    return _with_column(df, vocabulary, text, T.StructField(out, T.LongType(), False), lambda encoder, texts: pa.array(encoder.count(texts), pa.int64()))
+
+
+def _with_column(df: DataFrame, vocabulary: dict, text: str, field: T.StructField, made: Callable[[WordEncoder, list[str]], pa.Array]) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)  # the file's size, whatever the corpus
-    df = df.drop(out)
-    schema = T.StructType([*df.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType(), False), False)])
+    df = df.drop(field.name)
+    schema = T.StructType([*df.schema.fields, field])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(shared.value)
@@ -192,8 +211,8 @@ def encode(df: DataFrame, vocabulary: dict, text: str = "text", out: str = "toke
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                column = encoder.encode([t or "" for t in batch[text].to_pylist()])
-                yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, out])
+                column = made(encoder, [t or "" for t in batch[text].to_pylist()])
+                yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, field.name])
 
     return df.mapInArrow(run, schema)
 
@@ -221,9 +240,13 @@ def decode(df: DataFrame, vocabulary: dict, ids: str = "token_ids", out: str = "
     return df.mapInArrow(run, schema)
 
 
+def published_vocabulary() -> dict:
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
 def encoded_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text decoded from them."""
-    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    vocabulary = published_vocabulary()
     docs = read_documents(spark, tables_dir).select("doc_id", text_or_empty().alias("text"))
     ids = encode(docs, vocabulary).drop("text")
     return decode(ids, vocabulary).select(

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import read_documents, text_or_empty, words_of
+from barflow.llm.bpe import count_tokens, published_vocabulary
+from barflow.llm.corpus import read_documents, stored
 
 LENGTHS = (512, 1024, 2048, 4096)
 #: Pieces a shard holds on average; a shard is packed in one task.
@@ -87,10 +88,11 @@ def pack(df: DataFrame, size: Column, key: str = "doc_id", lengths: Sequence[int
     """
     longest = max(lengths)
     sized = df.select(F.col(key).alias("_key"), F.greatest(F.coalesce(size.cast("long"), F.lit(1)), F.lit(1)).alias("_size"))
+    sized = stored(sized, "sizes")  # read twice, and costly to count
     rows = sized.select("_key", "_size", F.explode(F.sequence(F.lit(0), F.expr(f"int((_size - 1) div {longest})"))).alias("piece"))
     pieces = rows.select("_key", "piece", (F.col("piece").cast("long") * longest).alias("start"),
                          F.least(F.lit(longest), F.col("_size") - F.col("piece").cast("long") * longest).alias("n_tokens"))
-    shards = df.count() // SHARD_PIECES + 1
+    shards = sized.count() // SHARD_PIECES + 1
     # The piece's own values spread it, so that even rows with one key fill all shards.
     spread = pieces.withColumn("shard", F.pmod(F.xxhash64("_key", "piece", "n_tokens"), F.lit(shards)).cast("int"))
 
@@ -105,9 +107,10 @@ def pack(df: DataFrame, size: Column, key: str = "doc_id", lengths: Sequence[int
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed by their number of words, plus one token that ends each."""
+    """All documents packed by their number of tokens, plus one that ends each."""
     return pack_texts(read_documents(spark, tables_dir))
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    return pack(docs, F.size(words_of(text_or_empty())) + 1)
+    """Pack documents by the tokens that the published vocabulary gives them."""
+    return pack(count_tokens(docs.select("doc_id", "text"), published_vocabulary()), F.col("n_tokens") + 1)

@@ -104,7 +104,7 @@ def test_quality_model_tells_classes_apart(spark):
     assert {r["score"] for r in quality_model.score(docs.limit(3), untaught).collect()} == {0.5}
 
 
-def test_packing_places_every_token_once(odd_documents):
+def test_packing_places_every_token_once(odd_documents, odd_texts):
     rows = packing.pack_texts(odd_documents).collect()
     bins = collections.defaultdict(list)
     for r in rows:
@@ -115,7 +115,11 @@ def test_packing_places_every_token_once(odd_documents):
             assert offset == end
             end += size
         assert end <= length in packing.LENGTHS and all(end > x for x in packing.LENGTHS if x < length)
-    assert sum(r["n_tokens"] for r in rows if r["doc_id"] == 11) == 20_001
+    library = Tokenizer.from_file(VOCABULARY)
+    placed = collections.Counter()
+    for r in rows:
+        placed[r["doc_id"]] += r["n_tokens"]
+    assert placed == {i: len(library.encode(text or "", add_special_tokens=False).ids) + 1 for i, text in odd_texts}
 
 
 def test_licence_notices(spark):
