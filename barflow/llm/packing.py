@@ -92,7 +92,8 @@ def pack(df: DataFrame, size: Column, key: str = "doc_id", lengths: Sequence[int
     rows = sized.select("_key", "_size", F.explode(F.sequence(F.lit(0), F.expr(f"int((_size - 1) div {longest})"))).alias("piece"))
     pieces = rows.select("_key", "piece", (F.col("piece").cast("long") * longest).alias("start"),
                          F.least(F.lit(longest), F.col("_size") - F.col("piece").cast("long") * longest).alias("n_tokens"))
-    shards = sized.count() // SHARD_PIECES + 1
+    n_pieces = sized.agg(F.sum(F.expr(f"(_size - 1) div {longest} + 1"))).first()[0] or 0
+    shards = n_pieces // SHARD_PIECES + 1
     # The piece's own values spread it, so that even rows with one key fill all shards.
     spread = pieces.withColumn("shard", F.pmod(F.xxhash64("_key", "piece", "n_tokens"), F.lit(shards)).cast("int"))
 

@@ -9,6 +9,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barflow.llm import bpe, fingerprints, licences, mixing, near_copies, packing, passages, quality_model, rules, warc
@@ -122,6 +123,13 @@ def test_packing_places_every_token_once(odd_documents, odd_texts):
     assert placed == {i: len(library.encode(text or "", add_special_tokens=False).ids) + 1 for i, text in odd_texts}
 
 
+def test_pieces_of_one_long_document_fill_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 10)
+    rows = packing.pack(spark.range(1).withColumnRenamed("id", "doc_id"), F.lit(100 * max(packing.LENGTHS))).collect()
+    shards = collections.Counter(r["shard"] for r in rows)
+    assert len(rows) == 100 and len(shards) > 5 and max(shards.values()) < 30
+
+
 def test_licence_notices(spark):
     texts = ["Some prose.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", None, "You need a driving license to rent a car."]
     found = licences.find(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).filter("confirmed").collect()
