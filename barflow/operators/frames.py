@@ -37,20 +37,29 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def flatten_columns(df: DataFrame) -> DataFrame:
-    """Replace each one-field struct column by its field under the outer name.
+    """Replace struct columns, labelled by field and then ticker, by flat columns under the field's name.
 
-    Providers that label columns by (field, ticker) arrive as ``Close:
-    struct<AAPL: double>``; keeping the first level gives a flat ``Close``.
-    Flat columns are left alone.
+    Providers that label columns this way deliver ``Close: struct<AAPL: double,
+    MSFT: double>``. A frame of several tickers becomes one row per input row and
+    ticker, with a ``Ticker`` column before the first field; a ticker without any
+    value in a row has no bar there. A frame of one ticker keeps its rows and gets
+    no such column. Flat columns are left alone.
     """
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.StructType) and len(f.dataType.fields) == 1:
-            inner = f.dataType.fields[0].name
-            cols.append(F.col(f"`{f.name}`").getField(inner).alias(f.name))
-        else:
-            cols.append(F.col(f"`{f.name}`"))
-    return df.select(cols)
+    nested = {f.name: f.dataType.names for f in df.schema.fields if isinstance(f.dataType, T.StructType)}
+    tickers = list(dict.fromkeys(t for names in nested.values() for t in names))
+
+    def value(field: str, ticker: str):
+        found = F.col(f"`{field}`").getField(ticker) if ticker in nested[field] else F.lit(None)
+        return found.alias(field)
+
+    if len(tickers) < 2:
+        return df.select([value(c, tickers[0]) if nested.get(c) else F.col(f"`{c}`") for c in df.columns])
+    bars = F.array(*[F.struct(F.lit(t).alias(TICKER), *[value(c, t) for c in nested]) for t in tickers])
+    rows = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in nested], F.explode(bars).alias("_bar"))
+    has_value = reduce(lambda a, b: a | b, [F.col("_bar").getField(c).isNotNull() for c in nested])
+    cols = [F.col("_bar").getField(c).alias(c) if c in nested else F.col(f"`{c}`") for c in df.columns]
+    first = next(i for i, c in enumerate(df.columns) if c in nested)
+    return rows.where(has_value).select(*cols[:first], F.col("_bar").getField(TICKER).alias(TICKER), *cols[first:])
 
 
 def preview_head(df: DataFrame, n: int = 5, order: Sequence[str] | None = None) -> DataFrame:

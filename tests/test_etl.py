@@ -83,6 +83,15 @@ def test_flatten_two_level_columns(spark):
     assert out.first().asDict() == {"Close": 1.0, "Open": 2.0, "Date": dt.date(2023, 1, 2)}
 
 
+def test_flatten_several_tickers(spark):
+    day, next_day = dt.date(2023, 1, 2), dt.date(2023, 1, 3)
+    df = spark.createDataFrame([(day, (1.0, 2.0), (10,)), (next_day, (None, 3.0), (None,))],
+                               "Date date, Close struct<AAPL: double, `BRK.B`: double>, Volume struct<AAPL: long>")
+    out = flatten_columns(df)
+    assert out.columns == ["Date", "Ticker", "Close", "Volume"]
+    assert sorted(map(tuple, out.collect())) == [(day, "AAPL", 1.0, 10), (day, "BRK.B", 2.0, None), (next_day, "BRK.B", 3.0, None)]
+
+
 def test_command_line_runs_a_job(spark, tiny_dir, tmp_path):
     from barflow.__main__ import main
     out = str(tmp_path / "stats")
