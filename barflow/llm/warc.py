@@ -3,7 +3,7 @@
 The writer stores each distinct payload once; later copies become revisit
 records. The reader checks every record. After one that fails it searches for
 the next version line (or compressed member), goes on from there, and reports
-the bytes between as a gap.
+the bytes between as a gap. Good records in a damaged member are kept.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ from barflow.llm.corpus import shared_folder, stored
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 START = re.compile(rb"WARC/1\.[01]\r\n")
+CUT_SHORT = "compressed member is cut short"
 MEMBER = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Compressed bytes unpacked at a time.
+UNPACKED = 1 << 16
 #: Records a file holds at most, so that one archive fits a task's memory.
 FILE_RECORDS = 2_000
 DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -71,8 +74,26 @@ def write(df: DataFrame, path: str, key: str = "page_id", url: str = "url", payl
     joined.select(record.alias("value")).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
-def parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
-    """The record that begins at a position: headers, block and end. Raises ValueError if it fails a check."""
+def payloads(headers: dict[str, str], block: bytes) -> Iterator[bytes]:
+    """What a payload digest may cover: the block, or an HTTP message's body, as sent and with its chunks joined."""
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        yield block
+        return
+    head, _, body = block.partition(b"\r\n\r\n")
+    yield body
+    if re.search(rb"(?im)^transfer-encoding:.*chunked", head):
+        parts, at = [], 0
+        while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+            at = size.end() + int(size[1], 16) + 2
+            parts.append(body[size.end():at - 2])
+        yield b"".join(parts)
+
+
+def parse(data: bytes, at: int, intact: bool = True) -> tuple[dict[str, str], bytes, int]:
+    """The record that begins at a position: headers, block and end. Raises ValueError if it fails a check.
+
+    In data that is not ``intact`` only a digest shows that a record is good.
+    """
     version = START.match(data, at)
     end = data.find(b"\r\n\r\n", at)
     if not version or end < 0:
@@ -92,50 +113,93 @@ def parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
         raise ValueError("record does not end where its length says")
     digest = headers.get("warc-payload-digest", "")
     if headers.get("warc-type") != "revisit" and digest.startswith("sha1:"):
-        if base64.b32encode(hashlib.sha1(block).digest()).decode() != digest[5:]:
+        if all(base64.b32encode(hashlib.sha1(p).digest()).decode() != digest[5:] for p in payloads(headers, block)):
             raise ValueError("payload digest differs")
+    elif not intact:
+        raise ValueError("no digest in a damaged member")
     return headers, block, stop + 4
 
 
+def next_start(data: bytes, at: int) -> int:
+    """Where the next version line or compressed member begins, or the data's end."""
+    version, member = START.search(data, at), data.find(MEMBER, at)
+    return min([x for x in (version and version.start(), member) if x is not None and x >= 0], default=len(data))
+
+
+def unpacked(data: bytes, at: int, stop: int) -> tuple[bytes, int, str | None]:
+    """A member's content as far as it can be read, its end, and what is wrong with it."""
+    unpack, parts, step = zlib.decompressobj(wbits=31), [], UNPACKED
+    while at < stop:
+        before = unpack.copy()
+        try:
+            parts.append(unpack.decompress(data[at:min(at + step, stop)]))
+        except zlib.error as problem:
+            if step == 1:
+                return b"".join(parts), at, str(problem)
+            unpack, step = before, 1  # byte by byte up to the damage
+            continue
+        at = min(at + step, stop)
+        if unpack.eof:
+            return b"".join(parts), at - len(unpack.unused_data), None
+    return b"".join(parts), stop, CUT_SHORT
+
+
+def good_records(plain: bytes, intact: bool) -> tuple[list[tuple[dict[str, str], bytes]], str | None]:
+    """The records in a member's content that pass their checks, and the first problem of the others."""
+    found, why, at = [], None, 0
+    while at < len(plain):
+        try:
+            headers, block, at = parse(plain, at, intact)
+            found.append((headers, block))
+        except ValueError as problem:
+            why = why or str(problem)
+            version = START.search(plain, at + 1)
+            at = version.start() if version else len(plain)
+    return found, why
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """Records of an archive, and its gaps: position, length, problem (null for a record), headers, block.
 
-    Plain records and gzip members may be mixed. For a member, position and length are those of its bytes.
+    Plain records and gzip members may be mixed. For what a member holds, position and
+    length are those of the member's bytes; a gap there may come with good records.
     """
     at, lost, why = 0, None, ""
     while at < len(data):
-        found, stop = [], at
-        try:
-            if data.startswith(MEMBER, at):
-                unpack = zlib.decompressobj(wbits=31)
-                plain = unpack.decompress(data[at:])
-                if not unpack.eof:
-                    raise ValueError("compressed member is cut short")
-                stop, inner = len(data) - len(unpack.unused_data), 0
-                while inner < len(plain):
-                    headers, block, inner = parse(plain, inner)
-                    found.append((headers, block))
-            else:
+        problem = gap = None
+        if data.startswith(MEMBER, at):
+            plain, stop, problem = unpacked(data, at, len(data))
+            if problem:
+                stop = next_start(data, at + 1)
+                part = unpacked(data, at, stop)
+                if part[2] == CUT_SHORT:  # what follows it belongs to others
+                    plain, problem = part[0], CUT_SHORT
+            found, gap = good_records(plain, problem in (None, CUT_SHORT))
+        else:
+            try:
                 headers, block, stop = parse(data, at)
-                found.append((headers, block))
-        except (ValueError, zlib.error) as problem:
-            if lost is None:
-                lost, why = at, str(problem)
-            version, member = START.search(data, at + 1), data.find(MEMBER, at + 1)
-            at = min([x for x in (version and version.start(), member) if x is not None and x >= 0], default=len(data))
-            continue
-        if lost is not None:
+                found = [(headers, block)]
+            except ValueError as error:
+                found, stop, problem = [], next_start(data, at + 1), str(error)
+        if lost is not None and (found or not problem):
             yield lost, at - lost, why, {}, b""
             lost = None
         for headers, block in found:
             yield at, stop - at, None, headers, block
+        if problem and lost is None:
+            lost, why = at, problem
+        elif gap and not problem:
+            yield at, stop - at, gap, {}, b""
         at = stop
     if lost is not None:
         yield lost, len(data) - lost, why, {}, b""
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """All records below ``path`` and, as rows with a ``problem``, the byte ranges that hold none."""
+    """All records below ``path`` and, as rows with a ``problem``, the byte ranges where something is lost.
+
+    ``payload`` is a record's whole block, HTTP headers included.
+    """
     schema = spark.createDataFrame([], RECORD_SCHEMA).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import collections
+import gzip
 import hashlib
 import math
 import os
+import random
 import re
 
 import pytest
@@ -148,6 +151,41 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert sum(r[2] is None for r in rows) == 4 and sum(r[1] for r in rows) == len(data)
 
 
+def http_record(body: bytes, digest: bytes | None = None, head: bytes = b"", sent: bytes | None = None) -> bytes:
+    """A made-up response as web crawlers store it: the digest covers only what follows the HTTP headers."""
+    block = b"HTTP/1.1 200 OK\r\n" + head + b"\r\n" + (body if sent is None else sent)
+    digest = base64.b32encode(hashlib.sha1(body).digest()) if digest is None else digest
+    return (b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\nWARC-Payload-Digest: sha1:" + digest
+            + b"\r\nContent-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n")
+
+
+def bodies(data: bytes) -> tuple[list[bytes], int]:
+    rows = [*warc.salvage(data)]
+    return [r[4].partition(b"\r\n\r\n")[2] for r in rows if r[2] is None], sum(r[2] is not None for r in rows)
+
+
+def test_http_headers_are_outside_the_payload_digest():
+    assert bodies(http_record(b"page")) == ([b"page"], 0)
+    chunked = http_record(b"two parts", head=b"Transfer-Encoding: chunked\r\n", sent=b"4\r\ntwo \r\n5\r\nparts\r\n0\r\n\r\n")
+    assert len(bodies(chunked)[0]) == 1
+    assert bodies(http_record(b"page", b"A" * 32)) == ([], 1)
+
+
+def test_good_records_of_a_damaged_member_stay():
+    # Deliberately damaged for the test: a wrong digest, a member cut short, a wrong byte.
+    rng = random.Random(3)
+    one, two, three = (rng.randbytes(3000).hex().encode() for _ in range(3))
+    bad = gzip.compress(http_record(one) + http_record(two, b"A" * 32) + http_record(three))
+    assert bodies(bad + gzip.compress(http_record(b"next"))) == ([one, three, b"next"], 1)
+    whole = gzip.compress(http_record(one) + http_record(two) + http_record(three))
+    for rest in (b"", gzip.compress(http_record(b"next")), http_record(b"next")):
+        assert bodies(whole[:-50] + rest) == ([one, two, *[b"next"] * bool(rest)], 1)
+    place = len(whole) // 2
+    changed = whole[:place] + bytes([whole[place] ^ 255]) + whole[place + 1:]
+    found, gaps = bodies(changed + gzip.compress(http_record(b"next")))
+    assert found[0] == one and found[-1] == b"next" and two not in found and gaps == 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     vocabulary = bpe.read_vocabulary(VOCABULARY)
