@@ -1,26 +1,8 @@
-"""The recursive exponential moving average of one ordered series.
-
-This is the one computation that no SQL window aggregate expresses: each value
-depends on the previous output. It runs inside a Spark task on one ticker's
-series at a time (see ``barflow.operators.indicators.with_ema``).
-"""
+"""The smoothing factor of exponential moving averages."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-
 
 def ema_alpha(span: int) -> float:
     """Smoothing factor of a span: 2 / (span + 1)."""
     return 2.0 / (int(span) + 1)
-
-
-def recursive_ema(values: np.ndarray, alpha: float) -> np.ndarray:
-    """EMA with no warm-up and no bias correction.
-
-    NaN is missing. The output is NaN before the first known value, equals that
-    value on its row, then steps ``y + alpha * (x - y)`` on every later known
-    value and carries ``y`` over missing ones.
-    """
-    return pd.Series(values).ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()

@@ -1,22 +1,29 @@
 """Per-ticker indicators: daily return, rolling mean, recursive EMA and the signal.
 
-All windows are partitioned by ticker and ordered by date, so a chain of them
-shares one shuffle; only the EMA leaves the JVM, as one pandas batch per ticker.
+All of them are Spark windows that keep a ticker's rows together, so a chain of
+them shares one shuffle, and those that a query does not use drop out of its plan.
+Window and span are numbers, or names of columns that hold one value per series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from barflow.functions.ema import ema_alpha, recursive_ema
+from barflow.functions.ema import ema_alpha
 from barflow.functions.numeric import finite_or_null
 from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, TICKER, ema_name,
                             require_columns, roll_avg_name)
 
+#: Rolling windows up to this many rows read their frame anew for every row.
+SHORT_WINDOW = 250
+#: Powers of e by which a value's weight in an EMA falls within a segment, at least.
+SEGMENT_DECAY = 60
+#: Averages closer than this, relative to each other, are equal but for rounding.
+TIE = 1e-12
+
 
 def _by_ticker(partition: Sequence[str]):
     return Window.partitionBy(*[F.col(f"`{c}`") for c in partition]).orderBy(F.col(DATE))
@@ -45,49 +52,115 @@ def rolling_mean(close: Column, window: int, partition: Sequence[str] = (TICKER,
     return F.when(lo == hi, lo).otherwise(F.avg(close).over(w))
 
 
-def with_rolling_average(df: DataFrame, window: int = 30, close: str = CLOSE,
+def _block_mean(df: DataFrame, window: int | str, close: str, out: str,
+                partition: Sequence[str]) -> DataFrame:
+    """The rolling mean at a cost per row that does not grow with the window.
+
+    Each series is cut into blocks of ``window`` rows. A frame then is the start of
+    one block and the end of the block before, and both are running aggregates.
+    Nothing outside the frame enters a sum, so nothing has to be subtracted again.
+    """
+    keys = [F.col(f"`{c}`") for c in partition]
+    size = F.col(f"`{window}`") if isinstance(window, str) else F.lit(int(window))
+    at = F.row_number().over(_by_ticker(partition)) - 1
+    rows = df.withColumn("__at", at).withColumns({
+        "__block": F.floor(F.col("__at") / size), "__offset": F.col("__at") % size})
+    block = Window.partitionBy(*keys, "__block")
+
+    def totals(w) -> Column:
+        x = finite_or_null(close)
+        return F.struct(F.sum(x).over(w).alias("sum"), F.count(x).over(w).alias("n"),
+                        F.min(x).over(w).alias("low"), F.max(x).over(w).alias("high"))
+
+    begin = Window.unboundedPreceding
+    rows = rows.withColumn("__after", totals(block.orderBy(F.col(DATE).desc()).rowsBetween(begin, -1)))
+    rows = rows.withColumn("__upto", totals(block.orderBy(DATE).rowsBetween(begin, 0)))
+    # The same offset one block earlier is exactly ``window`` rows back.
+    rows = rows.withColumn("__before", F.lag("__after").over(Window.partitionBy(*keys, "__offset").orderBy("__block")))
+    low = F.least("__upto.low", "__before.low")
+    both = lambda c: F.coalesce(f"__upto.{c}", F.lit(0)) + F.coalesce(f"__before.{c}", F.lit(0))
+    mean = F.when(low == F.greatest("__upto.high", "__before.high"), low).otherwise(F.try_divide(both("sum"), both("n")))
+    return rows.withColumn(out, mean).drop("__at", "__block", "__offset", "__after", "__upto", "__before")
+
+
+def with_rolling_average(df: DataFrame, window: int | str = 30, close: str = CLOSE,
                          out: str | None = None,
                          partition: Sequence[str] = (TICKER,)) -> DataFrame:
+    """Add the mean of the known closes in the last ``window`` rows (see ``rolling_mean``).
+
+    ``window`` may name a column that holds each series' own number of rows.
+    """
+    out = out or roll_avg_name(window)
+    if isinstance(window, str):
+        return _block_mean(df, window, close, out, partition)
     if int(window) < 1:
         raise ValueError(f"rolling window must be at least 1, got {window}")
-    return df.withColumn(out or roll_avg_name(window),
-                         rolling_mean(finite_or_null(close), window, partition))
+    if window > SHORT_WINDOW:
+        return _block_mean(df, window, close, out, partition)
+    return df.withColumn(out, rolling_mean(finite_or_null(close), window, partition))
 
 
-def with_ema(df: DataFrame, spans: Sequence[int] = (14,), close: str = CLOSE,
-             partition: Sequence[str] = (TICKER,)) -> DataFrame:
-    """Add ``EMA{span}`` for each span: the recursive EMA of the close per ticker.
+def _segment_rows(span: int | str) -> Column:
+    """Known values per segment: a power of two, so that similar spans share their segments."""
+    if isinstance(span, str):
+        s = F.col(f"`{span}`")
+        rows = F.pow(F.lit(2.0), F.ceil(F.log2(SEGMENT_DECAY / F.log((s + 1) / (s - 1)))))
+        return F.when(s == 1, F.lit(1)).otherwise(rows.cast("long"))
+    if span == 1:
+        return F.lit(1)
+    return F.lit(2 ** math.ceil(math.log2(SEGMENT_DECAY / math.log((span + 1) / (span - 1)))))
+
 
-    Runs as ``groupBy(ticker).applyInPandas``: one ticker's series per pandas
-    batch, sorted by date inside. A series is one row per trading day, so a
-    group stays small however many tickers the table holds. Missing closes
-    carry the previous value.
+def with_emas(df: DataFrame, spans: Mapping[str, int | str], close: str = CLOSE,
+              partition: Sequence[str] = (TICKER,)) -> DataFrame:
+    """Add a recursive EMA of the close per series for each output name and span.
+
+    ``y`` starts at the first known close and then steps to ``y + alpha * (x - y)``;
+    missing closes carry it on, and a series of equal closes gives exactly that value.
+
+    Written out, ``y`` is a sum of all closes so far, each weighted by ``1 - alpha``
+    to the power of its age. A series is summed in segments, as those powers soon
+    leave the range of numbers. A segment adds the value that the one before ended
+    with; what is older has lost all weight by then.
     """
-    spans = [int(s) for s in spans]
-    for s in spans:
-        if s < 1:
-            raise ValueError(f"EMA span must be at least 1, got {s}")
     require_columns(df, DATE, close, *partition)
-    names = {ema_name(s): ema_alpha(s) for s in spans}
-    prepared = df.withColumn(close, finite_or_null(close))
-    schema = T.StructType([f for f in prepared.schema.fields if f.name not in names]
-                          + [T.StructField(n, T.DoubleType()) for n in names])
+    keys = [F.col(f"`{c}`") for c in partition]
+    begin = Window.unboundedPreceding
+    x, past = F.col(f"`{close}`"), _by_ticker(partition).rowsBetween(begin, 0)
+    out = df.withColumn(close, finite_or_null(close))
+    out = out.withColumns({"__nth": F.count(x).over(past), "__low": F.min(x).over(past), "__high": F.max(x).over(past)})
+    for name, span in spans.items():
+        alpha = 2.0 / (F.col(f"`{span}`") + 1) if isinstance(span, str) else F.lit(ema_alpha(span))
+        rows, rest = _segment_rows(span), F.lit(1.0) - alpha
+        out = out.withColumn("__segment", F.floor((F.col("__nth") - 1) / rows))
+        age = (F.col("__nth") - 1) % rows  # of the segment's first value
+        segment = Window.partitionBy(*keys, "__segment").orderBy(DATE).rowsBetween(begin, 0)
+        series = Window.partitionBy(*keys).orderBy("__segment", DATE)
+        share = F.when(F.col("__nth") == 1, F.lit(1.0)).otherwise(alpha)
+        out = out.withColumn("__own", F.pow(rest, age) * F.sum(share * x / F.pow(rest, age)).over(segment))
+        ended = F.when(x.isNotNull() & (age == rows - 1), F.col("__own"))
+        out = out.withColumn("__before", F.last(ended, ignorenulls=True).over(series.rowsBetween(begin, -1)))
+        y = F.when(x.isNotNull(), F.col("__own") + F.pow(rest, age + 1) * F.coalesce("__before", F.lit(0.0)))
+        y = F.last(y, ignorenulls=True).over(series.rowsBetween(begin, 0))
+        out = out.withColumn(name, F.when(F.col("__low") == F.col("__high"), F.col("__low")).otherwise(y))
+    return out.drop("__nth", "__low", "__high", "__segment", "__own", "__before")
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(DATE, kind="stable")
-        x = pdf[close].to_numpy(dtype="float64", na_value=np.nan)
-        for name, alpha in names.items():
-            pdf[name] = recursive_ema(x, alpha)
-        return pdf
 
-    return prepared.groupBy(*partition).applyInPandas(per_series, schema=schema)
+def with_ema(df: DataFrame, spans: Sequence[int] = (14,), close: str = CLOSE,
+             partition: Sequence[str] = (TICKER,)) -> DataFrame:
+    """Add ``EMA{span}`` for each span: the recursive EMA of the close per ticker."""
+    for s in spans:
+        if int(s) < 1:
+            raise ValueError(f"EMA span must be at least 1, got {s}")
+    return with_emas(df, {ema_name(s): int(s) for s in spans}, close, partition)
 
 
 def crossover(sma: Column, ema: Column) -> Column:
-    """1 when the rolling mean is above the EMA, -1 below, else 0 (ties, NULLs)."""
-    return F.when(sma > ema, 1).when(sma < ema, -1).otherwise(0).cast("int")
+    """1 when the rolling mean is above the EMA, -1 below, else 0 (ties but for rounding, NULLs)."""
+    margin = F.lit(TIE) * F.abs(ema)
+    return F.when(sma - ema > margin, 1).when(ema - sma > margin, -1).otherwise(0).cast("int")
 
 
-def with_crossover(df: DataFrame, window: int = 30, span: int = 14,
+def with_crossover(df: DataFrame, window: int | str = 30, span: int | str = 14,
                    out: str = CROSSOVER) -> DataFrame:
     return df.withColumn(out, crossover(F.col(roll_avg_name(window)), F.col(ema_name(span))))

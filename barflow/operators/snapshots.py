@@ -2,19 +2,15 @@
 
 Layout below a root folder::
 
-    bars/run_date=<YYYY_MM_DD>/Ticker=<ticker>/part-*   one folder per run and ticker
+    bars/run_date=<YYYY_MM_DD>/request_id=<id>/part-*   one folder per run and request
     manifest/run_date=<YYYY_MM_DD>/part-*               (Ticker, request_id, rows, stored_at)
 
-Writes use dynamic partition overwrite: a (run, ticker) folder is the unit a
-same-day rerun replaces, and other tickers and runs stay. The manifest only grows:
-each store adds a row per (run, ticker) with the request that decided it and its
-row count, and the latest one counts. Readers keep only rows of that request, skip
-``rows = 0`` and refuse tickers the manifest does not list. Rows left behind
-by an earlier deciding request, or a ticker whose new snapshot is empty, are
-therefore never read.
-
-A snapshot is at most one row per trading day, so folders stay small; their
-number equals the number of snapshots the manifest lists.
+Storing a request again replaces its folder; other requests and runs stay. The
+manifest only grows: each store adds a row per (run, ticker) with the request that
+decided it and its row count, and the latest one counts. Readers keep only rows of
+that request, skip ``rows = 0`` and refuse tickers the manifest does not list. A
+same-day rerun thus replaces the tickers that it names: what an earlier request
+stored for them is no longer read, also when the rerun found nothing.
 """
 
 from __future__ import annotations
@@ -38,10 +34,11 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def _write_rows(rows: DataFrame, root: str, fmt: str) -> None:
-    """One task per (run, ticker) folder, rows in date order, one file per folder."""
-    laid = (rows.repartition(RUN_DATE, TICKER)
-            .sortWithinPartitions(RUN_DATE, TICKER, *[c for c in ("Date",) if c in rows.columns]))
-    _writer(laid, fmt, (RUN_DATE, TICKER)).save(f"{root}/{BARS_DIR}")
+    """Rows of a request lie together, by ticker and date, in as few files as their size needs."""
+    folder = (RUN_DATE, "request_id")
+    laid = (rows.hint("rebalance", *folder)
+            .sortWithinPartitions(*folder, TICKER, *[c for c in ("Date",) if c in rows.columns]))
+    _writer(laid, fmt, folder).save(f"{root}/{BARS_DIR}")
 
 
 def _writer(df: DataFrame, fmt: str, partition: Sequence[str]):
@@ -56,11 +53,7 @@ def _add_to_manifest(manifest: DataFrame, root: str) -> None:
 
 
 def write_snapshots(rows: DataFrame, manifest: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Store snapshot rows and the manifest (by run_date).
-
-    Rows are hash-partitioned on (run, ticker) first, so each folder is written
-    by one task as one file instead of one file per task.
-    """
+    """Store snapshot rows and the manifest (by run_date)."""
     _write_rows(rows, root, fmt)
     _add_to_manifest(manifest, root)
 
@@ -75,7 +68,8 @@ def store_snapshots(spark: SparkSession, rows: DataFrame, decided: DataFrame, ro
     snapshot, including the ones that found nothing. Returns the manifest.
     """
     _write_rows(rows, root, fmt)
-    stored = read_stored(spark, root, rows.schema, fmt).select(RUN_DATE, TICKER, "request_id")
+    stored = read_stored(spark, root, rows.schema, fmt).select(RUN_DATE, TICKER, "request_id").join(
+        decided.select(RUN_DATE, "request_id").distinct(), [RUN_DATE, "request_id"], "left_semi")
     counts = stored.groupBy(RUN_DATE, TICKER, "request_id").agg(F.count(F.lit(1)).alias("rows"))
     manifest = (decided.select(RUN_DATE, TICKER, "request_id")
                 .join(counts, [RUN_DATE, TICKER, "request_id"], "left")

@@ -1,21 +1,28 @@
 """The extract -> transform -> load cycle over stored run snapshots.
 
 * extract: requests -> per-run, per-ticker snapshots (``plans.extract``), stored
-  as CSV with one folder per run label and ticker.
-* transform: each run's bars -> fills and features, written per run label
-  (with the keys by default; ``include_keys=False`` writes the keyless layout).
+  as CSV with one folder per run label and request.
+* transform: each run's bars -> fills and features, with the window and span that
+  its request asked for, written per run label (with the keys by default;
+  ``include_keys=False`` writes the keyless layout).
 * load: read one run's features back and preview it.
+
+``run_etl`` does all three for given tickers and dates through a bar provider.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from barflow.operators.clean import bfill_volume, clean_bars, ffill_prices
-from barflow.operators.frames import filter_tickers, preview_head, union_by_name
+from barflow.operators.frames import filter_tickers, preview_head
+from barflow.operators.ranges import merge_ranges
 from barflow.operators.snapshots import read_snapshot_rows, store_snapshots, write_snapshots
 from barflow.plans.extract import (EXTRACT_ALL_REQUESTS_SQL, SNAPSHOT_ROWS_SQL, build_snapshots,
-                                   extract_all)
+                                   extract_all, newest_runs)
 from barflow.plans.features import bar_columns, features_sql, transform_bars
 from barflow.plans.landed import SCAN_RAW_CSV_SQL
 from barflow.schema import (BAR_COLUMNS, BAR_TYPES, CROSSOVER, DAILY_RETURN, DATE,
@@ -23,7 +30,8 @@ from barflow.schema import (BAR_COLUMNS, BAR_TYPES, CROSSOVER, DAILY_RETURN, DAT
                             roll_avg_name)
 from barflow.session import work_dir
 from barflow.sources.feed import read_bar_versions, read_current_bars
-from barflow.sources.landed import bind_bars, good_lines, read_landed, tag_paths, with_layout
+from barflow.sources.landed import EXTRA, read_landed, scan_landed
+from barflow.sources.provider import Provider, fetch_into, fetched_bars
 from barflow.sources.requests import RUN_DATE, read_requests, requested_tickers, valid_requests
 
 RAW_SCHEMA = T.StructType([T.StructField(c, BAR_TYPES[c]) for c in BAR_COLUMNS if c != TICKER]
@@ -33,20 +41,25 @@ RAW_SCHEMA = T.StructType([T.StructField(c, BAR_TYPES[c]) for c in BAR_COLUMNS i
                              T.StructField(TICKER, T.StringType())])
 
 
-def features_schema(window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN,
+#: Columns with each request's own window and span.
+OWN_WINDOW, OWN_SPAN = "window", "span"
+
+
+def features_schema(window: int | str = DEFAULT_WINDOW, span: int | str = DEFAULT_SPAN,
                     include_keys: bool = True) -> T.StructType:
     keys = [T.StructField(DATE, T.DateType()), T.StructField(TICKER, T.StringType())]
     rest = [T.StructField(c, BAR_TYPES[c]) for c in BAR_COLUMNS if c not in (DATE, TICKER)]
+    own = [T.StructField(c, T.IntegerType()) for c in (window, span) if isinstance(c, str)]
     feats = [T.StructField(DAILY_RETURN, T.DoubleType()),
              T.StructField(roll_avg_name(window), T.DoubleType()),
              T.StructField(ema_name(span), T.DoubleType()),
              T.StructField(CROSSOVER, T.IntegerType())]
     part = [T.StructField(RUN_DATE, T.StringType())]
-    return T.StructType((keys if include_keys else []) + rest + feats + part)
+    return T.StructType((keys if include_keys else []) + rest + own + feats + part)
 
 
 def write_raw_csv(rows: DataFrame, manifest: DataFrame, root: str) -> None:
-    """Store extract snapshots and their manifest, as headed CSV per run label and ticker."""
+    """Store extract snapshots and their manifest, as headed CSV per run label and request."""
     write_snapshots(rows.select(*RAW_SCHEMA.fieldNames()), manifest, root, fmt="csv")
 
 
@@ -61,12 +74,25 @@ def read_raw_csv(spark: SparkSession, root: str, run_date: str | None = None,
     return read_snapshot_rows(spark, root, RAW_SCHEMA, run_date, tickers, fmt="csv")
 
 
-def transform_runs(raw: DataFrame, window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN,
+def with_request_values(raw: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add the window and span of each row's request, and its ticker's place in the request's list."""
+    asked = requested_tickers(valid_requests(requests))
+    return raw.join(asked.select("request_id", TICKER, "ticker_pos", OWN_WINDOW, OWN_SPAN), ["request_id", TICKER])
+
+
+def transform_runs(raw: DataFrame, window: int | str = DEFAULT_WINDOW, span: int | str = DEFAULT_SPAN,
                    fill_scope: str = "ticker") -> DataFrame:
-    """Features of every run label's bars; each run is filled and computed on its own."""
-    bars = raw.select(RUN_DATE, *[F.col(f"`{c}`") for c in BAR_COLUMNS])
+    """Features of every run label's bars; each run is filled and computed on its own.
+
+    ``window`` and ``span`` may name columns that hold each request's own values.
+    With ``fill_scope="panel"`` gaps are filled across the tickers of a request, in
+    the order of ``ticker_pos``.
+    """
+    keep = [c for c in (window, span) if isinstance(c, str)]
     if fill_scope == "panel":
-        raise ValueError("panel fill needs a ticker order; use fill_across_tickers")
+        raw = clean_bars(raw, "panel", "ticker_pos", (RUN_DATE, "request_id"))
+    bars = raw.select(RUN_DATE, *keep, *[F.col(f"`{c}`") for c in BAR_COLUMNS])
+    # After a panel fill, only gaps remain that no ticker of the panel can fill.
     out = transform_bars(bars, window, span, group=(RUN_DATE,))
     return out.select(*features_schema(window, span).fieldNames())
 
@@ -79,7 +105,7 @@ def write_features_csv(features: DataFrame, root: str, include_keys: bool = True
 
 
 def load_features(spark: SparkSession, root: str, run_date: str | None = None,
-                  window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN,
+                  window: int | str = DEFAULT_WINDOW, span: int | str = DEFAULT_SPAN,
                   include_keys: bool = True) -> DataFrame:
     """Read written features back, typed by name; one run when ``run_date`` is given."""
     df = (spark.read.schema(features_schema(window, span, include_keys))
@@ -87,61 +113,91 @@ def load_features(spark: SparkSession, root: str, run_date: str | None = None,
     return df.where(F.col(RUN_DATE) == run_date) if run_date is not None else df
 
 
-def _extract_to_csv(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    rows, decided = build_snapshots(read_bar_versions(spark, tables_dir),
-                                    read_requests(spark, tables_dir))
+def run_etl(spark: SparkSession, provider: Provider, tickers: str | Sequence[str], start: dt.date, end: dt.date,
+            root: str, window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN, fill_scope: str = "ticker",
+            include_keys: bool = True, run_date: str | None = None, attempts: int = 3) -> DataFrame:
+    """Fetch the tickers' bars over ``start <= Date < end``, compute features, write them and load them back.
+
+    The run is called ``run_date``, by default today's UTC date. Below ``root``,
+    ``fetches`` holds the provider's answers and ``features`` the results. Started
+    again under the same name, the job fetches only what is missing. Raises
+    ConnectionError, before anything is computed, when a ticker still fails after
+    ``attempts`` tries. Gaps are filled per ticker, or across the tickers in their
+    order with ``fill_scope="panel"``. Columns that the provider adds of its own stay
+    with the fetches (see ``sources.provider.fetched_bars``).
+    """
+    tickers = [tickers] if isinstance(tickers, str) else list(dict.fromkeys(tickers))
+    if not tickers:
+        raise ValueError("empty ticker list")
+    label = run_date or dt.datetime.now(dt.timezone.utc).strftime("%Y_%m_%d")
+    wanted = spark.createDataFrame([(label, t, i, start, end) for i, t in enumerate(tickers, start=1)],
+                                   f"{RUN_DATE} string, {TICKER} string, ticker_pos int, start_date date, end_date date")
+    failed = fetch_into(spark, wanted, provider, f"{root}/fetches", attempts)
+    names = [r[TICKER] for r in failed.select(TICKER).orderBy("ticker_pos").limit(10).collect()]
+    if names:
+        raise ConnectionError(f"no answer for {', '.join(names)}")
+    # An earlier fetch of the same day may have named other tickers as well.
+    bars = fetched_bars(spark, f"{root}/fetches", label).join(wanted.select(TICKER), TICKER, "left_semi")
+    features = transform_runs(bars.withColumn("request_id", F.lit(0)), window, span, fill_scope)
+    write_features_csv(features, f"{root}/features", include_keys)
+    return load_features(spark, f"{root}/features", label, window, span, include_keys)
+
+
+def _extract_to_csv(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> tuple[str, DataFrame]:
+    """Store the snapshots of all runs, or of one, as CSV; returns their root and the requests behind them."""
+    requests = read_requests(spark, tables_dir)
+    rows, decided = build_snapshots(read_bar_versions(spark, tables_dir), requests, run_date and [run_date])
     root = work_dir(spark, "raw_csv")
-    manifest = store_raw_csv(spark, rows, decided, root)
-    return root, manifest
+    store_raw_csv(spark, rows, decided, root)
+    return root, requests
 
 
-def _latest_label(manifest: DataFrame) -> str | None:
-    row = manifest.where(F.col("rows") > 0).agg(F.max(RUN_DATE)).first()
-    return row[0] if row else None
+def _newest_run(spark: SparkSession, tables_dir: str) -> str:
+    """The newest run label that found bars; empty when none did."""
+    labels = newest_runs(read_bar_versions(spark, tables_dir), read_requests(spark, tables_dir), 1)
+    return labels[0] if labels else ""
 
 
 # Jobs over the tables.
 
 def sink_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every run's snapshots as per-ticker CSV files and read them back."""
+    """Write every run's snapshots as CSV files and read them back."""
     root, _ = _extract_to_csv(spark, tables_dir)
     return read_raw_csv(spark, root)
 
 
 def snapshot_select(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    """One run's stored bars (the newest run label by default), pruned to its folders."""
-    root, manifest = _extract_to_csv(spark, tables_dir)
-    label = run_date or _latest_label(manifest)
+    """One run's stored bars (by default of the newest run that found any); only that run is extracted."""
+    label = run_date or _newest_run(spark, tables_dir)
+    root, _ = _extract_to_csv(spark, tables_dir, label)
     return read_raw_csv(spark, root, run_date=label)
 
 
-def transform_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract every run, then fill and compute its features, per run label."""
-    root, _ = _extract_to_csv(spark, tables_dir)
-    return transform_runs(read_raw_csv(spark, root))
+def transform_pipeline(spark: SparkSession, tables_dir: str, run_date: str | None = None,
+                       fill_scope: str = "ticker") -> DataFrame:
+    """Extract every run (or one), then fill and compute its features with its requests' windows and spans."""
+    root, requests = _extract_to_csv(spark, tables_dir, run_date)
+    raw = with_request_values(read_raw_csv(spark, root, run_date), requests)
+    return transform_runs(raw, OWN_WINDOW, OWN_SPAN, fill_scope)
 
 
-def sink_features_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every run's features as CSV (keys included) and read them back."""
-    feats = transform_pipeline(spark, tables_dir)
+def etl_pipeline(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Extract -> transform -> load for every run label (or one); returns what the load reads."""
     root = work_dir(spark, "features_csv")
-    write_features_csv(feats, root)
-    return load_features(spark, root)
+    write_features_csv(transform_pipeline(spark, tables_dir, run_date), root)
+    return load_features(spark, root, run_date, OWN_WINDOW, OWN_SPAN)
 
 
-def etl_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract -> transform -> load for every run label; returns what the load reads."""
-    return sink_features_csv(spark, tables_dir)
+def sink_features_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every run's features as CSV without their keys, and read them back as they are."""
+    root = work_dir(spark, "features_csv")
+    write_features_csv(transform_pipeline(spark, tables_dir), root, include_keys=False)
+    return load_features(spark, root, None, OWN_WINDOW, OWN_SPAN, include_keys=False)
 
 
 def load_latest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest run's features as the loader returns them."""
-    root_raw, manifest = _extract_to_csv(spark, tables_dir)
-    label = _latest_label(manifest)
-    feats = transform_runs(read_raw_csv(spark, root_raw, run_date=label))
-    root = work_dir(spark, "features_csv")
-    write_features_csv(feats, root)
-    return load_features(spark, root, run_date=label)
+    return etl_pipeline(spark, tables_dir, _newest_run(spark, tables_dir))
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,14 +214,18 @@ def filter_tickers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_date_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current bars dated inside at least one valid request's ``[start, end)`` range.
 
-    The requested days form a set bounded by the calendar, so it is broadcast.
+    Merged, the ranges hold each day of the calendar once at most.
     """
-    bars = read_current_bars(spark, tables_dir)
-    req = valid_requests(read_requests(spark, tables_dir))
-    lo = F.greatest(F.col("start_date"), bars.select(F.min(DATE)).scalar())
-    hi = F.least(F.date_sub(F.col("end_date"), 1), bars.select(F.max(DATE)).scalar())
-    days = req.select(F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias(DATE)).distinct()
-    return bars.join(F.broadcast(days), DATE, "left_semi")
+    ranges = merge_ranges(valid_requests(read_requests(spark, tables_dir)))
+    days = ranges.select(F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias(DATE))
+    return read_current_bars(spark, tables_dir).join(days, DATE, "left_semi")
+
+
+def merged_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest fetches per ticker that cover all valid requests, and the days they save."""
+    merged = merge_ranges(requested_tickers(valid_requests(read_requests(spark, tables_dir))), (TICKER,))
+    return merged.select(TICKER, "start_date", "end_date", F.col("merged").alias("requests"),
+                         (F.col("days") - F.datediff("end_date", "start_date")).alias("days_saved"))
 
 
 def extract_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,30 +261,13 @@ def fill_across_tickers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stack the landed files of every header layout by column name.
-
-    Each layout (a distinct header line, a handful per provider) is bound on
-    its own, then the stacks are unioned by name, so a layout without
-    ``Adj Close`` contributes NULLs there. The layouts are read from one row
-    per file, not per line. ``sources.landed.scan_landed`` binds every layout
-    in a single pass and is the path to use at scale; this job shows the
-    stacking itself.
+    """All landed files stacked by column name, whatever their layouts.
+
+    A bar column that a file lacks is NULL there; columns that only some files have
+    stay in ``extra``. One scan binds every layout, so none has to be listed first.
     """
-    files = tag_paths(read_landed(spark, tables_dir))
-    layouts = [r[0] for r in with_layout(files).select("header_cells").distinct().collect()
-               if r[0] is not None]
-    lines = good_lines(files.select("file_path", "written_at", "content", RUN_DATE, TICKER))
-    frames = []
-    for cells in layouts:
-        part = bind_bars(lines.where(F.col("header_cells") == F.array(*map(F.lit, cells))))
-        present = [c for c in BAR_COLUMNS if c in cells or c in (TICKER, DATE)]
-        frames.append(part.select("file_path", "written_at", RUN_DATE, "line_no",
-                                  *[F.col(f"`{c}`") for c in present]))
-    if not frames:
-        empty = bind_bars(lines)
-        return empty.select("file_path", "written_at", RUN_DATE, "line_no",
-                            *[F.col(f"`{c}`") for c in BAR_COLUMNS])
-    return union_by_name(frames)
+    bars = scan_landed(read_landed(spark, tables_dir))
+    return bars.select("file_path", "written_at", RUN_DATE, "line_no", *[F.col(f"`{c}`") for c in BAR_COLUMNS], EXTRA)
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables as views.

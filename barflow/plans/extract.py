@@ -14,7 +14,9 @@ heavily traded ticker spreads over many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barflow.operators.asof import asof_latest
 from barflow.operators.latest import latest_per_key
@@ -70,14 +72,32 @@ def extract_all(versions: DataFrame, requests: DataFrame) -> DataFrame:
     return extract_bars(versions, _requests_for(versions, requests))
 
 
-def build_snapshots(versions: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(snapshot rows, deciding requests) of every run label named by the requests."""
-    decided = deciding_requests(_requests_for(versions, requests))
+def build_snapshots(versions: DataFrame, requests: DataFrame,
+                    runs: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(snapshot rows, deciding requests) of every run label named by the requests, or of ``runs`` alone."""
+    requested = _requests_for(versions, requests)
+    if runs is not None:
+        requested = requested.where(F.col(RUN_DATE).isin(list(runs)))
+    decided = deciding_requests(requested)
     rows = extract_bars(versions, decided)
     return (rows.select(*[F.col(f"`{c}`") for c in SNAPSHOT_COLUMNS]),
             decided.select(RUN_DATE, TICKER, "request_id"))
 
 
+def newest_runs(versions: DataFrame, requests: DataFrame, n: int, up_to: str | None = None) -> list[str]:
+    """The newest ``n`` run labels that found any bar, newest first, without extracting them.
+
+    A bar is found once its first version is out, so the time of that one is enough.
+    """
+    out = versions.groupBy(TICKER, DATE).agg(F.min(PUBLISHED_AT).alias("first_out"))
+    decided = deciding_requests(_requests_for(versions, requests))
+    if up_to is not None:
+        decided = decided.where(F.col(RUN_DATE) <= up_to)
+    found = out.join(decided, TICKER).where(
+        (F.col(DATE) >= F.col("start_date")) & (F.col(DATE) < F.col("end_date")) & (F.col("first_out") <= F.col("requested_at")))
+    return [r[RUN_DATE] for r in found.select(RUN_DATE).distinct().orderBy(F.col(RUN_DATE).desc()).limit(n).collect()]
+
+
 # Jobs over the tables.
 
 def stamp_run_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +124,9 @@ def extract_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_all(read_bar_versions(spark, tables_dir), read_requests(spark, tables_dir))
 
 
-def _store(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+def _store(spark: SparkSession, tables_dir: str, runs: Sequence[str] | None = None) -> tuple[str, DataFrame]:
     rows, decided = build_snapshots(read_bar_versions(spark, tables_dir),
-                                    read_requests(spark, tables_dir))
+                                    read_requests(spark, tables_dir), runs)
     root = work_dir(spark, "snapshots")
     store_snapshots(spark, rows, decided, root)
     return root, rows
@@ -157,23 +177,50 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, run_a: str | None = None
                   run_b: str | None = None) -> DataFrame:
     """Compare two stored runs; by default the newest run label with stored rows and the one before it.
 
-    A label that is given stays; only the other one is chosen.
-
-    The snapshots are written to the store first, so picking the labels reads
-    only the small manifest and the diff reads only the two runs' folders.
+    A label that is given stays; only the other one is chosen. Only these two runs
+    are extracted and stored.
     """
-    root, rows = _store(spark, tables_dir)
+    versions, requests = read_bar_versions(spark, tables_dir), read_requests(spark, tables_dir)
     if run_a is None or run_b is None:
-        labels = [r[RUN_DATE] for r in read_manifest(spark, root).where(F.col("rows") > 0)
-                  .where(F.lit(True) if run_b is None else F.col(RUN_DATE) < run_b)
-                  .select(RUN_DATE).distinct().orderBy(F.col(RUN_DATE).desc()).limit(2).collect()]
-        if run_b is None:
-            run_b = labels[0] if labels else ""
-            labels = labels[1:] or labels
-        run_a = run_a if run_a is not None else labels[0] if labels else run_b
-    stored = read_snapshot_rows(spark, root, rows.schema).where(
-        F.col(RUN_DATE).isin(run_a, run_b))
-    return diff_snapshots(stored, run_a, run_b)
+        labels = newest_runs(versions, requests, 2, up_to=run_b)
+        newest = run_b or (labels[0] if labels else "")
+        older = [label for label in labels if label != newest]
+        run_a, run_b = run_a or (older[0] if older else newest), newest
+    root, rows = _store(spark, tables_dir, [run_a, run_b])
+    return diff_snapshots(read_snapshot_rows(spark, root, rows.schema), run_a, run_b)
+
+
+def consecutive_changes(rows: DataFrame) -> DataFrame:
+    """Bars added, removed or changed between each of a ticker's runs and its next one.
+
+    Runs are numbered per ticker. Beside each other, the rows of one bar show by
+    their numbers whether the run before has the bar too (else it was added) and
+    whether the next one does (else it was removed), so runs are never paired.
+    """
+    by_ticker = Window.partitionBy(TICKER).orderBy(RUN_DATE)
+    runs = rows.select(TICKER, RUN_DATE).distinct().select(
+        TICKER, RUN_DATE, F.row_number().over(by_ticker).alias("__run"),
+        F.lag(RUN_DATE).over(by_ticker).alias("__before"), F.lead(RUN_DATE).over(by_ticker).alias("__after"))
+    bar = Window.partitionBy(TICKER, DATE).orderBy("__run")
+    own = F.struct("__run", F.col("Close").alias("close"), F.col(REVISION_ID).alias("revision"))
+    near = rows.select(TICKER, RUN_DATE, DATE, "Close", REVISION_ID).join(runs, [TICKER, RUN_DATE]).withColumns({
+        "__old": F.lag(own).over(bar), "__next": F.lead("__run").over(bar)})
+    kept = F.col("__old.__run") == F.col("__run") - 1
+    old = lambda c: F.when(kept, F.col(f"__old.{c}"))
+    here = F.when(F.col("__before").isNotNull() & ~F.coalesce(kept & (F.col("__old.revision") == F.col(REVISION_ID)), F.lit(False)), F.struct(
+        F.col("__before").alias("run_a"), F.col(RUN_DATE).alias("run_b"), F.when(kept, "changed").otherwise("added").alias("status"),
+        old("close").alias("close_a"), F.col("Close").alias("close_b"), old("revision").alias("revision_id_a"), F.col(REVISION_ID).alias("revision_id_b")))
+    gone = F.when(F.col("__after").isNotNull() & ~F.coalesce(F.col("__next") == F.col("__run") + 1, F.lit(False)), F.struct(
+        F.col(RUN_DATE).alias("run_a"), F.col("__after").alias("run_b"), F.lit("removed").alias("status"),
+        F.col("Close").alias("close_a"), F.lit(None).cast("double").alias("close_b"),
+        F.col(REVISION_ID).alias("revision_id_a"), F.lit(None).cast("long").alias("revision_id_b")))
+    return near.select(TICKER, DATE, F.inline(F.array_compact(F.array(here, gone)))).select(
+        TICKER, "run_a", "run_b", DATE, "status", "close_a", "close_b", "revision_id_a", "revision_id_b")
+
+
+def snapshot_diff_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed for each ticker from each stored run to its next."""
+    return consecutive_changes(snapshot_rows(spark, tables_dir))
 
 
 def request_report(requests: DataFrame, versions: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """The transform: current bars -> filled bars -> daily return, SMA, EMA and signal.
 
 Plan shape: one shuffle on (Ticker, Date) picks the current version of every
-bar (with a partial top-1 before it), one shuffle on Ticker then feeds every
-per-ticker window and the grouped EMA, with one descending sort (volume
-backfill) and one ascending sort (everything else).
+bar (with a partial top-1 before it), and one shuffle on Ticker then feeds every
+per-ticker window. Windows that a job does not use drop out of its plan.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barflow.functions.numeric import finite_or_null
 from barflow.operators.clean import clean_bars
-from barflow.operators.indicators import (with_crossover, with_daily_return, with_ema,
-                                          with_rolling_average)
+from barflow.operators.indicators import (TIE, with_crossover, with_daily_return, with_ema,
+                                          with_emas, with_rolling_average)
 from barflow.schema import (BAR_COLUMNS, CLOSE, CROSSOVER, DATE,
                             DEFAULT_SPAN, DEFAULT_WINDOW, TICKER, cast_bars, check_window, ema_name,
                             require_columns, roll_avg_name)
@@ -25,7 +24,7 @@ from barflow.sources.feed import read_current_bars
 MULTI_SPANS = (9, 12, 14, 26)
 
 
-def transform_bars(bars: DataFrame, window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN,
+def transform_bars(bars: DataFrame, window: int | str = DEFAULT_WINDOW, span: int | str = DEFAULT_SPAN,
                    fill_scope: str = "ticker", order_col: str = "ticker_pos",
                    group: Sequence[str] = ()) -> DataFrame:
     """Clean -> daily return -> rolling mean -> EMA -> signal, on filled closes.
@@ -33,6 +32,9 @@ def transform_bars(bars: DataFrame, window: int = DEFAULT_WINDOW, span: int = DE
     ``bars`` needs Date, Ticker and Close; other bar columns are filled when
     present and any extra column passes through. ``group`` adds key columns
     (for example a run label) that separate independent panels.
+
+    ``window`` and ``span`` may name columns that hold each series' own values;
+    the averages are then called ``RollAvg`` and ``EMA``.
     """
     check_window(window, span)
     require_columns(bars, DATE, TICKER, CLOSE)
@@ -40,7 +42,7 @@ def transform_bars(bars: DataFrame, window: int = DEFAULT_WINDOW, span: int = DE
     out = clean_bars(cast_bars(bars), fill_scope, order_col, group)
     out = with_daily_return(out, partition=part)
     out = with_rolling_average(out, window, partition=part)
-    out = with_ema(out, [span], partition=part)
+    out = with_emas(out, {ema_name(span): span}, partition=part)
     return with_crossover(out, window, span)
 
 
@@ -52,9 +54,7 @@ def current_features(spark: SparkSession, tables_dir: str, window: int = DEFAULT
                      span: int = DEFAULT_SPAN, columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:
     """Features of every ticker's current bars, filled per ticker.
 
-    ``columns`` picks the bar columns to carry. The grouped EMA step is opaque
-    to column pruning, so jobs that need only the close pass
-    ``(Date, Ticker, Close)`` and the scan reads just those.
+    ``columns`` picks the bar columns to carry.
     """
     bars = read_current_bars(spark, tables_dir).select(*[F.col(f"`{c}`") for c in columns])
     return transform_bars(bars, window, span)
@@ -207,7 +207,8 @@ folded AS (
   FROM framed)
 SELECT "Date", "Ticker", "Open", "High", "Low", "Close", "Adj Close", "Volume",
        "DailyReturn", sma AS "{roll_avg_name(window)}", ema AS "{ema_name(span)}",
-       CASE WHEN sma > ema THEN 1 WHEN sma < ema THEN -1 ELSE 0 END AS "Crossover"{tail}
+       CASE WHEN sma - ema > {TIE} * abs(ema) THEN 1 WHEN ema - sma > {TIE} * abs(ema) THEN -1 ELSE 0 END
+         AS "Crossover"{tail}
 FROM folded
 """
 

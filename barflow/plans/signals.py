@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barflow.operators.clean import clean_bars
-from barflow.operators.indicators import crossover, rolling_mean, with_ema
+from barflow.operators.indicators import TIE, crossover, rolling_mean, with_ema
 from barflow.plans.features import (CLEAN_BARS_SQL, CLOSE_ONLY, FEATURES_ALL_TICKERS_SQL as _F,
                                     current_features, transform_bars)
 from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, DEFAULT_SPAN, DEFAULT_WINDOW,
@@ -129,9 +129,8 @@ def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grid_summary(bars: DataFrame, windows=GRID_WINDOWS, spans=GRID_SPANS) -> DataFrame:
     """Signal summary per ticker for every (window, span) pair, from one pass per ticker.
 
-    All EMAs come from one grouped pandas pass and all rolling means from one
-    sorted window pass; the 16 signals are then counted per ticker in a single
-    aggregate and unpivoted to one row per pair.
+    All averages are windows over one shuffle on Ticker; the 16 signals are then
+    counted per ticker in a single aggregate and unpivoted to one row per pair.
     """
     filled = clean_bars(bars).select(TICKER, DATE, CLOSE)
     t = with_ema(filled, spans)
@@ -302,7 +301,8 @@ def _grid_sql() -> str:
                        for w in GRID_WINDOWS)
     pairs = "\nUNION ALL\n".join(
         f"SELECT \"Ticker\", \"Date\", {w} AS w, {s} AS s, "
-        f"CASE WHEN sma{w} > ema{s} THEN 1 WHEN sma{w} < ema{s} THEN -1 ELSE 0 END AS sig FROM framed"
+        f"CASE WHEN sma{w} - ema{s} > {TIE} * abs(ema{s}) THEN 1 "
+        f"WHEN ema{s} - sma{w} > {TIE} * abs(ema{s}) THEN -1 ELSE 0 END AS sig FROM framed"
         for w in GRID_WINDOWS for s in GRID_SPANS)
     return f"""
 WITH filled AS ({CLEAN_BARS_SQL}),

@@ -36,20 +36,21 @@ DEFAULT_WINDOW = 30
 DEFAULT_SPAN = 14
 
 
-def roll_avg_name(window: int) -> str:
-    """Name of the rolling-mean column for a window of ``window`` rows."""
-    return f"RollAvg{window}Days"
+def roll_avg_name(window: int | str) -> str:
+    """Name of the rolling-mean column for a window of ``window`` rows; ``RollAvg`` when each series has its own."""
+    return "RollAvg" if isinstance(window, str) else f"RollAvg{window}Days"
 
 
-def ema_name(span: int) -> str:
-    """Name of the EMA column for span ``span``."""
-    return f"EMA{span}"
+def ema_name(span: int | str) -> str:
+    """Name of the EMA column for span ``span``; ``EMA`` when each series has its own."""
+    return "EMA" if isinstance(span, str) else f"EMA{span}"
 
 
-def check_window(window: int, span: int) -> None:
-    if int(window) < 1:
+def check_window(window: int | str, span: int | str) -> None:
+    """Raise ValueError for a number below 1. Names of columns pass: their values are not read here."""
+    if not isinstance(window, str) and int(window) < 1:
         raise ValueError(f"rolling window must be at least 1, got {window}")
-    if int(span) < 1:
+    if not isinstance(span, str) and int(span) < 1:
         raise ValueError(f"EMA span must be at least 1, got {span}")
 
 

@@ -22,6 +22,8 @@ from barflow.sources.requests import RUN_DATE
 from barflow.sources.tables import read_table
 
 LANDED_TABLE = "landed_files"
+#: Columns that are no bar column, as a map from name to text.
+EXTRA = "extra"
 BOM = "﻿"
 
 
@@ -140,16 +142,26 @@ def _cell(name: str) -> Column:
     return F.when(value != "", value)
 
 
+def _other_cells() -> Column:
+    """The cells under names that are no bar column, by name."""
+    bound = F.array(*map(F.lit, (DATE, *PRICE_COLUMNS, VOLUME)))
+    cells = F.transform("header_cells", lambda name, i: F.struct(name.alias("name"), F.get("cells", i).alias("cell"), i.alias("place")))
+    other = F.filter(cells, lambda c: ~F.array_contains(bound, c["name"])
+                     & (F.array_position("header_cells", c["name"]) == c["place"] + 1))
+    return F.map_from_entries(F.transform(other, lambda c: F.struct(c["name"], F.when(c["cell"] != "", c["cell"]))))
+
+
 def bind_bars(lines: DataFrame) -> DataFrame:
     """Bind the cells of good lines to bar columns by header name.
 
     Missing columns and empty cells are NULL, and so are cells that are no
     number; of header cells with the same text the first counts. Volume may be
-    written like ``1234.0``.
+    written like ``1234.0``. Cells under any other name stay as text in ``extra``,
+    a map by name, so files of every layout go through one scan.
     """
     cols = {c: _cell(c).try_cast(BAR_TYPES[c]) for c in PRICE_COLUMNS}
     cols[VOLUME] = _cell(VOLUME).try_cast("decimal(38,6)").try_cast(BAR_TYPES[VOLUME])
-    return lines.withColumns(cols)
+    return lines.withColumns(cols | {EXTRA: _other_cells()})
 
 
 def scan_landed(files: DataFrame) -> DataFrame:
@@ -157,7 +169,7 @@ def scan_landed(files: DataFrame) -> DataFrame:
     bars = bind_bars(good_lines(tag_paths(files).select(
         "file_path", "written_at", "content", "root", RUN_DATE, TICKER)))
     return bars.select("file_path", "written_at", "root", RUN_DATE, TICKER, "line_no", "line",
-                       DATE, *PRICE_COLUMNS, VOLUME)
+                       DATE, *PRICE_COLUMNS, VOLUME, EXTRA)
 
 
 def ingest_landed(files: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barflow.functions.ema import ema_alpha
 from barflow.functions.numeric import finite_or_null
+from barflow.operators.indicators import TIE
 from barflow.schema import CLOSE, DATE, DEFAULT_SPAN, DEFAULT_WINDOW, TICKER
 from barflow.session import work_dir
 from barflow.sources.feed import PUBLISHED_AT, REVISION_ID, bar_versions
@@ -95,7 +96,7 @@ def extend_signal(closes: list, filled: list, emas: list, sigs: list, start: int
             sma = frame[0]
         else:
             sma = sum(frame) / len(frame)
-        sigs[i] = 0 if sma is None or y is None else (1 if sma > y else -1 if sma < y else 0)
+        sigs[i] = 0 if sma is None or y is None or abs(sma - y) <= TIE * abs(y) else 1 if sma > y else -1
 
 
 def _update_ticker(window: int, span: int):

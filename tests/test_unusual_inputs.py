@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pytest
 
 from barflow.functions.dates import parse_date_text
-from barflow.functions.ema import recursive_ema
+from barflow.operators.indicators import with_ema
 from barflow.operators.snapshots import read_snapshot_rows, store_snapshots
 from barflow.plans.feed_reports import quarantine_feed_rows
 from barflow.sources import landed
@@ -53,6 +52,7 @@ def test_date_with_offset(spark):
     assert row.d == dt.date(2024, 1, 2)
 
 
-def test_average_over_a_gap():
-    found = recursive_ema(np.array([np.nan, 1.0, np.nan, 4.0]), 0.5)
-    np.testing.assert_array_equal(found, [np.nan, 1.0, 1.0, 2.5])
+def test_average_over_a_gap(spark):
+    closes = [None, 1.0, None, 4.0]
+    rows = spark.createDataFrame([("A", dt.date(2024, 1, 1 + i), c) for i, c in enumerate(closes)], "Ticker string, Date date, Close double")
+    assert [r.EMA3 for r in with_ema(rows, [3]).orderBy("Date").collect()] == [None, 1.0, 1.0, 2.5]
