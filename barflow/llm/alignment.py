@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -35,6 +36,10 @@ RANK_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How a text falls into words before the merges of the rank file apply.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = "▁"
+#: Where texts fall into units: at a space after another character, which then stands before the next unit.
+UNITS = re.compile(r"(?<=\S) ")
+#: Bytes of text per slice.
+SLICE = 4 << 20
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _TEXT_ROWS = "digest binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, place array<int>, times array<int>"
@@ -67,52 +72,86 @@ class Aligner:
             self.bytes_a[i] = token
         pieces = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in pieces]
+        if any(SPACE in self.b.id_to_piece(i).lstrip(SPACE) for i in pieces):
+            raise ValueError("a piece spans the end of a word, so words cannot be aligned one by one")
+        self.lone_space = [self.b.piece_to_id(SPACE)]
         self.sizes = [np.array([*map(len, tokens)]) for tokens in (self.bytes_a, self.bytes_b)]
         # Every id as it is written after each sign that can stand before it.
         ids_a, ids_b = range(len(self.bytes_a)), range(len(self.bytes_b))
-        self.written = np.array([f"{sign}{i}" for sign, ids in ((",", ids_a), (";", ids_a), (",", ids_b), ("|", ids_b)) for i in ids], dtype=object)
-
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each text after a space, by both vocabularies; none where the tokens do not spell the text."""
-        spaced = [" " + t for t in texts]
-        a, b = [*map(self.a.encode_ordinary, spaced)], self.b.encode(texts, num_threads=1)
-        for i, text in enumerate(spaced):
-            whole = text.encode()
-            if not texts[i] or b"".join(map(self.bytes_a.__getitem__, a[i])) != whole or b"".join(map(self.bytes_b.__getitem__, b[i])) != whole:
-                a[i], b[i] = [], []
-        return a, b
+        self.signs = np.array([f"{sign}{i}" for sign, ids in ((",", ids_a), (";", ids_a), (",", ids_b), ("|", ids_b)) for i in ids], dtype=object)
 
-    def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
-        """Measures of each text, and the slice's distinct pairs with those that each text links.
+    def _encode(self, units: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of all units, a space before each, by both vocabularies, and each unit's limits among them.
 
-        ``place`` and ``times`` hold, per text, the places of its pairs in ``pairs``
-        and how many links each of them has.
+        A unit has no ids where the pieces do not spell it. Units that end in white
+        space come last: what follows them could change how they are cut.
         """
-        a, b = self.encode(texts)
-        ids = [np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b)]
-        stops = [np.cumsum([0, *map(len, x)]) for x in (a, b)]
+        n_solid = next((i for i, u in enumerate(units) if not u or u[-1].isspace()), len(units))
+        a = self.a.encode_ordinary("".join([" " + u for u in units[:n_solid]]))
+        for unit in units[n_solid:]:
+            a += self.a.encode_ordinary(" " + unit)
+        b = [ids or self.lone_space for ids in self.b.encode(units, num_threads=1)]
+        ids = [np.array(a, dtype=np.int64), np.fromiter(chain.from_iterable(b), np.int64)]
+        limits = np.cumsum([0, *[len(u.encode()) + 1 for u in units]])
+        stops = [np.searchsorted(np.concatenate([[0], np.cumsum(self.sizes[0][ids[0]])]), limits), np.cumsum([0, *map(len, b)])]
+        spelled = [b"".join(map(self.bytes_b.__getitem__, i)) for i in b] if self.sizes[1][ids[1]].sum() != limits[-1] else None
+        whole = (" " + " ".join(units)).encode()
+        if spelled is None and b"".join(map(self.bytes_b.__getitem__, ids[1].tolist())) == whole:
+            return ids, stops
+        spelled = spelled or [b"".join(map(self.bytes_b.__getitem__, i)) for i in b]
+        kept = np.array([whole[i:j] == s for i, j, s in zip(limits, limits[1:], spelled)])
+        sizes = [*map(np.diff, stops)]
+        return [i[np.repeat(kept, n)] for i, n in zip(ids, sizes)], [np.cumsum(np.concatenate([[0], n * kept])) for n in sizes]
+
+    def _align_units(self, units: list[str]) -> tuple[np.ndarray, list[str], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each unit's numbers of tokens, groups and links, its groups in writing, and all units' links by unit."""
+        ids, stops = self._encode(units)
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids)]
         last = [np.isin(ends[0], ends[1], assume_unique=True), np.isin(ends[1], ends[0], assume_unique=True)]
         group = [np.cumsum(x) - x for x in last]
         n_groups = int(last[0].sum())
-        owner = np.repeat(np.arange(len(texts)), stops[0][1:] - stops[0][:-1])[last[0]]
+        owner = np.repeat(np.arange(len(units)), np.diff(stops[0]))[last[0]]
         counts = [np.bincount(g, minlength=n_groups) for g in group]
-        text, pair, times = self._links(ids, group, counts, owner)
+        numbers = [*map(np.diff, stops), np.bincount(owner, minlength=len(units)), np.bincount(owner, counts[0] * counts[1], len(units))]
+        unit, pair, times = self._links(ids, group, counts, owner)
+        order = np.argsort(unit, kind="stable")
+        return np.stack(numbers).astype(np.int64), self._written(ids, stops, group, counts), (unit[order], pair[order], times[order])
+
+    def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
+        """Measures of each text, and the slice's distinct pairs with those that each text links.
+
+        No token of either vocabulary spans a space after a character that is none,
+        so texts fall into units there, and each distinct unit is aligned once.
+        ``place`` and ``times`` hold, per text, the places of its pairs in ``pairs``
+        and how many links each of them has.
+        """
+        split = [*map(UNITS.split, texts)]
+        coded = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+        known = coded.dictionary.to_pylist()
+        loose = np.array([not u or u[-1].isspace() for u in known])
+        order = np.argsort(loose, kind="stable")
+        units = np.argsort(order)[coded.indices.to_numpy()]
+        numbers, written, (owner, pair, times) = self._align_units([known[i] for i in order.tolist()])
+        limits = np.cumsum([0, *map(len, split)])
+        text = np.repeat(np.arange(len(texts)), np.diff(limits))
+        void = np.bincount(text, numbers[0][units] == 0, len(texts)) + [not t for t in texts] > 0
+        digests = ["" if v else hashlib.sha256(";".join(map(written.__getitem__, units[i:j].tolist())).encode()).hexdigest()
+                   for v, i, j in zip(void.tolist(), limits, limits[1:])]
+        text, units = text[~void[text]], units[~void[text]]
+        measures = {name: np.bincount(text, n[units], len(texts)).astype(np.int64) for name, n in zip(MEASURES, numbers)}
         pairs, place = np.unique(pair, return_inverse=True)
-        order = np.lexsort((place, text))
-        text, place, times = text[order], place[order], times[order]
-        new = np.flatnonzero(np.diff(text * len(pairs) + place, prepend=-1))
-        return {
-            "n_a": np.diff(stops[0]), "n_b": np.diff(stops[1]),
-            "n_groups": np.bincount(owner, minlength=len(texts)),
-            "n_links": np.bincount(owner, counts[0] * counts[1], len(texts)).astype(np.int64),
-            "groups_sha256": self._digests(ids, stops, group, counts),
-            "pairs": pairs, "text": text[new], "place": place[new],
-            "times": np.add.reduceat(times, new) if len(new) else times}
+        both, copies = np.unique(text * len(known) + units, return_counts=True)
+        text, units = both // len(known), both % len(known)
+        begin = np.searchsorted(owner, np.arange(len(known) + 1))
+        width = np.diff(begin)[units]
+        link = np.arange(width.sum()) + np.repeat(begin[units] - np.cumsum(width) + width, width)
+        both, own = np.unique(np.repeat(text, width) * max(len(pairs), 1) + place[link], return_inverse=True)
+        times = np.bincount(own, times[link] * np.repeat(copies, width), len(both)).astype(np.int64)
+        return measures | {"groups_sha256": digests, "pairs": pairs, "text": both // max(len(pairs), 1), "place": both % max(len(pairs), 1), "times": times}
 
     @staticmethod
     def _links(ids: list, group: list, counts: list, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, pair of ids and number of links, for each pair of different ids in a group.
+        """Unit, pair of ids and number of links, for each pair of different ids in a group.
 
         Equal ids of a group are merged first, so a long run of one character costs
         no more than its distinct ids.
@@ -132,8 +171,8 @@ class Aligner:
                 np.concatenate([one[0] << 32 | one[1], id_a[left] << 32 | id_b[right]]),
                 np.concatenate([np.ones(len(one[0]), np.int64), times_a[left] * times_b[right]]))
 
-    def _digests(self, ids: list, stops: list, group: list, counts: list) -> list[str]:
-        """SHA-256 of each text's groups, written like ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    def _written(self, ids: list, stops: list, group: list, counts: list) -> list[str]:
+        """Each unit's groups, written like ``a1,a2|b1;a3|b2,b3``."""
         first = [np.diff(g, prepend=-1) > 0 for g in group]
         n_a, n_b = len(self.bytes_a), len(self.bytes_b)
         before_a = np.concatenate([[0], np.cumsum(counts[1])])[group[0]]
@@ -141,9 +180,9 @@ class Aligner:
         codes = np.empty(len(ids[0]) + len(ids[1]), dtype=np.int64)
         codes[np.arange(len(ids[0])) + before_a] = ids[0] + n_a * first[0]
         codes[np.arange(len(ids[1])) + before_b] = ids[1] + 2 * n_a + n_b * first[1]
-        signs = self.written[codes].tolist()
+        signs = self.signs[codes].tolist()
         limits = (stops[0] + stops[1]).tolist()
-        return [hashlib.sha256("".join(signs[i:j])[1:].encode()).hexdigest() if j > i else "" for i, j in zip(limits, limits[1:])]
+        return ["".join(signs[i:j])[1:] for i, j in zip(limits, limits[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -165,7 +204,7 @@ def align_texts(texts: DataFrame, vocabularies: Vocabularies) -> DataFrame:
         own = aligner(shared.value)
         number = TaskContext.get().partitionId() << 32
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", SLICE):
                 n = batch.num_rows
                 found = own.align(batch["text"].to_pylist())
                 copies = batch["copies"].to_numpy()
