@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from barflow.llm.corpus import joined_bytes, read_documents, slices
 
 #: Longest context in bytes. A context and the byte after it must fit in 63 bits.
 ORDER = 4
-#: Texts that each language's counts come from, chosen by a hash of their rows.
+#: About how many texts each language's counts come from.
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 
@@ -129,19 +129,18 @@ class ContextTrees:
 
 
 def train(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text", texts_per_language: int = TEXTS_PER_LANGUAGE) -> ContextTrees:
-    """Count contexts in ``texts_per_language`` texts of each language; rows without a label or a letter teach nothing.
+    """Count contexts in about ``texts_per_language`` texts of each language; rows without a label or a letter teach nothing.
 
-    The sample is the rows with the smallest hashes of key and text, so a rerun picks
-    the same ones. The trees' size depends on it and on the number of languages alone.
+    A language with more texts keeps that share of them, by a hash of key and text, so
+    a rerun picks the same ones. The trees' size depends on the sample and on the
+    number of languages alone.
     """
     rows = docs.select(F.col(f"`{label}`").alias("language"), F.col(f"`{text}`").alias("text"), F.xxhash64(f"`{key}`", f"`{text}`").alias("pick"))
     rows = rows.filter(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    nth = F.row_number().over(Window.partitionBy("language").orderBy("pick"))
-    limits = rows.select("language", "pick", nth.alias("nth")).filter(F.col("nth") <= texts_per_language).groupBy("language").agg(F.max("pick"))
-    limits = dict(sorted(limits.collect()))  # one row per language
-    if not limits:
+    sizes = dict(sorted(rows.groupBy("language").count().collect()))  # one row per language
+    if not sizes:
         return ContextTrees.build([], [])
-    limit = F.create_map(*[F.lit(v) for pair in limits.items() for v in pair])
+    share = F.create_map(*[F.lit(v) for name, n in sizes.items() for v in (name, texts_per_language / n)])[F.col("language")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,11 +151,11 @@ def train(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str =
             table = pa.table({"language": batch["language"].take(pa.array(owner)), "gram": grams})
             yield from table.group_by(["language", "gram"]).aggregate([([], "count_all")]).select(["language", "gram", "count_all"]).rename_columns(["language", "gram", "times"]).to_batches()
 
-    sample = rows.filter(F.col("pick") <= limit[F.col("language")]).select("language", only_letters(F.col("text")).alias("text"))
+    sample = rows.filter(F.col("pick") / 2.0**64 + 0.5 < share).select("language", only_letters(F.col("text")).alias("text"))
     counts = sample.mapInArrow(count, "language string, gram long, times long").groupBy("language", "gram").agg(F.sum("times").alias("times")).toArrow()
     names = counts["language"].to_numpy()
     grams, times = counts["gram"].to_numpy(), counts["times"].to_numpy()
-    return ContextTrees.build([*limits], [(grams[names == name], times[names == name]) for name in limits])
+    return ContextTrees.build([*sizes], [(grams[names == name], times[names == name]) for name in sizes])
 
 
 def identify(df: DataFrame, trees: ContextTrees, text: str = "text", out: str = "language", score: str = "language_score") -> DataFrame:

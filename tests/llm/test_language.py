@@ -51,12 +51,13 @@ def test_nothing_to_learn_from(spark, odd_documents):
 
 
 def test_sample_size_bounds_the_texts_learned_from(spark):
-    rows = [(i, f"{'ab'[i % 2]}x{chr(97 + i // 26)}{chr(97 + i % 26)}", "xy"[i % 2]) for i in range(200)]
-    trees = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), texts_per_language=5)
+    rows = [(i, f"{'ab'[i % 2]}x{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}", "xy"[i % 2]) for i in range(4000)]
+    trees = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), texts_per_language=100)
     starts = trees.keys[language.ORDER] == int.from_bytes(b"    a", "big")
     assert trees.languages == ["x", "y"] and starts.sum() == 1
-    total, kinds = 5, 1  # a context seen five times with one byte after it
-    assert trees.bits[language.ORDER][starts, 0] == pytest.approx(-math.log2(5 / (total + kinds)))
+    # A context seen n times with one byte after it gives that byte the share n / (n + 1).
+    share = 2 ** -trees.bits[language.ORDER][starts, 0][0]
+    assert 70 <= share / (1 - share) <= 130
 
 
 def test_code_lengths_equal_a_plain_version(trees, spark):
