@@ -36,15 +36,29 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def flatten_columns(df: DataFrame) -> DataFrame:
-    """Replace struct columns, labelled by field and then ticker, by flat columns under the field's name.
+def _flatten_maps(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``flatten_columns`` for maps from ticker to value, whose tickers only the rows know."""
+    tickers = F.array_distinct(F.flatten(F.array(*[F.map_keys(F.coalesce(F.col(f"`{c}`"), F.create_map().cast(df.schema[c].dataType))) for c in fields])))
+    rows = df.withColumn(TICKER, F.explode(tickers))
+    values = {c: F.try_element_at(F.col(f"`{c}`"), F.col(TICKER)) for c in fields}
+    first = next(i for i, c in enumerate(df.columns) if c in fields)
+    cols = [values[c].alias(c) if c in fields else F.col(f"`{c}`") for c in df.columns]
+    return rows.select(*cols[:first], TICKER, *cols[first:])
+
 
-    Providers that label columns this way deliver ``Close: struct<AAPL: double,
-    MSFT: double>``. A frame of several tickers becomes one row per input row and
-    ticker, with a ``Ticker`` column before the first field; a ticker without any
-    value in a row has no bar there. A frame of one ticker keeps its rows and gets
-    no such column. Flat columns are left alone.
+def flatten_columns(df: DataFrame) -> DataFrame:
+    """Replace columns labelled by field and then ticker by flat columns under the field's name.
+
+    Providers that label columns this way deliver structs, ``Close: struct<AAPL:
+    double, MSFT: double>``, or, for more tickers than a schema should name, maps from
+    ticker to value. A frame of several tickers becomes one row per input row and
+    ticker, with a ``Ticker`` column before the first field; a ticker that no map of a
+    row names, or without any value in its structs, has no bar there. A struct frame of one ticker keeps its rows and
+    gets no such column. Flat columns are left alone.
     """
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if maps:
+        return _flatten_maps(df, maps)
     nested = {f.name: f.dataType.names for f in df.schema.fields if isinstance(f.dataType, T.StructType)}
     tickers = list(dict.fromkeys(t for names in nested.values() for t in names))
 

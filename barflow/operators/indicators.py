@@ -155,9 +155,9 @@ def with_ema(df: DataFrame, spans: Sequence[int] = (14,), close: str = CLOSE,
     return with_emas(df, {ema_name(s): int(s) for s in spans}, close, partition)
 
 
-def crossover(sma: Column, ema: Column) -> Column:
-    """1 when the rolling mean is above the EMA, -1 below, else 0 (ties but for rounding, NULLs)."""
-    margin = F.lit(TIE) * F.abs(ema)
+def crossover(sma: Column, ema: Column, tie: float = TIE) -> Column:
+    """1 when the rolling mean is above the EMA, -1 below, else 0 (relative differences up to ``tie``, NULLs)."""
+    margin = F.lit(tie) * F.abs(ema)
     return F.when(sma - ema > margin, 1).when(ema - sma > margin, -1).otherwise(0).cast("int")
 
 

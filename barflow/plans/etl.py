@@ -189,10 +189,8 @@ def etl_pipeline(spark: SparkSession, tables_dir: str, run_date: str | None = No
 
 
 def sink_features_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every run's features as CSV without their keys, and read them back as they are."""
-    root = work_dir(spark, "features_csv")
-    write_features_csv(transform_pipeline(spark, tables_dir), root, include_keys=False)
-    return load_features(spark, root, None, OWN_WINDOW, OWN_SPAN, include_keys=False)
+    """Write every run's features as CSV (keys included) and read them back."""
+    return etl_pipeline(spark, tables_dir)
 
 
 def load_latest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,9 +252,14 @@ def bfill_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_across_tickers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each valid request's extract filled as one panel in its ticker-list order."""
+    """Each valid request's extract filled as one panel in its ticker-list order.
+
+    The fill reads its rows twice, so the extract is written first.
+    """
     rows = extract_all(read_bar_versions(spark, tables_dir), read_requests(spark, tables_dir))
-    panel = rows.select("request_id", "ticker_pos", *[F.col(f"`{c}`") for c in BAR_COLUMNS])
+    path = work_dir(spark, "extracts")
+    rows.select("request_id", "ticker_pos", *[F.col(f"`{c}`") for c in BAR_COLUMNS]).write.parquet(path)
+    panel = spark.read.parquet(path)
     return clean_bars(panel, scope="panel", order_col="ticker_pos", group=("request_id",))
 
 
@@ -363,16 +366,28 @@ WINDOW fwd AS (PARTITION BY request_id ORDER BY ticker_pos, "Date" ROWS UNBOUNDE
                 ROWS UNBOUNDED PRECEDING)
 """.format(extract=EXTRACT_ALL_REQUESTS_SQL)
 
+#: The fewest fetches per ticker, found day by day.
+MERGED_FETCH_PLAN_SQL = f"""
+WITH t AS (SELECT * FROM ({_VALID_TICKERS_SQL}) v WHERE start_date < end_date),
+d AS (SELECT DISTINCT "Ticker", CAST(unnest(generate_series(start_date, end_date - 1, INTERVAL 1 DAY)) AS DATE) AS day FROM t),
+i AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY "Ticker" ORDER BY day) AS INTEGER) AS island FROM d),
+m AS (SELECT "Ticker", min(day) AS start_date, max(day) + 1 AS end_date FROM i GROUP BY "Ticker", island)
+SELECT m."Ticker", m.start_date, m.end_date, count(DISTINCT t.request_id) AS requests,
+       CAST(sum(t.end_date - t.start_date) - any_value(m.end_date - m.start_date) AS BIGINT) AS days_saved
+FROM m JOIN t ON t."Ticker" = m."Ticker" AND t.start_date >= m.start_date AND t.end_date <= m.end_date
+GROUP BY ALL
+"""
+
 #: Landed files of every header layout stacked by column name.
 UNION_TICKERS_SQL = f"""
 SELECT file_path, written_at, run_date, line_no, "Date", "Ticker", "Open", "High", "Low",
-       "Close", "Volume", "Adj Close"
+       "Close", "Volume", "Adj Close", extra
 FROM ({SCAN_RAW_CSV_SQL}) s
 """
 
 #: Stored snapshot rows as bars, NaN and infinite prices as NULL.
 _SNAPSHOT_BARS_SQL = f"""
-SELECT run_date, "Date", "Ticker",
+SELECT run_date, "Date", "Ticker", "window", span,
        CASE WHEN isfinite("Open") THEN "Open" END AS "Open",
        CASE WHEN isfinite("High") THEN "High" END AS "High",
        CASE WHEN isfinite("Low") THEN "Low" END AS "Low",
@@ -380,10 +395,12 @@ SELECT run_date, "Date", "Ticker",
        CASE WHEN isfinite("Adj Close") THEN "Adj Close" END AS "Adj Close",
        "Volume"
 FROM ({SNAPSHOT_ROWS_SQL}) s
+JOIN (SELECT request_id, coalesce(roll_avg_days, 30) AS "window", coalesce(ema_span, 14) AS span FROM fetch_requests) r
+  USING (request_id)
 """
 
-#: Features of every stored run, filled and computed per run label and ticker.
-TRANSFORM_PIPELINE_SQL = features_sql(DEFAULT_WINDOW, DEFAULT_SPAN, _SNAPSHOT_BARS_SQL, (RUN_DATE,))
+#: Features of every stored run, filled and computed per run label and ticker with the request's window and span.
+TRANSFORM_PIPELINE_SQL = features_sql(OWN_WINDOW, OWN_SPAN, _SNAPSHOT_BARS_SQL, (RUN_DATE,))
 
 _LATEST_LABEL_SQL = f"(SELECT max(run_date) FROM ({SNAPSHOT_ROWS_SQL}) s)"
 

@@ -365,3 +365,18 @@ SELECT coalesce(a."Ticker", b."Ticker") AS "Ticker", coalesce(a."Date", b."Date"
 FROM a FULL JOIN b ON a."Ticker" = b."Ticker" AND a."Date" = b."Date"
 WHERE a.revision_id_a IS NULL OR b.revision_id_b IS NULL OR a.revision_id_a <> b.revision_id_b
 """
+
+#: Bars that changed between each of a ticker's runs and its next one.
+SNAPSHOT_DIFF_ALL_SQL = f"""
+WITH s AS ({SNAPSHOT_ROWS_SQL}),
+r AS (SELECT "Ticker", run_date AS run_a, lead(run_date) OVER (PARTITION BY "Ticker" ORDER BY run_date) AS run_b
+      FROM (SELECT DISTINCT "Ticker", run_date FROM s) x),
+a AS (SELECT r.*, s."Date", s."Close", s.revision_id FROM r JOIN s ON s."Ticker" = r."Ticker" AND s.run_date = r.run_a
+      WHERE run_b IS NOT NULL),
+b AS (SELECT r.*, s."Date", s."Close", s.revision_id FROM r JOIN s ON s."Ticker" = r."Ticker" AND s.run_date = r.run_b)
+SELECT "Ticker", run_a, run_b, "Date",
+       CASE WHEN a.revision_id IS NULL THEN 'added' WHEN b.revision_id IS NULL THEN 'removed' ELSE 'changed' END AS status,
+       a."Close" AS close_a, b."Close" AS close_b, a.revision_id AS revision_id_a, b.revision_id AS revision_id_b
+FROM a FULL JOIN b USING ("Ticker", run_a, run_b, "Date")
+WHERE a.revision_id IS DISTINCT FROM b.revision_id
+"""

@@ -126,10 +126,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ticker, bar_date
 WHERE rn = 1
 """
 
-def clean_bars_sql(bars_sql: str, group: Sequence[str] = ()) -> str:
-    """Reference SQL filling ``bars_sql`` per ticker (within ``group``): prices forward, volume back."""
+def clean_bars_sql(bars_sql: str, group: Sequence[str] = (), others: Sequence[str] = ()) -> str:
+    """Reference SQL filling ``bars_sql`` per ticker (within ``group``): prices forward, volume back.
+
+    ``others`` names further columns to keep as they are.
+    """
     part = ", ".join([*(f'"{g}"' for g in group), '"Ticker"'])
-    keep = "".join(f'"{g}", ' for g in group)
+    keep = "".join(f'"{g}", ' for g in [*group, *others])
     return f"""
 SELECT {keep}"Date", "Ticker",
        last_value("Open" IGNORE NULLS) OVER past AS "Open",
@@ -180,17 +183,21 @@ FROM framed
 """
 
 
-def features_sql(window: int = DEFAULT_WINDOW, span: int = DEFAULT_SPAN,
+def features_sql(window: int | str = DEFAULT_WINDOW, span: int | str = DEFAULT_SPAN,
                  bars_sql: str = CURRENT_BARS_SQL, group: Sequence[str] = ()) -> str:
     """Reference SQL of the features of ``bars_sql`` (filled per ticker within ``group``).
 
     ``bars_sql`` must give Date, Ticker and the bar columns with NaN and
     infinite prices already NULL; ``group`` columns come last in the output.
+    ``window`` and ``span`` may name columns of it.
     """
+    own = [c for c in (window, span) if isinstance(c, str)]
+    rows, steps = (f'"{c}"' if isinstance(c, str) else c for c in (window, span))
+    kept = "".join(f'"{c}", ' for c in own)
     part = ", ".join([*(f'"{g}"' for g in group), '"Ticker"'])
     tail = "".join(f', "{g}"' for g in group)
     return f"""
-WITH filled AS ({clean_bars_sql(bars_sql, group)}),
+WITH filled AS ({clean_bars_sql(bars_sql, group, own)}),
 framed AS (
   SELECT *,
          "Close" / nullif(lag("Close") OVER w, 0) - 1 AS "DailyReturn",
@@ -199,14 +206,14 @@ framed AS (
          list("Close") FILTER (WHERE "Close" IS NOT NULL) OVER w AS xs
   FROM filled
   WINDOW w AS (PARTITION BY {part} ORDER BY "Date" ROWS UNBOUNDED PRECEDING),
-         r AS (PARTITION BY {part} ORDER BY "Date" ROWS {window - 1} PRECEDING)),
+         r AS (PARTITION BY {part} ORDER BY "Date" ROWS {rows} - 1 PRECEDING)),
 folded AS (
   SELECT *, CASE WHEN len(xs) > 0
-                 THEN list_reduce(xs, lambda y, x: y + (2::DOUBLE / {span + 1}) * (x - y))
+                 THEN list_reduce(xs, lambda y, x: y + (2::DOUBLE / ({steps} + 1)) * (x - y))
             END AS ema
   FROM framed)
 SELECT "Date", "Ticker", "Open", "High", "Low", "Close", "Adj Close", "Volume",
-       "DailyReturn", sma AS "{roll_avg_name(window)}", ema AS "{ema_name(span)}",
+       {kept}"DailyReturn", sma AS "{roll_avg_name(window)}", ema AS "{ema_name(span)}",
        CASE WHEN sma - ema > {TIE} * abs(ema) THEN 1 WHEN ema - sma > {TIE} * abs(ema) THEN -1 ELSE 0 END
          AS "Crossover"{tail}
 FROM folded

@@ -25,7 +25,7 @@ def _version_order():
 
 def revision_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars published in two or more versions: how many, over what time, and how Close moved."""
-    v = distinct_versions(read_bar_versions(spark, tables_dir))
+    v = distinct_versions(read_bar_versions(spark, tables_dir).select(TICKER, DATE, REVISION_ID, PUBLISHED_AT, CLOSE))
     return (v.groupBy(TICKER, DATE).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min(PUBLISHED_AT).alias("first_published_at"),
@@ -41,7 +41,7 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``gap_fills`` counts late versions with a finite close for a bar whose
     earlier-published versions had none.
     """
-    v = distinct_versions(read_bar_versions(spark, tables_dir))
+    v = distinct_versions(read_bar_versions(spark, tables_dir).select(TICKER, DATE, REVISION_ID, PUBLISHED_AT, CLOSE))
     delay = F.datediff(utc_date(PUBLISHED_AT), F.col(DATE))
     finite = F.coalesce(is_finite(CLOSE), F.lit(False))
     # Only a bar's first version with a finite close can fill a gap; versions combine before the shuffle.
@@ -132,16 +132,15 @@ def fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sessions_missing(bars: DataFrame, index_ticker: str = INDEX_TICKER) -> DataFrame:
     """Index sessions strictly inside a ticker's first..last date on which it has no bar.
 
-    The calendar is the set of the index's bar dates: at most one row per day
-    of the feed's span, so it is broadcast regardless of how many tickers
-    there are.
+    The calendar is the set of the index's bar dates: at most one row per day of
+    the feed's span, so Spark sends it to the other side's tasks.
     """
     sessions = bars.where(F.col(TICKER) == index_ticker).select(DATE).distinct()
     spans = (bars.where(F.col(TICKER) != index_ticker).groupBy(TICKER)
              .agg(F.min(DATE).alias("lo"), F.max(DATE).alias("hi")))
     lo, hi = F.date_add("lo", 1), F.date_sub("hi", 1)
     days = spans.select(TICKER, F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias(DATE))
-    candidates = days.join(F.broadcast(sessions), DATE)
+    candidates = days.join(sessions, DATE)
     return candidates.join(bars.select(TICKER, DATE), [TICKER, DATE], "left_anti")
 
 

@@ -15,7 +15,7 @@ from barflow.sources.requests import RUN_DATE
 
 def tag_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticker, run label and root folder of each landed file version."""
-    files = landed.tag_paths(landed.read_landed(spark, tables_dir))
+    files = landed.tag_paths(landed.read_landed(spark, tables_dir, "file_path", "written_at"))
     return files.select("file_path", "written_at", "root", RUN_DATE, TICKER)
 
 
@@ -34,17 +34,17 @@ def scan_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars of each landed path's newest version, one row per (file_path, Date)."""
-    bars = landed.ingest_landed(landed.read_landed(spark, tables_dir))
+    bars = landed.ingest_landed(landed.read_deliveries(spark, tables_dir))
     return bars.select("file_path", "written_at", RUN_DATE, TICKER, DATE, *PRICE_COLUMNS, VOLUME)
 
 
 def duplicate_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed.duplicate_dates(landed.read_landed(spark, tables_dir))
+    return landed.duplicate_dates(landed.read_deliveries(spark, tables_dir))
 
 
 def checked_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingested panel keyed by (Ticker, Date) per run; raises on a repeated key."""
-    bars = landed.scan_landed(landed.newest_versions(landed.read_landed(spark, tables_dir)))
+    bars = landed.scan_landed(landed.newest_versions(landed.read_deliveries(spark, tables_dir)))
     return assert_unique_keys(bars, ("file_path", DATE))
 
 
@@ -70,7 +70,7 @@ def reconcile(landed_bars: DataFrame, versions: DataFrame) -> DataFrame:
 
 def reconcile_landed_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconcile each landed path's newest version against the feed as of its writing."""
-    bars = landed.ingest_landed(landed.read_landed(spark, tables_dir))
+    bars = landed.ingest_landed(landed.read_deliveries(spark, tables_dir))
     return reconcile(bars, read_bar_versions(spark, tables_dir))
 
 
@@ -156,7 +156,11 @@ SELECT file_path, written_at, CAST(line_no AS INTEGER) AS line_no, "Date",
        TRY_CAST(nullif(cells[list_position(hdr, 'Close')], '') AS DOUBLE) AS "Close",
        TRY_CAST(nullif(cells[list_position(hdr, 'Adj Close')], '') AS DOUBLE) AS "Adj Close",
        CAST(TRY_CAST(nullif(cells[list_position(hdr, 'Volume')], '') AS DOUBLE) AS BIGINT)
-         AS "Volume"
+         AS "Volume",
+       map_from_entries(list_transform(
+         list_filter(generate_series(1, len(hdr)), lambda i: list_position(hdr, hdr[i]) = i AND hdr[i] NOT IN
+                     ('Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume')),
+         lambda i: struct_pack(k := hdr[i], v := nullif(cells[i], '')))) AS extra
 FROM g WHERE "Date" IS NOT NULL
 """
 
@@ -170,7 +174,7 @@ WHERE keep = 1
 #: Every good line of every landed file version, bound by header name.
 SCAN_RAW_CSV_SQL = f"""
 SELECT file_path, written_at, root, run_date, "Ticker", line_no, "Date", "Open", "High", "Low",
-       "Close", "Adj Close", "Volume"
+       "Close", "Adj Close", "Volume", extra
 FROM ({_bound_lines_sql(False)}) b
 """
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from barflow.functions.dates import MICROS_PER_DAY, utc_midnight_micros
 from barflow.operators.clean import clean_bars
 from barflow.operators.indicators import TIE, crossover, rolling_mean, with_ema
-from barflow.plans.features import (CLEAN_BARS_SQL, CLOSE_ONLY, FEATURES_ALL_TICKERS_SQL as _F,
-                                    current_features, transform_bars)
+from barflow.plans.features import (CLEAN_BARS_SQL, CLOSE_ONLY, CURRENT_BARS_SQL, FEATURES_ALL_TICKERS_SQL as _F,
+                                    current_features, features_sql, transform_bars)
 from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, DEFAULT_SPAN, DEFAULT_WINDOW,
                             TICKER, ema_name, roll_avg_name)
-from barflow.sources.feed import current_bars, read_bar_versions, read_current_bars
+from barflow.sources.feed import PUBLISHED_AT, REVISION_ID, current_bars, read_bar_versions, read_current_bars
 
 SMA = roll_avg_name(DEFAULT_WINDOW)
 EMA = ema_name(DEFAULT_SPAN)
@@ -183,14 +184,13 @@ def approx_return_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def betas(features: DataFrame, index_features: DataFrame, min_pairs: int = 30) -> DataFrame:
     """Least-squares beta and alpha of each ticker's daily return on the index's.
 
-    The index side has one row per trading day, bounded by the calendar rather
-    than by the number of tickers, so it is broadcast.
+    The index side has one row per trading day, so Spark sends it to the other side's tasks.
     """
     m = index_features.where(F.col(DAILY_RETURN).isNotNull()).select(
         DATE, F.col(DAILY_RETURN).alias("__m"))
     r = features.where(F.col(DAILY_RETURN).isNotNull()).select(
         TICKER, DATE, F.col(DAILY_RETURN).alias("__r"))
-    pairs = r.join(F.broadcast(m), DATE)
+    pairs = r.join(m, DATE)
     fit = pairs.groupBy(TICKER).agg(
         F.count(F.lit(1)).alias("n"), F.var_pop("__m").alias("__var"),
         F.regr_slope("__r", "__m").alias("__beta"),
@@ -208,6 +208,31 @@ def beta_to_index(spark: SparkSession, tables_dir: str, index: str = INDEX_TICKE
     return betas(features.where(F.col(TICKER) != index), index_features)
 
 
+def changed_by_revisions(versions: DataFrame) -> DataFrame:
+    """Days whose signal on bars known in time differs from today's, or that had no bar in time.
+
+    A version is in time when it is out before the second midnight (UTC) after its
+    day. Both timelines go through the features side by side: one aggregate picks
+    both bars of a day, and one shuffle on Ticker serves all that follows.
+    """
+    version = F.struct(PUBLISHED_AT, REVISION_ID, CLOSE)
+    in_time = F.unix_micros(PUBLISHED_AT) < utc_midnight_micros(DATE) + 2 * MICROS_PER_DAY
+    bars = versions.groupBy(TICKER, DATE).agg(F.max(version).alias("now"), F.max(F.when(in_time, version)).alias("then"))
+    line = lambda name: F.struct(F.lit(name).alias("timeline"), F.col(f"{name}.{CLOSE}").alias(CLOSE))
+    lines = F.array_compact(F.array(line("now"), F.when(F.col("then").isNotNull(), line("then"))))
+    features = transform_bars(bars.select(TICKER, DATE, F.inline(lines)).repartition(TICKER), group=("timeline",))
+    value = lambda name, c: F.max(F.when(F.col("timeline") == name, F.col(c)))
+    days = features.groupBy(TICKER, DATE).agg(
+        value("then", CROSSOVER).alias("on_time_signal"), value("now", CROSSOVER).alias("current_signal"),
+        value("then", CLOSE).alias("on_time_close"), value("now", CLOSE).alias("current_close"))
+    return days.where(~F.col("on_time_signal").eqNullSafe(F.col("current_signal")))
+
+
+def signals_changed_by_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a backtest on today's bars would trade on signals that nobody could see at the time."""
+    return changed_by_revisions(read_bar_versions(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the signal analytics, over the tables as views.
 
 
@@ -321,3 +346,15 @@ FROM chg GROUP BY ALL
 
 #: Signal summary per ticker for every (window, span) pair of the grid.
 PARAM_GRID_SIGNALS_SQL = _grid_sql()
+
+_ON_TIME_SQL = CURRENT_BARS_SQL.replace(
+    "FROM bar_revisions)", "FROM bar_revisions WHERE published_at < timezone('UTC', CAST(bar_date + 2 AS TIMESTAMP)))")
+
+#: Days whose signal on bars known in time differs from today's.
+SIGNALS_CHANGED_BY_REVISIONS_SQL = f"""
+WITH a AS ({_F}), b AS ({features_sql(DEFAULT_WINDOW, DEFAULT_SPAN, _ON_TIME_SQL)})
+SELECT a."Ticker", a."Date", b."Crossover" AS on_time_signal, a."Crossover" AS current_signal,
+       b."Close" AS on_time_close, a."Close" AS current_close
+FROM a LEFT JOIN b ON a."Ticker" = b."Ticker" AND a."Date" = b."Date"
+WHERE b."Crossover" IS DISTINCT FROM a."Crossover"
+"""

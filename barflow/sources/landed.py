@@ -27,14 +27,18 @@ EXTRA = "extra"
 BOM = "﻿"
 
 
-def read_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct file versions.
+def read_deliveries(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """File versions as delivered, some of them repeatedly; enough where only each path's newest counts."""
+    return read_table(spark, tables_dir, LANDED_TABLE).select(*(columns or ("file_path", "written_at", "content")))
+
+
+def read_landed(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Distinct file versions, whole or with some columns, which must include path and time.
 
     Rows equal in (file_path, written_at) are whole-row copies, so a plain
     ``distinct`` is exact and runs as a hash aggregate.
     """
-    files = read_table(spark, tables_dir, LANDED_TABLE)
-    return files.select("file_path", "written_at", "content").distinct()
+    return read_deliveries(spark, tables_dir, *columns).distinct()
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,8 @@ TOL = 1e-9
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (float, np.floating)):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barflow.plans import etl, extract, feed_reports, features, landed, signals
+from barflow.plans import etl, extract, feed_reports, features, landed, performance, signals
 from barflow.streaming import crossover_events as stream_events
 from barflow.streaming import quarantine as stream_quarantine
 from tests.conftest import duck
@@ -69,6 +69,13 @@ CASES = [
     (etl.preview, etl.PREVIEW_HEAD_SQL, ["run_date", "Ticker", "Date"]),
     (etl.sink_raw_csv, etl.SINK_RAW_CSV_SQL, ["run_date", "Ticker", "Date"]),
     (etl.snapshot_select, etl.SNAPSHOT_SELECT_SQL, ["run_date", "Ticker", "Date"]),
+    (etl.merged_fetch_plan, etl.MERGED_FETCH_PLAN_SQL, ["Ticker", "start_date"]),
+    (extract.snapshot_diff_all, extract.SNAPSHOT_DIFF_ALL_SQL, ["Ticker", "run_b", "Date"]),
+    (signals.signals_changed_by_revisions, signals.SIGNALS_CHANGED_BY_REVISIONS_SQL, ["Ticker", "Date"]),
+    (performance.weekly_monthly_bars, performance.WEEKLY_MONTHLY_BARS_SQL, ["Ticker", "period", "period_start"]),
+    (performance.exchange_index_daily, performance.EXCHANGE_INDEX_DAILY_SQL, ["exchange", "Date"]),
+    (performance.max_drawdown, performance.MAX_DRAWDOWN_SQL, ["Ticker"]),
+    (performance.request_correlations, performance.REQUEST_CORRELATIONS_SQL, ["request_id", "ticker_a", "ticker_b"]),
     (stream_quarantine.stream_quarantine_feed, feed_reports.QUARANTINE_FEED_ROWS_SQL,
      ["revision_id"]),
 ]
