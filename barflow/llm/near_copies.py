@@ -7,9 +7,14 @@ of times, then tells from its differing bits whether a pair is worth checking.
 Links are confirmed on the full sets.
 
 Buckets are not compared all against all. Every member meets one hub of its
-bucket, again with other hubs, and linked documents merge into components.
-Only then do the documents that stand apart from their bucket's largest
-component meet all others in it, so that no link is lost.
+bucket, and linked documents merge into components. Edited copies of one text
+resemble that text more than each other, so the hub is the member whose samples
+most others share; in later rounds, one that still stands apart.
+
+No link is lost this way. Documents that met the same hub are compared by what each
+lacks of the hub's set and adds to it, which gives their exact similarity, so only
+true links leave that comparison. Where two documents of a bucket have no hub in
+common, whoever is outside the bucket's largest component meets all others in it.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.corpus import mix, read_documents, stored, word_hashes
@@ -33,6 +38,8 @@ SKETCH_WORDS = 8
 #: Sketches of 512 bits from 128 samples differ in 57 bits on average at the limit, and in over 100 once in a million times.
 MOST_BITS = 100
 HUB_ROUNDS = 2
+#: Tasks that share the documents of one hub.
+SHARES = 16
 _SAMPLES = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -97,17 +104,61 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, items array<long>")
 
 
-def alike(a: str, b: str) -> Column:
-    """Whether two odd sketches differ in few enough bits."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= MOST_BITS
+def alike(a: str, b: str, size_a: str = "n_shingles", size_b: str = "hub_shingles") -> Column:
+    """Whether two sets may be linked: neither is too small for the other, and their odd sketches differ in few bits."""
+    return (100 * F.least(size_a, size_b) >= LIKE * F.greatest(size_a, size_b)) & (sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= MOST_BITS)
+
+
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` with both full sets."""
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("items").alias(f"items_{name}"))
+    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+
+
+def linked(shared: Column, size_a: Column, size_b: Column) -> Column:
+    """Whether two sets share enough of their union."""
+    return 100 * shared >= LIKE * (size_a + size_b - shared)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("items").alias(f"items_{name}"))
-    joined = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("items_a", "items_b"))
-    return joined.filter(100 * shared >= LIKE * (F.size("items_a") + F.size("items_b") - shared)).select("a", "b")
+    return with_sets(pairs, sets).filter(linked(shared, F.size("items_a"), F.size("items_b"))).select("a", "b")
+
+
+def met(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each hub ``a`` and document ``b``: what ``b`` lacks of the hub's set, and what it adds."""
+    return with_sets(pairs, sets).select(
+        F.col("a").alias("hub"), F.col("b").alias("id"), F.size("items_a").alias("hub_size"),
+        F.array_except("items_a", "items_b").alias("lacks"), F.array_except("items_b", "items_a").alias("adds"))
+
+
+def by_hub(meetings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between components, among the documents that met the same hub.
+
+    Two sets share what neither lacks of the hub's, and what both add. Who is in the
+    largest component of a hub's documents is compared with the others only, and
+    these come to several tasks, as one hub may have met very many.
+    """
+    named = meetings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = named.groupBy("hub", "component").count().groupBy("hub").agg(
+        F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).filter("parts > 1")
+    rows = named.join(parts.select("hub", F.col("most.component").alias("main")), "hub")
+    apart = rows.filter("component <> main").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))).alias("x")
+    others = rows.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")).alias("y")
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    size = lambda side: side("hub_size") - F.size(side("lacks")) + F.size(side("adds"))
+    shared = (x("hub_size") - F.size(x("lacks")) - F.size(y("lacks")) + F.size(F.array_intersect(x("lacks"), y("lacks")))
+              + F.size(F.array_intersect(x("adds"), y("adds"))))
+    near = (x("hub") == y("hub")) & (x("share") == y("share")) & (x("component") != y("component")) & linked(shared, size(x), size(y))
+    return apart.join(others, near).select(x("id").alias("a"), y("id").alias("b"))
+
+
+def _largest(labelled: DataFrame) -> DataFrame:
+    """The component ``main`` that has most members of each bucket, and how many, for buckets of several components."""
+    parts = labelled.groupBy("bucket", "component").count()
+    return parts.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).filter("parts > 1").select(
+        "bucket", F.col("most.component").alias("main"), F.col("most.count").alias("main_size"))
 
 
 def group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,28 +173,37 @@ def group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     rows = stored(sketched(docs), "sketches")
     firsts = stored(rows.filter("id is not null").groupBy("set_key").agg(F.min("id").alias("id")), "distinct-sets")
     distinct = rows.join(firsts.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    placed = distinct.select("id", "sketch", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = stored(placed.join(shared, "bucket", "left_semi"), "buckets")
+    placed = distinct.select("id", "n_shingles", "sketch", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    # How many meetings a document has in all its buckets tells how common its samples are.
+    members = stored(placed.join(shared, "bucket").withColumn("meetings", F.sum("n").over(Window.partitionBy("id"))).drop("n"), "buckets")
     wanted = stored(members.select("id").distinct(), "candidates")
     sets = stored(full_sets(named.join(wanted, "id", "left_semi").dropDuplicates(["id"])), "full-sets")
 
-    links = None
     labelled = members.withColumn("component", F.col("id"))
-    for turn in range(HUB_ROUNDS):
-        order = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), F.col("id").alias("a"), F.col("component").alias("hub_component"), F.col("sketch").alias("hub_sketch"))
-        hubs = labelled.groupBy("bucket").agg(F.min(order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-        pairs = labelled.join(hubs.filter("low <> high").select("bucket", "hub.*"), "bucket").filter("component <> hub_component")
-        found = confirmed(pairs.filter(alike("sketch", "hub_sketch")).select("a", F.col("id").alias("b")).distinct(), sets)
-        links = stored(found if links is None else links.union(found), "near-links")
+    meetings = groups = None
+    for _ in range(HUB_ROUNDS):
+        parted = labelled.join(_largest(labelled), "bucket")
+        apart = (F.col("component") != F.col("main")) & (F.col("main_size") > 1)
+        order = F.struct(apart.alias("apart"), F.col("meetings").alias("order"), F.col("id").alias("a"),
+                         F.col("component").alias("hub_component"), F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
+        hubs = parted.groupBy("bucket").agg(F.max(order).alias("hub")).select("bucket", "hub.*")
+        pairs = parted.join(hubs, "bucket").filter((F.col("component") != F.col("hub_component")) & alike("sketch", "hub_sketch"))
+        found = met(pairs.select("a", F.col("id").alias("b")).distinct(), sets)
+        meetings = stored(found if meetings is None else meetings.union(found), "meetings")
+        own = F.col("hub_size") - F.size("lacks")
+        links = meetings.filter(linked(own, F.col("hub_size"), own + F.size("adds"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
         groups = components(links)
         labelled = stored(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "labelled")
-
-    # Whoever is not in a bucket's largest component meets everyone there who is in another.
-    largest = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).filter("parts > 1")
-    apart = labelled.join(largest.select("bucket", F.col("most.component").alias("main")), "bucket").filter("component <> main")
-    others = labelled.select("bucket", F.col("id").alias("a"), F.col("component").alias("other"), F.col("sketch").alias("other_sketch"))
-    rest = apart.join(others.withColumnRenamed("bucket", "same"), (F.col("bucket") == F.col("same")) & (F.col("component") != F.col("other")) & alike("sketch", "other_sketch"))
+    links = links.union(by_hub(meetings, groups))
+
+    # Without a hub in common, whoever is not in a bucket's largest component meets everyone there who is in another.
+    known = meetings.select("id", "hub").union(meetings.select(F.col("hub").alias("id"), "hub")).groupBy("id").agg(F.collect_set("hub").alias("hubs"))
+    parted = labelled.join(_largest(labelled), "bucket").join(known, "id", "left").withColumn("hubs", F.coalesce("hubs", F.array().cast("array<long>")))
+    others = parted.select(F.col("bucket").alias("same"), F.col("id").alias("a"), F.col("component").alias("other"), F.col("hubs").alias("other_hubs"),
+                           F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
+    rest = parted.filter("component <> main").join(others, (F.col("bucket") == F.col("same")) & (F.col("component") != F.col("other"))
+                                                   & alike("sketch", "hub_sketch") & ~F.arrays_overlap("hubs", "other_hubs"))
     last = confirmed(rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct(), sets)
     groups = components(links.union(last))
 
