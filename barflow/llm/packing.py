@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.bpe import count_tokens, published_vocabulary
+from barflow.llm.bpe import published_vocabulary
 from barflow.llm.corpus import read_documents, stored
+from barflow.llm.token_counts import count_tokens
 
 LENGTHS = (512, 1024, 2048, 4096)
 #: Pieces a shard holds on average; a shard is packed in one task.
