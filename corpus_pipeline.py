@@ -24,11 +24,22 @@ def rule_abiding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return filter_computed(rules.ledger(docs), rules.passes(rules.POLICIES["v1"])).select(*docs.columns)
 
 
+def told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, and a column that differs for all their rows and rises with the id.
+
+    That is the id itself, unless some rows share an id or have none; then all rows
+    are put in order and numbered.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs, "doc_id"
+    return stored(numbered(docs, out="_row"), "numbered"), "_row"
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, one row even if its id occurs twice or is null."""
-    rows = stored(numbered(docs, out="_row"), "numbered")
-    kept = near_copies.group(rows, key="_row").filter("kept").select("_row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, key = told_apart(docs)
+    kept = near_copies.group(rows, key=key).filter("kept").select(key)
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,10 +48,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     A character that loses some of its bytes goes as a whole. Rows count one by
     one, as different texts may share an id or have none.
     """
-    rows = stored(numbered(docs, out="_place"), "numbered")
+    rows, key = told_apart(docs)
     text = F.try_validate_utf8(F.col("kept_bytes").cast("string"))
     cleaned = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", ""))
-    cut = passages.remove_repeats(rows, key="_place").withColumn("text", cleaned).withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = passages.remove_repeats(rows, key=key).withColumn("text", cleaned).withColumn("n_chars", F.char_length("text").cast("long"))
     return filter_computed(cut, F.col("text") != "").select(*docs.columns)
 
 
