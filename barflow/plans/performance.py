@@ -138,7 +138,8 @@ def correlations(returns: DataFrame, requested: DataFrame) -> DataFrame:
     side = lambda name, x: rows.select("request_id", DATE, F.col(TICKER).alias(name), F.col(DAILY_RETURN).alias(x))
     met = side("ticker_a", "x").join(side("ticker_b", "y"), ["request_id", DATE]).where(F.col("ticker_a") < F.col("ticker_b"))
     pairs = met.groupBy("request_id", "ticker_a", "ticker_b").agg(
-        F.count("*").alias("n"), F.corr("x", "y").alias("r"), ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"))
+        F.count("*").alias("n"), F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"))
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))
     return pairs.where(F.col("n") >= 2).select("request_id", "ticker_a", "ticker_b", "n", F.when(F.col("varies"), bounded).alias("correlation"))
 
