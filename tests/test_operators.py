@@ -121,5 +121,17 @@ def test_features_plan_has_two_shuffles_and_pruned_scan(spark, tiny_dir):
 
 
 def test_top_movers_limits_before_the_shuffle(spark, tiny_dir):
-    plan = plan_text(signals.top_movers_daily(spark, tiny_dir))
-    assert "WindowGroupLimit" in plan
+    """Once for the current bars and once for each day's movers, before and after their shuffles."""
+    current = plan_text(signals.return_stats(spark, tiny_dir)).count("WindowGroupLimit")
+    assert plan_text(signals.top_movers_daily(spark, tiny_dir)).count("WindowGroupLimit") == 2 * current > 0
+
+
+def test_jobs_on_returns_compute_no_averages(spark, tiny_dir):
+    plans = {job: plan_text(job(spark, tiny_dir)).lower() for job in (
+        signals.crossover_events, signals.return_stats, signals.top_movers_daily, signals.approx_return_percentiles, signals.beta_to_index)}
+    assert [job for job, plan in plans.items() if "power" in plan] == [signals.crossover_events]
+    assert not [job for job, plan in plans.items() if "pandas" in plan or "arrow" in plan]
+
+
+def test_signal_changes_reuse_the_features_shuffle(spark, tiny_dir):
+    assert plan_text(signals.crossover_events(spark, tiny_dir)).count("Exchange hashpartitioning") == 2
