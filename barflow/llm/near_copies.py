@@ -165,8 +165,9 @@ def group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``key, n_shingles, component_id, kept`` for every row of ``df``.
 
     ``component_id`` is the smallest key that a chain of links reaches. Rows
-    without words link with nothing. Rows that repeat a key share its result;
-    a row with a null key stands alone, is kept and has no component.
+    without words link with nothing. Keys should differ: of several texts under one
+    key, only those equal to others are sure to be grouped. A row with a null key
+    stands alone, is kept and has no component.
     """
     docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     named = docs.filter("id is not null")
