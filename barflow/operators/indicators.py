@@ -100,15 +100,13 @@ def with_rolling_average(df: DataFrame, window: int | str = 30, close: str = CLO
     return df.withColumn(out, rolling_mean(finite_or_null(close), window, partition))
 
 
-def _segment_rows(span: int | str) -> Column:
+def _segment_rows(span: int | str) -> int | Column:
     """Known values per segment: a power of two, so that similar spans share their segments."""
     if isinstance(span, str):
         s = F.col(f"`{span}`")
         rows = F.pow(F.lit(2.0), F.ceil(F.log2(SEGMENT_DECAY / F.log((s + 1) / (s - 1)))))
         return F.when(s == 1, F.lit(1)).otherwise(rows.cast("long"))
-    if span == 1:
-        return F.lit(1)
-    return F.lit(2 ** math.ceil(math.log2(SEGMENT_DECAY / math.log((span + 1) / (span - 1)))))
+    return 1 if span == 1 else 2 ** math.ceil(math.log2(SEGMENT_DECAY / math.log((span + 1) / (span - 1))))
 
 
 def with_emas(df: DataFrame, spans: Mapping[str, int | str], close: str = CLOSE,
@@ -129,21 +127,28 @@ def with_emas(df: DataFrame, spans: Mapping[str, int | str], close: str = CLOSE,
     x, past = F.col(f"`{close}`"), _by_ticker(partition).rowsBetween(begin, 0)
     out = df.withColumn(close, finite_or_null(close))
     out = out.withColumns({"__nth": F.count(x).over(past), "__low": F.min(x).over(past), "__high": F.max(x).over(past)})
+    sharing: dict[int | str, dict[str, int | str]] = {}  # spans by the length of their segments
     for name, span in spans.items():
-        alpha = 2.0 / (F.col(f"`{span}`") + 1) if isinstance(span, str) else F.lit(ema_alpha(span))
-        rows, rest = _segment_rows(span), F.lit(1.0) - alpha
+        sharing.setdefault(span if isinstance(span, str) else _segment_rows(span), {})[name] = span
+    segment = Window.partitionBy(*keys, "__segment").orderBy(DATE).rowsBetween(begin, 0)
+    series = Window.partitionBy(*keys).orderBy("__segment", DATE)
+    for group in sharing.values():
+        size = _segment_rows(next(iter(group.values())))
+        rows = F.lit(size) if isinstance(size, int) else size
         out = out.withColumn("__segment", F.floor((F.col("__nth") - 1) / rows))
         age = (F.col("__nth") - 1) % rows  # of the segment's first value
-        segment = Window.partitionBy(*keys, "__segment").orderBy(DATE).rowsBetween(begin, 0)
-        series = Window.partitionBy(*keys).orderBy("__segment", DATE)
-        share = F.when(F.col("__nth") == 1, F.lit(1.0)).otherwise(alpha)
-        out = out.withColumn("__own", F.pow(rest, age) * F.sum(share * x / F.pow(rest, age)).over(segment))
-        ended = F.when(x.isNotNull() & (age == rows - 1), F.col("__own"))
-        out = out.withColumn("__before", F.last(ended, ignorenulls=True).over(series.rowsBetween(begin, -1)))
-        y = F.when(x.isNotNull(), F.col("__own") + F.pow(rest, age + 1) * F.coalesce("__before", F.lit(0.0)))
-        y = F.last(y, ignorenulls=True).over(series.rowsBetween(begin, 0))
-        out = out.withColumn(name, F.when(F.col("__low") == F.col("__high"), F.col("__low")).otherwise(y))
-    return out.drop("__nth", "__low", "__high", "__segment", "__own", "__before")
+        alphas = {n: 2.0 / (F.col(f"`{s}`") + 1) if isinstance(s, str) else F.lit(ema_alpha(s)) for n, s in group.items()}
+        weight = {n: F.pow(F.lit(1.0) - alpha, age) for n, alpha in alphas.items()}
+        share = {n: F.when(F.col("__nth") == 1, F.lit(1.0)).otherwise(alpha) for n, alpha in alphas.items()}
+        out = out.withColumns({f"__own_{n}": weight[n] * F.sum(share[n] * x / weight[n]).over(segment) for n in group})
+        ended = x.isNotNull() & (age == rows - 1)
+        out = out.withColumns({f"__before_{n}": F.last(F.when(ended, F.col(f"__own_{n}")), ignorenulls=True).over(series.rowsBetween(begin, -1)) for n in group})
+        known = {n: F.when(x.isNotNull(), F.col(f"__own_{n}") + weight[n] * (F.lit(1.0) - alpha) * F.coalesce(f"__before_{n}", F.lit(0.0)))
+                 for n, alpha in alphas.items()}
+        flat = F.col("__low") == F.col("__high")
+        out = out.withColumns({n: F.when(flat, F.col("__low")).otherwise(F.last(y, ignorenulls=True).over(series.rowsBetween(begin, 0))) for n, y in known.items()})
+        out = out.drop(*[f"__{c}_{n}" for c in ("own", "before") for n in group])
+    return out.drop("__nth", "__low", "__high", "__segment")
 
 
 def with_ema(df: DataFrame, spans: Sequence[int] = (14,), close: str = CLOSE,
