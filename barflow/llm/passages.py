@@ -13,6 +13,7 @@ nothing has to be compared across its limits.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -29,13 +30,18 @@ CHUNK = 2_000_000
 #: Places around one anchor that a task compares; those of more frequent anchors are spread by whole windows.
 HOT_ANCHOR = 200_000
 #: The table of repeated anchors that every task gets has so many bits at most. A full table lets more places through to the sort, with the same result.
-FILTER_BITS = 28
+FILTER_BITS = 29
+#: Places that one range holds on average, at most.
+RANGE_PLACES = 500_000
 #: Documents whose anchors set the limits of the ranges.
 SAMPLED = 2_000
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Windows of several texts grouped by anchor: all bytes, first and last window start, anchor, hash and text number."""
+    """Windows of several texts grouped by anchor: all bytes, first and last window start, anchor, hash and text number.
+
+    An anchor has the smallest of many hash values; what is returned is mixed again, so that it spreads over all numbers.
+    """
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     nothing = np.zeros(0, dtype=np.int64)
@@ -63,7 +69,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         return data, nothing, nothing, nothing, nothing.astype(np.uint64), nothing
     new = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     last = np.concatenate([new[1:], [len(starts)]]) - 1
-    return data, starts[new], starts[last], place[new], hashes[place[new]], owner[new]
+    return data, starts[new], starts[last], place[new], mix(hashes[place[new]]), owner[new]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
@@ -274,8 +280,10 @@ def _single_windows(places: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     """Byte ranges ``id, start, stop`` of ``docs(id, text)`` that an earlier passage repeats; ranges may overlap."""
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places, crowded = _places(docs, _anchor_counts(docs), _limits(docs, n), hot_anchor)
+    repeated = _anchor_counts(docs)
+    total = repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    n = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / RANGE_PLACES))
+    places, crowded = _places(docs, repeated, _limits(docs, n), hot_anchor)
     found = _compared(places.filter("part >= 0").repartitionById(n, F.col("part")).sortWithinPartitions(F.expr(LEAD)))
     return found.union(_single_windows(places.filter("part < 0"))) if crowded else found
 

@@ -11,6 +11,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -66,6 +67,17 @@ def test_repeated_passages_go(odd_documents, odd_texts):
             assert found[i]["kept_bytes"] == bytes(b for k, b in enumerate(data) if k not in gone)
 
 
+def test_few_places_pass_the_table_of_repeated_anchors():
+    rng = random.Random(3)
+    text = lambda n: " ".join(str(rng.randrange(10**9)) for _ in range(n)).encode()
+    repeated, others = (passages.anchors([text(20_000)])[4] for _ in range(2))
+    table = np.zeros(1 << 12, dtype=np.uint64)  # 2**18 bits for about 6,000 anchors
+    slots = repeated >> np.uint64(64 - 18)
+    np.bitwise_or.at(table, slots >> np.uint64(6), np.uint64(1) << (slots & np.uint64(63)))
+    assert passages._among((table, 18), repeated).all()
+    assert passages._among((table, 18), others).mean() < 0.04
+
+
 def test_near_copies_meet(odd_documents, odd_texts):
     found = by_id(near_copies.group(odd_documents))
     base = odd_texts[5][0]
