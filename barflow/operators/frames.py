@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,6 +10,18 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from barflow.schema import DATE, TICKER
 
+#: Rows per task of a chain of windows. Each window of the chain may hold a sorted copy of them.
+TASK_ROWS = 200_000
+
+
+def deal_out(df: DataFrame, rows: int, keys: Sequence[str]) -> DataFrame:
+    """Bring rows with the same keys together, in as many partitions as ``rows``, their number, needs.
+
+    The number of partitions grows with the table, so the memory of one task does not.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, math.ceil(rows / TASK_ROWS)), *[F.col(f"`{k}`") for k in keys])
+
 
 def filter_tickers(df: DataFrame, tickers: str | Sequence[str] | DataFrame) -> DataFrame:
     """Keep the listed tickers. A single string is one ticker (a comma does not split it).

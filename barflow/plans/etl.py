@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from barflow.operators.clean import bfill_volume, clean_bars, ffill_prices
-from barflow.operators.frames import filter_tickers, preview_head
+from barflow.operators.frames import deal_out, filter_tickers, preview_head
 from barflow.operators.ranges import merge_ranges
-from barflow.operators.snapshots import read_snapshot_rows, store_snapshots, write_snapshots
+from barflow.operators.snapshots import read_manifest, read_snapshot_rows, store_snapshots, write_snapshots
 from barflow.plans.extract import (EXTRACT_ALL_REQUESTS_SQL, SNAPSHOT_ROWS_SQL, build_snapshots,
                                    extract_all, newest_runs)
 from barflow.plans.features import bar_columns, features_sql, transform_bars
@@ -81,17 +81,20 @@ def with_request_values(raw: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def transform_runs(raw: DataFrame, window: int | str = DEFAULT_WINDOW, span: int | str = DEFAULT_SPAN,
-                   fill_scope: str = "ticker") -> DataFrame:
+                   fill_scope: str = "ticker", rows: int | None = None) -> DataFrame:
     """Features of every run label's bars; each run is filled and computed on its own.
 
     ``window`` and ``span`` may name columns that hold each request's own values.
     With ``fill_scope="panel"`` gaps are filled across the tickers of a request, in
-    the order of ``ticker_pos``.
+    the order of ``ticker_pos``. ``rows``, the number of bars if it is known, sets
+    how many tasks share the work.
     """
     keep = [c for c in (window, span) if isinstance(c, str)]
     if fill_scope == "panel":
         raw = clean_bars(raw, "panel", "ticker_pos", (RUN_DATE, "request_id"))
     bars = raw.select(RUN_DATE, *keep, *[F.col(f"`{c}`") for c in BAR_COLUMNS])
+    if rows is not None:
+        bars = deal_out(bars, rows, (RUN_DATE, TICKER))
     # After a panel fill, only gaps remain that no ticker of the panel can fill.
     out = transform_bars(bars, window, span, group=(RUN_DATE,))
     return out.select(*features_schema(window, span).fieldNames())
@@ -178,7 +181,8 @@ def transform_pipeline(spark: SparkSession, tables_dir: str, run_date: str | Non
     """Extract every run (or one), then fill and compute its features with its requests' windows and spans."""
     root, requests = _extract_to_csv(spark, tables_dir, run_date)
     raw = with_request_values(read_raw_csv(spark, root, run_date), requests)
-    return transform_runs(raw, OWN_WINDOW, OWN_SPAN, fill_scope)
+    rows = read_manifest(spark, root).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    return transform_runs(raw, OWN_WINDOW, OWN_SPAN, fill_scope, rows)
 
 
 def etl_pipeline(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:

@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.operators import frames
 from barflow.operators.frames import (filter_date_range, filter_tickers, flatten_columns,
                                       preview_head, union_by_name)
-from barflow.plans.etl import (load_features, read_raw_csv, transform_runs, write_features_csv,
-                               write_raw_csv)
+from barflow.plans.etl import (load_features, read_raw_csv, transform_pipeline, transform_runs,
+                               write_features_csv, write_raw_csv)
 
 RAW = ("Date date, Ticker string, Open double, High double, Low double, Close double, "
        "`Adj Close` double, Volume long, request_id long, revision_id long, run_date string")
@@ -52,6 +53,11 @@ def test_features_round_trip(spark, raw, tmp_path, include_keys):
     assert sorted(back.collect()) == sorted(expected.collect())
 
 
+def test_tasks_grow_with_the_bars(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 50)
+    assert transform_pipeline(spark, tiny_dir).rdd.getNumPartitions() > 8
+
+
 def test_preview_is_earliest_rows_of_first_ticker(spark, raw):
     rows = preview_head(transform_runs(raw, 2, 2)).collect()
     assert [(r.Ticker, r.Date.day) for r in rows] == [("0700", d) for d in range(1, 6)]
