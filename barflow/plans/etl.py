@@ -101,9 +101,12 @@ def transform_runs(raw: DataFrame, window: int | str = DEFAULT_WINDOW, span: int
 
 
 def write_features_csv(features: DataFrame, root: str, include_keys: bool = True) -> None:
-    """Write one features folder per run label, with or without the (Date, Ticker) keys."""
+    """Write one features folder per run label, with or without the (Date, Ticker) keys.
+
+    A run's rows come together first, so that its folder has as few files as their size needs.
+    """
     out = features if include_keys else features.drop(DATE, TICKER)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.hint("rebalance", RUN_DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(RUN_DATE).option("header", True).csv(root))
 
 

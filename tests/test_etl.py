@@ -53,6 +53,11 @@ def test_features_round_trip(spark, raw, tmp_path, include_keys):
     assert sorted(back.collect()) == sorted(expected.collect())
 
 
+def test_a_run_is_written_to_one_file_however_many_tasks_hold_it(spark, raw, tmp_path):
+    write_features_csv(transform_runs(raw, 2, 2).repartition(5), str(tmp_path))
+    assert len([*tmp_path.glob("run_date=*/*.csv")]) == 1
+
+
 def test_tasks_grow_with_the_bars(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(frames, "TASK_ROWS", 50)
     assert transform_pipeline(spark, tiny_dir).rdd.getNumPartitions() > 8
