@@ -48,8 +48,10 @@ def _writer(df: DataFrame, fmt: str, partition: Sequence[str]):
 
 
 def _add_to_manifest(manifest: DataFrame, root: str) -> None:
+    # The rows are few but their folders are not: a fixed number of tasks shares the folders.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (manifest.select(*MANIFEST_SCHEMA.fieldNames()).withColumn("stored_at", F.current_timestamp())
-     .repartition(RUN_DATE).write.mode("append").partitionBy(RUN_DATE).parquet(f"{root}/{MANIFEST_DIR}"))
+     .repartition(tasks, RUN_DATE).write.mode("append").partitionBy(RUN_DATE).parquet(f"{root}/{MANIFEST_DIR}"))
 
 
 def write_snapshots(rows: DataFrame, manifest: DataFrame, root: str, fmt: str = "parquet") -> None:

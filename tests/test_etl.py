@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barflow.operators import frames
 from barflow.operators.frames import (filter_date_range, filter_tickers, flatten_columns,
                                       preview_head, union_by_name)
+from barflow.operators.snapshots import _add_to_manifest
 from barflow.plans.etl import (load_features, read_raw_csv, transform_pipeline, transform_runs,
                                write_features_csv, write_raw_csv)
 
@@ -63,6 +64,13 @@ def test_tasks_grow_with_the_bars(spark, tiny_dir, monkeypatch):
     assert transform_pipeline(spark, tiny_dir).rdd.getNumPartitions() > 8
 
 
+def test_several_tasks_write_the_folders_of_a_manifest(spark, tmp_path):
+    manifest = spark.range(40).selectExpr("'A' AS Ticker", "id AS request_id", "1L AS rows", "concat('run', id) AS run_date")
+    _add_to_manifest(manifest, str(tmp_path))
+    files = [*tmp_path.glob("manifest/run_date=*/*.parquet")]
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_preview_is_earliest_rows_of_first_ticker(spark, raw):
     rows = preview_head(transform_runs(raw, 2, 2)).collect()
     assert [(r.Ticker, r.Date.day) for r in rows] == [("0700", d) for d in range(1, 6)]
