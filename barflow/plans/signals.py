@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barflow.functions.dates import MICROS_PER_DAY, utc_midnight_micros
 from barflow.operators.clean import clean_bars
+from barflow.operators.frames import deal_out
 from barflow.operators.indicators import TIE, crossover, rolling_mean, with_ema
 from barflow.plans.features import (CLEAN_BARS_SQL, CLOSE_ONLY, CURRENT_BARS_SQL, FEATURES_ALL_TICKERS_SQL as _F,
                                     current_features, features_sql, transform_bars)
@@ -220,7 +221,7 @@ def changed_by_revisions(versions: DataFrame) -> DataFrame:
     bars = versions.groupBy(TICKER, DATE).agg(F.max(version).alias("now"), F.max(F.when(in_time, version)).alias("then"))
     line = lambda name: F.struct(F.lit(name).alias("timeline"), F.col(f"{name}.{CLOSE}").alias(CLOSE))
     lines = F.array_compact(F.array(line("now"), F.when(F.col("then").isNotNull(), line("then"))))
-    features = transform_bars(bars.select(TICKER, DATE, F.inline(lines)).repartition(TICKER), group=("timeline",))
+    features = transform_bars(deal_out(bars.select(TICKER, DATE, F.inline(lines)), versions.count(), (TICKER,)), group=("timeline",))
     value = lambda name, c: F.max(F.when(F.col("timeline") == name, F.col(c)))
     days = features.groupBy(TICKER, DATE).agg(
         value("then", CROSSOVER).alias("on_time_signal"), value("now", CROSSOVER).alias("current_signal"),

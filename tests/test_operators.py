@@ -8,6 +8,7 @@ import random
 import pandas as pd
 import pytest
 
+from barflow.operators import frames
 from barflow.operators.asof import asof_latest
 from barflow.operators.quality import split_by_rules
 from barflow.operators.snapshots import read_manifest, read_snapshot_rows, write_snapshots
@@ -17,6 +18,11 @@ from barflow.sources.provider import fetch_bars
 UTC = dt.timezone.utc
 
 
+def test_tasks_of_both_timelines_grow_with_the_feed(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 50)
+    assert signals.signals_changed_by_revisions(spark, tiny_dir).rdd.getNumPartitions() > 8
+
+
 def test_asof_matches_brute_force(spark):
     rng = random.Random(11)
     base = dt.datetime(2024, 1, 1, tzinfo=UTC)
