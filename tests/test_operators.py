@@ -18,9 +18,13 @@ from barflow.sources.provider import fetch_bars
 UTC = dt.timezone.utc
 
 
-def test_tasks_of_both_timelines_grow_with_the_feed(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(frames, "TASK_ROWS", 50)
-    assert signals.signals_changed_by_revisions(spark, tiny_dir).rdd.getNumPartitions() > 8
+def test_tasks_of_both_timelines_grow_with_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 1)
+    day = dt.date(2024, 1, 1)
+    versions = spark.createDataFrame([(i, "A", day + dt.timedelta(i), 1.0 + i, dt.datetime(2024, 3, 1, tzinfo=UTC)) for i in range(20)],
+                                     "revision_id long, Ticker string, Date date, Close double, published_at timestamp")
+    changed = signals.changed_by_revisions(versions)
+    assert changed.rdd.getNumPartitions() == changed.count() == 20
 
 
 def test_asof_matches_brute_force(spark):
