@@ -59,9 +59,17 @@ def test_a_run_is_written_to_one_file_however_many_tasks_hold_it(spark, raw, tmp
     assert len([*tmp_path.glob("run_date=*/*.csv")]) == 1
 
 
-def test_tasks_grow_with_the_bars(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(frames, "TASK_ROWS", 50)
-    assert transform_pipeline(spark, tiny_dir).rdd.getNumPartitions() > 8
+def test_tasks_grow_with_the_bars(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 1)
+    day, run = dt.date(2023, 1, 1), dt.datetime(2023, 3, 1)
+    spark.createDataFrame([(i, "A", day + dt.timedelta(i), 1.0, 1.0, 1.0, 1.0, 1.0, 5, run) for i in range(20)],
+                          "revision_id long, ticker string, bar_date date, open_price double, high_price double, low_price double, "
+                          "close_price double, adj_close double, volume long, published_at timestamp").write.parquet(f"{tmp_path}/bar_revisions.parquet")
+    spark.createDataFrame([(1, run, ["A"], day, day + dt.timedelta(30), 3, 3)],
+                          "request_id long, requested_at timestamp, tickers array<string>, start_date date, end_date date, "
+                          "roll_avg_days int, ema_span int").write.parquet(f"{tmp_path}/fetch_requests.parquet")
+    features = transform_pipeline(spark, str(tmp_path))
+    assert features.rdd.getNumPartitions() == features.count() == 20
 
 
 def test_several_tasks_write_the_folders_of_a_manifest(spark, tmp_path):
