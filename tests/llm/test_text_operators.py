@@ -110,6 +110,27 @@ def test_language_model_scores(odd_documents, odd_texts):
     assert found[14]["score"] > -0.5 * 8 * math.log10(2) * len(odd_texts[14][1])
 
 
+def test_language_model_heeds_the_order_of_words(spark):
+    rng = random.Random(3)
+    pairs = [("red", "apple"), ("deep", "river"), ("old", "castle"), ("quick", "falcon"), ("warm", "bread"), ("tall", "tower")]
+    phrase = lambda n: [w for _ in range(n) for w in rng.choice(pairs)]
+    known = phrase(100)
+    mixed = rng.sample(known, len(known))
+    texts = [" ".join(phrase(100)) for _ in range(200)] + [" ".join(known), " ".join(mixed)]
+    found = by_id(mixing.score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), F.col("doc_id") < 200))
+    assert math.isclose(found[200]["base_score"], found[201]["base_score"], rel_tol=1e-9)
+    # Every second word follows from the one before, which saves most of its cost.
+    assert found[200]["score"] > 0.7 * found[200]["base_score"] > found[201]["score"]
+
+
+def test_spelled_words_score_by_their_letters(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "VOCABULARY", 2)
+    texts = ["the singing the ringing the swinging"] * 50 + ["the bringing", "the xqzvkjwp", "the ringing"]
+    found = by_id(mixing.score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), F.col("doc_id") < 50))
+    assert found[52]["score"] > found[50]["score"] > found[51]["score"]
+    assert [found[i]["n_known"] for i in (50, 51, 52)] == [2, 2, 3]
+
+
 def test_quality_model_tells_classes_apart(spark):
     texts = [(i, ("calm words about rivers and hills %d " % i) * 3 if i % 2 else "BUY### NOW$$$ %d " % i * 5) for i in range(400)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
