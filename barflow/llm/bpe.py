@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole texts with a published vocabulary.
 
-The distinct words of each batch go into a trie. A depth-first walk gives every
-prefix its last token, so a prefix that many words share is encoded once, and a
-word's tokens follow by stepping back from its end. This works because the
+The distinct words of each batch are taken in order. Every prefix of a word gets its
+last token, so a prefix that many words share is encoded once, and a word's tokens
+follow by stepping back from its end. This works because the
 encoding of a prefix is the encoding of a shorter prefix plus one last token,
 and exactly one such pair has a boundary that no merge crosses.
 """
@@ -51,7 +51,7 @@ class WordEncoder:
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(pattern)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.bytes = {chr(b): s for b, s in enumerate(_byte_symbols())}
+        self.bytes = dict(enumerate(_byte_symbols()))
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.ranks = {pair: i for i, pair in enumerate(merges)}
         self.parts: dict[str, tuple[str, str]] = {}
@@ -98,38 +98,42 @@ class WordEncoder:
         return self.apart[pair]
 
     def learn(self, words: set[str]) -> dict[str, list[int]]:
-        """Encode words by one walk over the trie of their symbols."""
-        root: dict = {}
-        for word in words:
-            symbols = [*map(self.bytes.__getitem__, word.encode().decode("latin-1"))]
-            node = root
-            for s in symbols[:-1]:
-                node = node.setdefault(s, {})
-            node[symbols[-1] + END] = word
-        vocab, found = self.vocab, {}
-        last: list[str] = [""]  # last[i]: the token that ends the first i symbols of the path
-        todo = [(child, s, 1) for s, child in root.items()]
-        while todo:
-            node, prefix, depth = todo.pop()
-            del last[depth:]
-            last.append(self.last_token(prefix, last, depth))
-            if isinstance(node, str):
-                ids, at = [], depth
-                while at:
-                    ids.append(vocab[last[at]])
-                    at -= len(last[at].removesuffix(END))
-                found[node] = ids[::-1]
-            else:
-                todo += [(child, prefix + s, depth + 1) for s, child in node.items()]
+        """Encode words in order, so that each starts from what it shares with the one before."""
+        vocab, apart, longest, found = self.vocab, self.apart, self.longest, {}
+        before = ""
+        # For the first i symbols of a word: their last token, its id and where it starts.
+        last, numbers, starts = [""], [0], [0]
+        for word in sorted(words):
+            symbols = word.encode().decode("latin-1").translate(self.bytes)
+            size, depth = len(symbols), 0
+            for a, b in zip(symbols[:-1], before):
+                if a != b:
+                    break
+                depth += 1
+            before = symbols[:-1]
+            del last[depth + 1:], numbers[depth + 1:], starts[depth + 1:]
+            for stop in range(depth + 1, size + 1):
+                prefix = symbols[:stop] if stop < size else symbols + END
+                for start in range(stop - longest if stop > longest else 0, stop):
+                    token = prefix[start:]
+                    if token in vocab:
+                        if not start:
+                            break
+                        pair = (last[start], token)
+                        if apart[pair] if pair in apart else self.stay_apart(*pair):
+                            break
+                else:
+                    raise ValueError(f"no token ends {prefix!r}")
+                last.append(token)
+                numbers.append(vocab[token])
+                starts.append(start)
+            ids, at = [], size
+            while at:
+                ids.append(numbers[at])
+                at = starts[at]
+            found[word] = ids[::-1]
         return found
 
-    def last_token(self, prefix: str, last: list[str], depth: int) -> str:
-        for start in range(max(0, depth - self.longest), depth):
-            token = prefix[start:]
-            if token in self.vocab and (not start or self.stay_apart(last[start], token)):
-                return token
-        raise ValueError(f"no token ends {prefix!r}")
-
     def split(self, text: str) -> list[str]:
         """A text in its normal form, cut at blanks; special tokens stay whole.
 
@@ -193,7 +197,7 @@ def encode(df: DataFrame, vocabulary: dict, text: str = "text", out: str = "toke
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(shared.value)
-        gc.disable()  # the tries hold no cycles, and scanning them takes longer than building them
+        gc.disable()  # the tables hold no cycles, and scanning them takes longer than filling them
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
