@@ -11,10 +11,11 @@ bucket, and linked documents merge into components. Edited copies of one text
 resemble that text more than each other, so the hub is the member whose samples
 most others share; in later rounds, one that still stands apart.
 
-No link is lost this way. Documents that met the same hub are compared by what each
-lacks of the hub's set and adds to it, which gives their exact similarity, so only
-true links leave that comparison. Where two documents of a bucket have no hub in
-common, whoever is outside the bucket's largest component meets all others in it.
+No link is lost this way. What is left in small buckets is compared pair by pair. In
+crowded buckets that would grow with the square of a group's size, so shingles tell
+who can be linked: of two copies with many edits, each has shingles that few others
+hold, too many for a link unless they share some. Pairs that share rare shingles are
+found through these; without them, both must consist mostly of common ones.
 """
 
 from __future__ import annotations
@@ -38,8 +39,11 @@ SKETCH_WORDS = 8
 #: Sketches of 512 bits from 128 samples differ in 57 bits on average at the limit, and in over 100 once in a million times.
 MOST_BITS = 100
 HUB_ROUNDS = 2
-#: Tasks that share the documents of one hub.
-SHARES = 16
+#: Buckets with more documents are crowded.
+CROWD = 32
+#: A shingle is rare if at most so many documents of crowded buckets hold it.
+RARE = 16
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _SAMPLES = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -51,16 +55,17 @@ def shingles(text: str | None) -> np.ndarray:
     width = min(SHINGLE, len(words))
     joined = np.zeros(len(words) - width + 1, dtype=np.uint64)
     for i in range(width):
-        joined = mix(joined * np.uint64(3) + words[i:len(words) - width + 1 + i])
-    return np.unique(joined)
+        joined = joined * _STEP + words[i:len(words) - width + 1 + i]
+    return np.unique(mix(joined))
 
 
 def samples(values: np.ndarray) -> np.ndarray:
     """The least of the set's values under each of 128 hash functions."""
     least = np.full(BANDS * ROWS, 2**64 - 1, dtype=np.uint64)
-    for at in range(0, len(values), 4096):
-        part = values[at:at + 4096, None] * _SAMPLES
-        np.minimum(least, (part ^ (part >> np.uint64(32))).min(axis=0), out=least)
+    for at in range(0, len(values), 512):
+        part = values[at:at + 512, None] * _SAMPLES
+        part ^= part >> np.uint64(32)
+        np.minimum(least, part.min(axis=0), out=least)
     return least
 
 
@@ -121,44 +126,76 @@ def linked(shared: Column, size_a: Column, size_b: Column) -> Column:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+    """The pairs ``(a, b)``, and whether their full sets are similar enough."""
     shared = F.size(F.array_intersect("items_a", "items_b"))
-    return with_sets(pairs, sets).filter(linked(shared, F.size("items_a"), F.size("items_b"))).select("a", "b")
+    return with_sets(pairs, sets).select("a", "b", linked(shared, F.size("items_a"), F.size("items_b")).alias("linked"))
 
 
-def met(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each hub ``a`` and document ``b``: what ``b`` lacks of the hub's set, and what it adds."""
-    return with_sets(pairs, sets).select(
-        F.col("a").alias("hub"), F.col("b").alias("id"), F.size("items_a").alias("hub_size"),
-        F.array_except("items_a", "items_b").alias("lacks"), F.array_except("items_b", "items_a").alias("adds"))
+def ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def by_hub(meetings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between components, among the documents that met the same hub.
+def rare_shingles(crowd: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles that few documents of ``crowd(id, component)`` hold, one row per holder."""
+    items = sets.join(crowd, "id").select("id", "component", F.explode("items").alias("item"))
+    return items.join(items.groupBy("item").agg(F.count("*").alias("holders")).filter(F.col("holders") <= RARE), "item")
 
-    Two sets share what neither lacks of the hub's, and what both add. Who is in the
-    largest component of a hub's documents is compared with the others only, and
-    these come to several tasks, as one hub may have met very many.
+
+def sharing_rare(rare: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` between components that share rare shingles, and enough of them if all common ones agree."""
+    side = lambda name: rare.filter("holders > 1").select("item", F.col("id").alias(name), F.col("component").alias(f"component_{name}"))
+    shared = side("a").join(side("b"), "item").filter("a < b and component_a <> component_b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    size = lambda name: sizes.select(F.col("id").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("common").alias(f"common_{name}"))
+    most = F.col("shared") + F.least("common_a", "common_b")
+    return shared.join(size("a"), "a").join(size("b"), "b").filter(linked(most, F.col("size_a"), F.col("size_b"))).select("a", "b")
+
+
+def mostly_common(parted: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of crowded documents in one bucket that can be linked without sharing a rare shingle.
+
+    Both must then have enough common shingles for the union of the two. That leaves
+    the longer one a range of sizes for the shorter, which is joined by classes of size.
     """
-    named = meetings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = named.groupBy("hub", "component").count().groupBy("hub").agg(
-        F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).filter("parts > 1")
-    rows = named.join(parts.select("hub", F.col("most.component").alias("main")), "hub")
-    apart = rows.filter("component <> main").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))).alias("x")
-    others = rows.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")).alias("y")
-    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    size = lambda side: side("hub_size") - F.size(side("lacks")) + F.size(side("adds"))
-    shared = (x("hub_size") - F.size(x("lacks")) - F.size(y("lacks")) + F.size(F.array_intersect(x("lacks"), y("lacks")))
-              + F.size(F.array_intersect(x("adds"), y("adds"))))
-    near = (x("hub") == y("hub")) & (x("share") == y("share")) & (x("component") != y("component")) & linked(shared, size(x), size(y))
-    return apart.join(others, near).select(x("id").alias("a"), y("id").alias("b"))
+    size_class = lambda n: F.floor(20 * F.log(n)).cast("int")
+    n, common = F.col("n_shingles"), F.col("common")
+    most = F.least(n, F.floor((100 + LIKE) * common / LIKE) - n)
+    least = F.ceil(LIKE * n / 100)
+    rows = parted.filter("common is not null").withColumn("apart", F.col("component") != F.col("main"))
+    short = rows.filter((100 + LIKE) * common >= 2 * LIKE * n).withColumn("class", size_class(n))
+    long = rows.filter(most >= least).withColumn("class", F.explode(F.sequence(size_class(least), size_class(most)))).select(
+        "bucket", "class", F.col("id").alias("a"), F.col("component").alias("other"), F.col("apart").alias("other_apart"), F.col("common").alias("other_common"),
+        F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
+    near = (F.col("component") != F.col("other")) & linked(F.least("common", "other_common"), n, F.col("hub_shingles")) & alike("sketch", "hub_sketch")
+    # Most documents are in the bucket's largest component: they are not joined with each other.
+    return long.filter("other_apart").join(short, ["bucket", "class"]).filter(near).select(*ordered("a", "id")).union(
+        long.filter("not other_apart").join(short.filter("apart"), ["bucket", "class"]).filter(near).select(*ordered("a", "id")))
+
+
+def in_small_buckets(parted: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` between components of one bucket, unless both documents are also in crowded buckets."""
+    rows = parted.filter(F.col("members") <= CROWD)
+    others = rows.select("bucket", F.col("id").alias("a"), F.col("component").alias("other"), F.col("common").alias("other_common"),
+                         F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
+    near = (F.col("component") != F.col("other")) & (F.col("common").isNull() | F.col("other_common").isNull()) & alike("sketch", "hub_sketch")
+    return rows.filter("component <> main").join(others, "bucket").filter(near).select(*ordered("a", "id"))
 
 
 def _largest(labelled: DataFrame) -> DataFrame:
-    """The component ``main`` that has most members of each bucket, and how many, for buckets of several components."""
+    """For buckets of several components: their ``members``, the component ``main`` that has most of them, and how many."""
     parts = labelled.groupBy("bucket", "component").count()
-    return parts.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).filter("parts > 1").select(
-        "bucket", F.col("most.component").alias("main"), F.col("most.count").alias("main_size"))
+    return parts.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"), F.sum("count").alias("members")).filter(
+        "parts > 1").select("bucket", "members", F.col("most.component").alias("main"), F.col("most.count").alias("main_size"))
+
+
+def left_to_compare(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` between components that share a bucket or rare shingles and may be linked."""
+    parted = labelled.join(_largest(labelled), "bucket")
+    crowd = stored(parted.filter(F.col("members") > CROWD).select("id", "component", "n_shingles").distinct(), "crowd")
+    rare = stored(rare_shingles(crowd.select("id", "component"), sets), "rare-shingles")
+    sizes = stored(crowd.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left").select(
+        "id", "n_shingles", (F.col("n_shingles") - F.coalesce("rare", F.lit(0))).alias("common")), "common-shingles")
+    parted = stored(parted.join(sizes.select("id", "common"), "id", "left"), "open-buckets")
+    return in_small_buckets(parted).union(mostly_common(parted)).union(sharing_rare(rare, sizes)).distinct()
 
 
 def group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,31 +219,21 @@ def group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     sets = stored(full_sets(named.join(wanted, "id", "left_semi").dropDuplicates(["id"])), "full-sets")
 
     labelled = members.withColumn("component", F.col("id"))
-    meetings = groups = None
-    for _ in range(HUB_ROUNDS):
-        parted = labelled.join(_largest(labelled), "bucket")
+    met = None
+    for turn in range(HUB_ROUNDS):
+        parted = labelled.join(_largest(labelled).filter(F.col("members") > (CROWD if turn else 1)), "bucket")
         apart = (F.col("component") != F.col("main")) & (F.col("main_size") > 1)
         order = F.struct(apart.alias("apart"), F.col("meetings").alias("order"), F.col("id").alias("a"),
                          F.col("component").alias("hub_component"), F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
         hubs = parted.groupBy("bucket").agg(F.max(order).alias("hub")).select("bucket", "hub.*")
         pairs = parted.join(hubs, "bucket").filter((F.col("component") != F.col("hub_component")) & alike("sketch", "hub_sketch"))
-        found = met(pairs.select("a", F.col("id").alias("b")).distinct(), sets)
-        meetings = stored(found if meetings is None else meetings.union(found), "meetings")
-        own = F.col("hub_size") - F.size("lacks")
-        links = meetings.filter(linked(own, F.col("hub_size"), own + F.size("adds"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
-        groups = components(links)
+        found = confirmed(pairs.select(*ordered("a", "id")).distinct(), sets)
+        met = stored(found if met is None else met.union(found), "met")
+        groups = components(met.filter("linked"))
         labelled = stored(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "labelled")
-    links = links.union(by_hub(meetings, groups))
-
-    # Without a hub in common, whoever is not in a bucket's largest component meets everyone there who is in another.
-    known = meetings.select("id", "hub").union(meetings.select(F.col("hub").alias("id"), "hub")).groupBy("id").agg(F.collect_set("hub").alias("hubs"))
-    parted = labelled.join(_largest(labelled), "bucket").join(known, "id", "left").withColumn("hubs", F.coalesce("hubs", F.array().cast("array<long>")))
-    others = parted.select(F.col("bucket").alias("same"), F.col("id").alias("a"), F.col("component").alias("other"), F.col("hubs").alias("other_hubs"),
-                           F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
-    rest = parted.filter("component <> main").join(others, (F.col("bucket") == F.col("same")) & (F.col("component") != F.col("other"))
-                                                   & alike("sketch", "hub_sketch") & ~F.arrays_overlap("hubs", "other_hubs"))
-    last = confirmed(rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct(), sets)
-    groups = components(links.union(last))
+
+    last = stored(confirmed(left_to_compare(labelled, sets).join(met, ["a", "b"], "left_anti"), sets), "met")
+    groups = components(met.union(last).filter("linked"))
 
     least = firsts.withColumnRenamed("id", "first").join(groups.withColumnRenamed("id", "first"), "first", "left")
     found = rows.select("id", "n_shingles", "set_key").join(least, "set_key", "left")

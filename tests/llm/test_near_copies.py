@@ -44,3 +44,35 @@ def test_many_edited_copies_of_one_text(spark):
     groups, sizes = plain_groups(texts)
     assert len({*groups}) > 20 and max(map(groups.count, groups)) > 50  # both linked copies and some that stand apart
     assert found == {i: (g, n, g == i) for i, (g, n) in enumerate(zip(groups, sizes))}
+
+
+def test_compared_pairs_follow_the_number_of_copies(spark, monkeypatch):
+    """Copies with many edits stand apart from each other, which must not take a comparison of all with all."""
+    rng = random.Random(4)
+    word = lambda: f"w{rng.randrange(3000)}"
+
+    def edited(text, edits):
+        text = list(text)
+        for at in rng.sample(range(len(text)), edits):
+            text[at] = word()
+        return text
+
+    base = [word() for _ in range(200)]
+    copies = [edited(base, rng.randrange(1, 20)) for _ in range(400)]
+    copies += [edited(rng.choice(copies), 2) for _ in range(40)] + [base[:rng.randrange(120, 200)] for _ in range(10)]
+    texts = [" ".join(t) for t in copies]
+    compared = []
+    whole = near_copies.left_to_compare
+
+    def counted(*args):
+        pairs = whole(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_copies, "left_to_compare", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.group(docs).collect()}
+    groups, _ = plain_groups(texts)
+    assert found == dict(enumerate(groups))
+    assert len({*groups}) > 100  # all pairs with one of these would be over 40,000
+    assert compared[0] < 10 * len(texts)
