@@ -4,6 +4,8 @@ A text is the set of its five-word shingles. Documents with equal sets count as
 one. Bands of MinHash samples bring similar sets together in buckets; an odd
 sketch, which keeps for every hash value only whether it occurred an odd number
 of times, then tells from its differing bits whether a pair is worth checking.
+There are two: of the samples, for sets of any size, and of the whole set, whose
+differing bits are never more than the shingles that only one of two sets has.
 Links are confirmed on the full sets.
 
 Buckets are not compared all against all. Every member meets one hub of its
@@ -38,6 +40,8 @@ BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8
 #: Sketches of 512 bits from 128 samples differ in 57 bits on average at the limit, and in over 100 once in a million times.
 MOST_BITS = 100
+#: Sketches of whole sets have 1,024 bits. They tell sets of up to about 1,500 shingles apart.
+WHOLE_WORDS = 16
 HUB_ROUNDS = 2
 #: Buckets with more documents are crowded.
 CROWD = 32
@@ -69,9 +73,10 @@ def samples(values: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
-    """Parity bitmap of the samples: each flips one of 512 bits."""
-    flips = np.bincount((mix(least + _SAMPLES) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+def odd_sketch(values: np.ndarray, words: int) -> np.ndarray:
+    """Parity bitmap of hash values in so many 64-bit words: each value flips one bit."""
+    size = 64 * words
+    flips = np.bincount((values >> np.uint64(65 - size.bit_length())).astype(np.int64), minlength=size) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
@@ -88,7 +93,8 @@ def sketched(docs: DataFrame) -> DataFrame:
                     least = samples(own)
                     bands = mix((mix(least).reshape(BANDS, ROWS) * turn).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                     key = np.array([mix(own).sum(dtype=np.uint64), mix(own + np.uint64(1)).sum(dtype=np.uint64)]).tobytes()
-                    rows.append((i, len(own), key, bands.view(np.int64), odd_sketch(least)))
+                    rows.append((i, len(own), key, bands.view(np.int64),
+                                 np.concatenate([odd_sketch(mix(least + _SAMPLES), SKETCH_WORDS), odd_sketch(own, WHOLE_WORDS)])))
                 else:
                     rows.append((i, 0, b"%d" % (i or 0), [], []))  # alone, whatever else is empty
             types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
@@ -111,7 +117,10 @@ def full_sets(docs: DataFrame) -> DataFrame:
 
 def alike(a: str, b: str, size_a: str = "n_shingles", size_b: str = "hub_shingles") -> Column:
     """Whether two sets may be linked: neither is too small for the other, and their odd sketches differ in few bits."""
-    return (100 * F.least(size_a, size_b) >= LIKE * F.greatest(size_a, size_b)) & (sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= MOST_BITS)
+    differing = lambda words: sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words), F.lit(0))
+    return ((100 * F.least(size_a, size_b) >= LIKE * F.greatest(size_a, size_b))
+            & ((100 + LIKE) * differing(range(SKETCH_WORDS, SKETCH_WORDS + WHOLE_WORDS)) <= (100 - LIKE) * (F.col(size_a) + F.col(size_b)))
+            & (differing(range(SKETCH_WORDS)) <= MOST_BITS))
 
 
 def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -131,6 +140,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_sets(pairs, sets).select("a", "b", linked(shared, F.size("items_a"), F.size("items_b")).alias("linked"))
 
 
+def joined(groups: DataFrame | None, found: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect what the groups so far and the newly found links do: one for each grouped document, and the new."""
+    new = found.filter("linked").select("a", "b")
+    return new if groups is None else new.union(groups.select(F.col("component").alias("a"), F.col("id").alias("b")))
+
+
 def ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -154,21 +169,21 @@ def mostly_common(parted: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of crowded documents in one bucket that can be linked without sharing a rare shingle.
 
     Both must then have enough common shingles for the union of the two. That leaves
-    the longer one a range of sizes for the shorter, which is joined by classes of size.
+    each a range of sizes for the other. Most documents are in the bucket's largest
+    component and need no comparison with each other, so only those outside look for
+    others, by classes of size.
     """
-    size_class = lambda n: F.floor(20 * F.log(n)).cast("int")
+    size_class = lambda n: F.floor(4 * F.log(n)).cast("int")
     n, common = F.col("n_shingles"), F.col("common")
-    most = F.least(n, F.floor((100 + LIKE) * common / LIKE) - n)
     least = F.ceil(LIKE * n / 100)
-    rows = parted.filter("common is not null").withColumn("apart", F.col("component") != F.col("main"))
-    short = rows.filter((100 + LIKE) * common >= 2 * LIKE * n).withColumn("class", size_class(n))
-    long = rows.filter(most >= least).withColumn("class", F.explode(F.sequence(size_class(least), size_class(most)))).select(
-        "bucket", "class", F.col("id").alias("a"), F.col("component").alias("other"), F.col("apart").alias("other_apart"), F.col("common").alias("other_common"),
+    most = F.least(F.floor(100 * n / LIKE), F.floor((100 + LIKE) * common / LIKE) - n)
+    rows = parted.filter(100 * common >= LIKE * n).withColumn("apart", F.col("component") != F.col("main"))
+    seeking = rows.filter(F.col("apart") & (most >= least)).withColumn("class", F.explode(F.sequence(size_class(least), size_class(most)))).select(
+        "bucket", "class", F.col("id").alias("a"), F.col("component").alias("other"), F.col("common").alias("other_common"),
         F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
     near = (F.col("component") != F.col("other")) & linked(F.least("common", "other_common"), n, F.col("hub_shingles")) & alike("sketch", "hub_sketch")
-    # Most documents are in the bucket's largest component: they are not joined with each other.
-    return long.filter("other_apart").join(short, ["bucket", "class"]).filter(near).select(*ordered("a", "id")).union(
-        long.filter("not other_apart").join(short.filter("apart"), ["bucket", "class"]).filter(near).select(*ordered("a", "id")))
+    once = ~F.col("apart") | (F.col("a") < F.col("id"))
+    return seeking.join(rows.withColumn("class", size_class(n)), ["bucket", "class"]).filter(once & near).select(*ordered("a", "id"))
 
 
 def in_small_buckets(parted: DataFrame) -> DataFrame:
@@ -210,16 +225,17 @@ def group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     named = docs.filter("id is not null")
     rows = stored(sketched(docs), "sketches")
     firsts = stored(rows.filter("id is not null").groupBy("set_key").agg(F.min("id").alias("id")), "distinct-sets")
-    distinct = rows.join(firsts.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    placed = distinct.select("id", "n_shingles", "sketch", F.explode("buckets").alias("bucket"))
+    distinct = stored(rows.join(firsts.select("id"), "id", "left_semi").dropDuplicates(["id"]).drop("set_key"), "distinct-sketches")
+    placed = distinct.select("id", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     # How many meetings a document has in all its buckets tells how common its samples are.
-    members = stored(placed.join(shared, "bucket").withColumn("meetings", F.sum("n").over(Window.partitionBy("id"))).drop("n"), "buckets")
+    meetings = placed.join(shared, "bucket").withColumn("meetings", F.sum("n").over(Window.partitionBy("id"))).drop("n")
+    members = stored(meetings.join(distinct.drop("buckets"), "id"), "buckets")
     wanted = stored(members.select("id").distinct(), "candidates")
     sets = stored(full_sets(named.join(wanted, "id", "left_semi").dropDuplicates(["id"])), "full-sets")
 
     labelled = members.withColumn("component", F.col("id"))
-    met = None
+    met = groups = None
     for turn in range(HUB_ROUNDS):
         parted = labelled.join(_largest(labelled).filter(F.col("members") > (CROWD if turn else 1)), "bucket")
         apart = (F.col("component") != F.col("main")) & (F.col("main_size") > 1)
@@ -227,13 +243,13 @@ def group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
                          F.col("component").alias("hub_component"), F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
         hubs = parted.groupBy("bucket").agg(F.max(order).alias("hub")).select("bucket", "hub.*")
         pairs = parted.join(hubs, "bucket").filter((F.col("component") != F.col("hub_component")) & alike("sketch", "hub_sketch"))
-        found = confirmed(pairs.select(*ordered("a", "id")).distinct(), sets)
-        met = stored(found if met is None else met.union(found), "met")
-        groups = components(met.filter("linked"))
+        found = stored(confirmed(pairs.select(*ordered("a", "id")).distinct(), sets), "found")
+        met = found if met is None else met.union(found)
+        groups = components(joined(groups, found))
         labelled = stored(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "labelled")
 
-    last = stored(confirmed(left_to_compare(labelled, sets).join(met, ["a", "b"], "left_anti"), sets), "met")
-    groups = components(met.union(last).filter("linked"))
+    last = stored(confirmed(left_to_compare(labelled, sets).join(met, ["a", "b"], "left_anti"), sets), "found")
+    groups = components(joined(groups, last))
 
     least = firsts.withColumnRenamed("id", "first").join(groups.withColumnRenamed("id", "first"), "first", "left")
     found = rows.select("id", "n_shingles", "set_key").join(least, "set_key", "left")

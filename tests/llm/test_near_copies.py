@@ -76,3 +76,33 @@ def test_compared_pairs_follow_the_number_of_copies(spark, monkeypatch):
     assert found == dict(enumerate(groups))
     assert len({*groups}) > 100  # all pairs with one of these would be over 40,000
     assert compared[0] < 10 * len(texts)
+
+
+def test_copies_just_beyond_the_limit_are_told_apart_by_sketches(spark, monkeypatch):
+    """Some copies would be linked with the original, which is missing; the other copies were edited in other places."""
+    rng = random.Random(6)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    base = [word() for _ in range(150)]
+
+    def edited(edits, places):
+        text = list(base)
+        for at in rng.sample(places, edits):
+            text[at] = word()
+        return text
+
+    near, far = range(5, 75, 6), range(77, 140, 6)
+    texts = [" ".join(t) for t in [*(edited(rng.randrange(1, 4), near) for _ in range(200)), *(edited(4, far) for _ in range(50))]]
+    compared = []
+    whole = near_copies.left_to_compare
+
+    def counted(*args):
+        pairs = whole(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_copies, "left_to_compare", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.group(docs).collect()}
+    assert found == dict(enumerate(plain_groups(texts)[0]))
+    assert len({*found.values()}) > 30
+    assert compared[0] < 2 * len(texts)  # all pairs with one of the last 50 are over 10,000
