@@ -23,6 +23,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,16 +150,20 @@ class Vocabulary:
     def numbers(self) -> dict[bytes, int]:
         return {w: i for i, w in enumerate(self.words)}
 
-    def bits(self, ids: np.ndarray, place: np.ndarray, here: np.ndarray) -> Bits:
-        """For every bit of the classes of the words ``here``: the slots of its contexts, its value and its word.
+    def contexts(self, ids: np.ndarray, place: np.ndarray, here: np.ndarray) -> np.ndarray:
+        """The first slot of each context of the words ``here``; each context has one slot for every class.
 
         ``place`` is a word's position in its text. Before the first word stands the end of a text.
         """
         end = self.numbers.get(END.encode(), len(self.words))
         last, other = (np.where(place[here] >= k, ids[here - k], end) for k in (1, 2))
         contexts = (np.zeros_like(last), self.classes[last], self.classes[other] * CLASSES + self.classes[last], self.names[other], self.names[last])
+        return np.stack(contexts) * CLASSES + np.array(WORD_OFFSETS[:-1])[:, None]
+
+    def bits(self, ids: np.ndarray, place: np.ndarray, here: np.ndarray) -> Bits:
+        """For every bit of the classes of the words ``here``: the slots of its contexts, its value and its word."""
         own = self.classes[ids[here]]
-        slots = (np.stack(contexts) * CLASSES + np.array(WORD_OFFSETS[:-1])[:, None])[:, :, None] + _CLASS_PARTS[own]
+        slots = self.contexts(ids, place, here)[:, :, None] + _CLASS_PARTS[own]
         return slots.reshape(CONTEXTS, -1), _CLASS_BITS[own].ravel(), np.repeat(np.arange(len(here)), CLASS_BITS)
 
 
@@ -250,12 +255,8 @@ def _steps(n: int) -> Iterator[np.ndarray]:
     return (np.arange(at, min(at + BATCH_TOKENS, n)) for at in range(0, n, BATCH_TOKENS))
 
 
-def train(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]], size: int) -> Mixer:
-    """Learn from the bits that ``read`` finds in the rows: first the contexts, in ``size`` slots, then the mixer.
-
-    Every task mixes by itself over its rows; the mean of the weights, by bits read, counts.
-    Without rows every bit is as likely as the other.
-    """
+def count_bits(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]], size: int) -> np.ndarray:
+    """How often a 0 and a 1 followed each of ``size`` contexts, from the bits that ``read`` finds in the rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(2 * size)
@@ -272,6 +273,41 @@ def train(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[t
     seen = np.zeros((2, size), dtype=np.float32)
     for i, name in enumerate(("zeros", "ones")):
         seen[i, sums["slot"].to_numpy()] = sums[name].to_numpy()
+    return seen
+
+
+def bits_of_classes(counts: np.ndarray) -> np.ndarray:
+    """How often a 0 and a 1 came at each bit of a class, from how often each class followed each context."""
+    counts = counts.reshape(-1, CLASSES)
+    seen = np.zeros((2, *counts.shape), dtype=np.float32)
+    for i in range(CLASS_BITS):
+        seen[:, :, 1 << i:2 << i] = np.moveaxis(counts.reshape(len(counts), 1 << i, 2, -1).sum(axis=3), 2, 0)
+    return seen.reshape(2, -1)
+
+
+def count_classes(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+    """How often a 0 and a 1 followed each context of the words of ``texts(ids)``. Words are counted whole, not bit by bit."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, found = vocabulary.value, np.zeros(WORD_OFFSETS[-1])
+        for ids, place, _, _ in _texts(batches):
+            for here in _steps(len(ids)):
+                np.add.at(found, (known.contexts(ids, place, here) + known.classes[ids[here]]).ravel(), 1.0)
+        filled = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(found[filled])], ["slot", "n"])
+
+    sums = texts.mapInArrow(count, "slot int, n double").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(WORD_OFFSETS[-1])
+    found[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    return bits_of_classes(found)
+
+
+def train(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]], seen: np.ndarray) -> Mixer:
+    """Learn to mix from the bits that ``read`` finds in the rows, given what was ``seen`` after their contexts.
+
+    Every task mixes by itself over its rows; the mean of the weights, by bits read, counts.
+    Without rows every bit is as likely as the other.
+    """
     start = Mixer(seen, np.full((CONTEXTS, GATES), 0.3), np.zeros((3, GATES * STEPS)))
     shared = rows.sparkSession.sparkContext.broadcast(start)  # the tables' fixed size
 
@@ -344,7 +380,8 @@ def score_documents(df: DataFrame, learn, key: str = "doc_id", text: str = "text
                 slots, bit, _ = shared.value.bits(ids, place, here)
                 yield slots, bit, np.ones(len(bit), dtype=np.float32)
 
-    classes = spark.sparkContext.broadcast(train(texts.filter("learn").select("ids"), in_context, WORD_OFFSETS[-1]))
+    taught = texts.filter("learn").select("ids")
+    classes = spark.sparkContext.broadcast(train(taught, in_context, count_classes(taught, shared)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, mixer = shared.value, classes.value
@@ -360,7 +397,8 @@ def score_documents(df: DataFrame, learn, key: str = "doc_id", text: str = "text
     parts = texts.select("_key", "row", "ids").mapInArrow(score, f"_key {kind}, row long, n_tokens long, n_known long, base double, model double")
     least, last = (frequent[-1]["c"], frequent[-1]["word"]) if len(frequent) == VOCABULARY else (1, None)
     # Frequent words are seldom spelled, so they teach spelling no more than the rarest word of the vocabulary does.
-    spelling = train(counts.filter("c > 0").select("word", F.least("c", F.lit(least)).alias("c")), _spelled, OFFSETS[-1])
+    spelled = counts.filter("c > 0").select("word", F.least("c", F.lit(least)).alias("c"))
+    spelling = train(spelled, _spelled, count_bits(spelled, _spelled, OFFSETS[-1]))
     others = counts.filter((F.col("c") < least) | ((F.col("c") == least) & (F.col("word") > F.lit(last))))
     scores = spell(others, spelling).select(F.xxhash64("word").alias("hash"), (F.col("c") > 0).cast("long").alias("seen"),
                                             F.log10(F.col("c") + 1).alias("one_base"), F.col("logp").alias("one_model"))

@@ -131,6 +131,17 @@ def test_spelled_words_score_by_their_letters(spark, monkeypatch):
     assert [found[i]["n_known"] for i in (50, 51, 52)] == [2, 2, 3]
 
 
+def test_classes_counted_whole_give_the_counts_of_their_bits():
+    rng = np.random.default_rng(3)
+    known = mixing.Vocabulary([b"w%d" % i for i in range(300)], np.arange(300, 0, -1.0))
+    ids, place, here = rng.integers(0, 301, 2000), np.arange(2000) % 90, np.arange(2000)
+    whole, by_bit = np.zeros(mixing.WORD_OFFSETS[-1]), np.zeros((2, mixing.WORD_OFFSETS[-1]))
+    np.add.at(whole, known.contexts(ids, place, here) + known.classes[ids], 1)
+    slots, bit, _ = known.bits(ids, place, here)
+    np.add.at(by_bit, (bit.astype(int), slots), 1)
+    assert (mixing.bits_of_classes(whole) == by_bit).all()
+
+
 def test_quality_model_tells_classes_apart(spark):
     texts = [(i, ("calm words about rivers and hills %d " % i) * 3 if i % 2 else "BUY### NOW$$$ %d " % i * 5) for i in range(400)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
