walk_forward_backtest: longer windows reuse the totals of shorter ones

Symptom: walk_forward_backtest used 390 JVM CPU seconds per GB of input, nearly all in the stage of the per-ticker windows.
Evidence: every row read its last 10, 20, 30 and 50 closes anew, for four aggregates each; without the rolling means a local run took about 25 CPU seconds less over 2.2 million bar versions.
Fix: only the shortest frame is read for every row; longer frames add the totals that an earlier row already has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 574 -> 321 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 773 -> 571 MB; at 6 GB of input CPU 2117 -> 1352 s, shuffle 4.20 -> 4.20 GB, spill 4.39 -> 2.73 GB, read 2.26 -> 2.26 GB, longest task 86 -> 48 s, peak JVM execution memory of a task 2317 -> 1680 MB; with hot keys, at 1 GB of input CPU 369 -> 413 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 672 -> 504 MB.

@@ -41,12 +41,46 @@ def with_daily_return(df: DataFrame, close: str = CLOSE, out: str = DAILY_RETURN
     return df.withColumn(out, F.try_divide(x, prev) - F.lit(1.0))
 
 
-def rolling_mean(close: Column, window: int, partition: Sequence[str] = (TICKER,)) -> Column:
+def _totals(x: Column, w) -> Column:
+    """Sum, number, lowest and highest of the known values in a frame."""
+    return F.struct(F.sum(x).over(w).alias("sum"), F.count(x).over(w).alias("n"),
+                    F.min(x).over(w).alias("low"), F.max(x).over(w).alias("high"))
+
+
+def with_frame_totals(df: DataFrame, names: Mapping[int, str], close: str = CLOSE,
+                      partition: Sequence[str] = (TICKER,)) -> DataFrame:
+    """Add, under its name, the totals of the last ``window`` rows for each of several windows.
+
+    Only the shortest frame is read anew for every row. A longer one adds the rows
+    before the next shorter frame, and takes them from the totals of an earlier row
+    where a window of that length is among ``names``.
+    """
+    x, rows, shorter = F.col(f"`{close}`"), _by_ticker(partition), 0
+    for window in sorted(names):
+        if not shorter:
+            df = df.withColumn(names[window], _totals(x, rows.rowsBetween(1 - window, 0)))
+        else:
+            rest = window - shorter
+            older = F.lag(names[rest], shorter).over(rows) if rest in names else _totals(x, rows.rowsBetween(1 - window, -shorter))
+            df = df.withColumn("__older", older)
+            a, b = F.col(names[shorter]), F.col("__older")
+            both = lambda c: (F.coalesce(a[c], F.lit(0)) + F.coalesce(b[c], F.lit(0))).alias(c)
+            df = df.withColumn(names[window], F.struct(both("sum"), both("n"), F.least(a["low"], b["low"]).alias("low"),
+                                                       F.greatest(a["high"], b["high"]).alias("high")))
+        shorter = window
+    return df.drop("__older")
+
+
+def rolling_mean(close: Column, window: int, partition: Sequence[str] = (TICKER,),
+                 totals: Column | None = None) -> Column:
     """Mean of the known closes among the current row and the ``window - 1`` before it.
 
     Rows are counted, not calendar days, and one known value is enough. When
     every known value in the frame is equal the result is exactly that value.
+    ``totals`` are the frame's, if they are known (see ``with_frame_totals``).
     """
+    if totals is not None:
+        return F.when(totals["low"] == totals["high"], totals["low"]).otherwise(F.try_divide(totals["sum"], totals["n"]))
     w = _by_ticker(partition).rowsBetween(1 - int(window), Window.currentRow)
     lo, hi = F.min(close).over(w), F.max(close).over(w)
     return F.when(lo == hi, lo).otherwise(F.avg(close).over(w))
@@ -67,14 +101,9 @@ def _block_mean(df: DataFrame, window: int | str, close: str, out: str,
         "__block": F.floor(F.col("__at") / size), "__offset": F.col("__at") % size})
     block = Window.partitionBy(*keys, "__block")
 
-    def totals(w) -> Column:
-        x = finite_or_null(close)
-        return F.struct(F.sum(x).over(w).alias("sum"), F.count(x).over(w).alias("n"),
-                        F.min(x).over(w).alias("low"), F.max(x).over(w).alias("high"))
-
-    begin = Window.unboundedPreceding
-    rows = rows.withColumn("__after", totals(block.orderBy(F.col(DATE).desc()).rowsBetween(begin, -1)))
-    rows = rows.withColumn("__upto", totals(block.orderBy(DATE).rowsBetween(begin, 0)))
+    x, begin = finite_or_null(close), Window.unboundedPreceding
+    rows = rows.withColumn("__after", _totals(x, block.orderBy(F.col(DATE).desc()).rowsBetween(begin, -1)))
+    rows = rows.withColumn("__upto", _totals(x, block.orderBy(DATE).rowsBetween(begin, 0)))
     # The same offset one block earlier is exactly ``window`` rows back.
     rows = rows.withColumn("__before", F.lag("__after").over(Window.partitionBy(*keys, "__offset").orderBy("__block")))
     low = F.least("__upto.low", "__before.low")

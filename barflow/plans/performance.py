@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barflow.functions.numeric import finite_or_null
 from barflow.operators.clean import clean_bars
-from barflow.operators.indicators import crossover, rolling_mean, with_daily_return, with_ema
+from barflow.operators.indicators import crossover, rolling_mean, with_daily_return, with_ema, with_frame_totals
 from barflow.plans.features import CLEAN_BARS_SQL, CLOSE_ONLY, CURRENT_BARS_SQL, FEATURES_ALL_TICKERS_SQL
 from barflow.plans.signals import GRID_SPANS, GRID_WINDOWS
 from barflow.schema import CLOSE, DAILY_RETURN, DATE, HIGH, LOW, OPEN, TICKER, VOLUME, ema_name
@@ -105,7 +105,8 @@ def walk_forward(closes: DataFrame, windows=GRID_WINDOWS, spans=GRID_SPANS) -> D
     computed in one pass per ticker and compared within one row per year.
     """
     rows = with_ema(with_daily_return(closes), spans)
-    rows = rows.withColumns({f"__sma{w}": rolling_mean(F.col(CLOSE), w) for w in windows})
+    rows = with_frame_totals(rows, {w: f"__last{w}" for w in windows})
+    rows = rows.withColumns({f"__sma{w}": rolling_mean(F.col(CLOSE), w, totals=F.col(f"__last{w}")) for w in windows})
     pairs = [(w, s) for w in sorted(windows) for s in sorted(spans)]
     before = lambda c: F.lag(c).over(_series())
     rows = rows.withColumn("__signals", F.array(*[crossover(F.col(f"__sma{w}"), F.col(ema_name(s)), MARGIN) for w, s in pairs]))

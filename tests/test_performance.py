@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from barflow.operators.indicators import rolling_mean, with_frame_totals
 from barflow.plans.performance import correlations, drawdowns, exchange_index, period_bars, walk_forward
 
 DAY = dt.date(2024, 1, 1)
@@ -57,6 +61,27 @@ def test_walk_forward_equals_the_plain_version(spark):
         assert found[year] == pytest.approx(row)
 
 
+def test_windows_that_share_totals_give_the_means_of_their_own_frames(spark):
+    values = {"A": [None, 0.1, 0.1, 0.1, None, None, None, None, 7.0, -2.5, 0.0, 3.1, 3.1, 3.1, 3.1, 3.1], "B": [None, None, 4.0], "C": [None] * 3}
+    closes = spark.createDataFrame([(t, day(i), x) for t, v in values.items() for i, x in enumerate(v)], "Ticker string, Date date, Close double")
+    windows = (2, 3, 5, 12)  # 3 = 2 + a row, 5 = 3 + 2, 12 = 5 + 7 rows
+    rows = with_frame_totals(closes, {w: f"t{w}" for w in windows})
+    shared = [rolling_mean(F.col("Close"), w, totals=F.col(f"t{w}")).alias(f"shared{w}") for w in windows]
+    found = rows.select("Ticker", "Date", *shared, *[rolling_mean(F.col("Close"), w).alias(f"own{w}") for w in windows]).collect()
+    assert len(found) == 22
+    for row in found:
+        for w in windows:
+            own = row[f"own{w}"]
+            assert row[f"shared{w}"] == (None if own is None else pytest.approx(own))
+    assert {row.shared3 for row in found if row.Ticker == "A" and row.Date == day(3)} == {0.1}  # exactly
+    assert with_frame_totals(closes.limit(0), {2: "a", 4: "b"}).count() == 0
+
+
+def test_walk_forward_reads_only_the_shortest_frame_for_every_row(spark):
+    plan = walk_forward(closes_of(spark, [1.0, 2.0]))._jdf.queryExecution().optimizedPlan().toString()
+    assert {int(n) for n in re.findall(r"RowFrame, -(\d+), currentrow", plan)} == {9}
+
+
 def test_drawdown_and_recovery(spark):
     row = lambda closes: tuple(drawdowns(closes_of(spark, closes)).first())[1:]
     assert row([10.0, 10.0, 5.0, -3.0, 8.0, 10.0, 12.0, 6.0]) == (-0.5, day(0), 10.0, day(2), day(5))
