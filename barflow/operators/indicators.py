walk_forward_backtest: averages of all spans share one set of segments

Symptom: after the rolling means, the exponential averages were the largest part of walk_forward_backtest's CPU time.
Evidence: spans 9 to 14 and span 26 had segments of their own lengths, so every series was sorted and passed through three windows once per length.
Fix: a span uses the longest segments of the call in which its weights stay well inside the range of numbers; here all four share one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 574 -> 321 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 773 -> 571 MB; at 6 GB of input CPU 2117 -> 1352 s, shuffle 4.20 -> 4.20 GB, spill 4.39 -> 2.73 GB, read 2.26 -> 2.26 GB, longest task 86 -> 48 s, peak JVM execution memory of a task 2317 -> 1680 MB; with hot keys, at 1 GB of input CPU 369 -> 413 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 672 -> 504 MB.

@@ -21,6 +21,8 @@ from barflow.schema import (CLOSE, CROSSOVER, DAILY_RETURN, DATE, TICKER, ema_na
 SHORT_WINDOW = 250
 #: Powers of e by which a value's weight in an EMA falls within a segment, at least.
 SEGMENT_DECAY = 60
+#: The same, at most: e to this power, times any price, is far inside the range of numbers.
+MOST_DECAY = 250
 #: Averages closer than this, relative to each other, are equal but for rounding.
 TIE = 1e-12
 
@@ -129,13 +131,18 @@ def with_rolling_average(df: DataFrame, window: int | str = 30, close: str = CLO
     return df.withColumn(out, rolling_mean(finite_or_null(close), window, partition))
 
 
+def _decay(span: int) -> float:
+    """Powers of e by which a value's weight falls per row."""
+    return math.log((span + 1) / (span - 1)) if span > 1 else math.inf
+
+
 def _segment_rows(span: int | str) -> int | Column:
     """Known values per segment: a power of two, so that similar spans share their segments."""
     if isinstance(span, str):
         s = F.col(f"`{span}`")
         rows = F.pow(F.lit(2.0), F.ceil(F.log2(SEGMENT_DECAY / F.log((s + 1) / (s - 1)))))
         return F.when(s == 1, F.lit(1)).otherwise(rows.cast("long"))
-    return 1 if span == 1 else 2 ** math.ceil(math.log2(SEGMENT_DECAY / math.log((span + 1) / (span - 1))))
+    return 1 if span == 1 else 2 ** math.ceil(math.log2(SEGMENT_DECAY / _decay(span)))
 
 
 def with_emas(df: DataFrame, spans: Mapping[str, int | str], close: str = CLOSE,
@@ -156,14 +163,15 @@ def with_emas(df: DataFrame, spans: Mapping[str, int | str], close: str = CLOSE,
     x, past = F.col(f"`{close}`"), _by_ticker(partition).rowsBetween(begin, 0)
     out = df.withColumn(close, finite_or_null(close))
     out = out.withColumns({"__nth": F.count(x).over(past), "__low": F.min(x).over(past), "__high": F.max(x).over(past)})
-    sharing: dict[int | str, dict[str, int | str]] = {}  # spans by the length of their segments
+    lengths = {_segment_rows(s) for s in spans.values() if not isinstance(s, str)}
+    sharing: dict[int | str, dict[str, int | str]] = {}  # spans by the length of their segments, the longest that suits them
     for name, span in spans.items():
-        sharing.setdefault(span if isinstance(span, str) else _segment_rows(span), {})[name] = span
+        length = span if isinstance(span, str) else max(n for n in lengths if n == _segment_rows(span) or n * _decay(span) <= MOST_DECAY)
+        sharing.setdefault(length, {})[name] = span
     segment = Window.partitionBy(*keys, "__segment").orderBy(DATE).rowsBetween(begin, 0)
     series = Window.partitionBy(*keys).orderBy("__segment", DATE)
-    for group in sharing.values():
-        size = _segment_rows(next(iter(group.values())))
-        rows = F.lit(size) if isinstance(size, int) else size
+    for length, group in sharing.items():
+        rows = _segment_rows(length) if isinstance(length, str) else F.lit(length)
         out = out.withColumn("__segment", F.floor((F.col("__nth") - 1) / rows))
         age = (F.col("__nth") - 1) % rows  # of the segment's first value
         alphas = {n: 2.0 / (F.col(f"`{s}`") + 1) if isinstance(s, str) else F.lit(ema_alpha(s)) for n, s in group.items()}

@@ -11,7 +11,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from barflow.operators.indicators import rolling_mean, with_frame_totals
+from barflow.operators.indicators import rolling_mean, with_ema, with_frame_totals
 from barflow.plans.performance import correlations, drawdowns, exchange_index, period_bars, walk_forward
 
 DAY = dt.date(2024, 1, 1)
@@ -82,6 +82,18 @@ def test_walk_forward_reads_only_the_shortest_frame_for_every_row(spark):
     assert {int(n) for n in re.findall(r"RowFrame, -(\d+), currentrow", plan)} == {9}
 
 
+def test_spans_share_segments_and_keep_their_averages(spark):
+    rng = random.Random(5)
+    closes, spans = [round(rng.uniform(1, 900), 2) for _ in range(1500)], (1, 2, 9, 12, 14, 26)
+    rows = with_ema(closes_of(spark, closes), spans)
+    y = {}
+    for i, row in enumerate(rows.orderBy("Date").collect()):
+        y = {s: y[s] + 2 / (s + 1) * (closes[i] - y[s]) if i else closes[0] for s in spans}
+        assert [row[f"EMA{s}"] for s in spans] == pytest.approx([y[s] for s in spans], rel=1e-12)
+    plan = with_ema(closes_of(spark, closes), (9, 12, 14, 26))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[", plan)) == 2  # by date, and once by segment
+
+
 def test_drawdown_and_recovery(spark):
     row = lambda closes: tuple(drawdowns(closes_of(spark, closes)).first())[1:]
     assert row([10.0, 10.0, 5.0, -3.0, 8.0, 10.0, 12.0, 6.0]) == (-0.5, day(0), 10.0, day(2), day(5))
