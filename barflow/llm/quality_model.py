@@ -128,15 +128,23 @@ def held_out(key: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
 
 
+def training_rows(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Features and label of the documents that ``train`` learns from.
+
+    The chosen ids go to the documents: there are ``fit_rows`` of them at most, however
+    large the corpus is, so no text has to be shuffled.
+    """
+    known = labels.filter(F.col("quality").isNotNull() & ~held_out()).select("doc_id", F.col("quality").alias("_quality"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)  # a bounded sample, stated above
+    return features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("_features", "_quality", "doc_id")
+
+
 def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> AdditiveModel:
     """Fit on labelled documents that are not held out, ``fit_rows`` of them at most.
 
     Rows whose label or id is null teach nothing.
     """
-    known = labels.filter(F.col("quality").isNotNull() & ~held_out()).select("doc_id", F.col("quality").alias("_quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)  # a bounded sample, stated above
-    rows = features(docs.select("doc_id", "text").join(chosen, "doc_id")).select("_features", "_quality", "doc_id")
-    sample = rows.toArrow().to_pandas().sort_values(["doc_id", "_quality"], kind="stable")
+    sample = training_rows(docs, labels, fit_rows).toArrow().to_pandas().sort_values(["doc_id", "_quality"], kind="stable")
     x = np.array(sample["_features"].tolist(), dtype=float).reshape(len(sample), len(FEATURES))
     return fit(x, sample["_quality"].to_numpy(float))
 

@@ -152,6 +152,23 @@ def test_quality_model_tells_classes_apart(spark):
     assert {r["score"] for r in quality_model.score(docs.limit(3), untaught).collect()} == {0.5}
 
 
+def test_quality_model_learns_without_shuffling_texts(spark):
+    # Repeated ids and missing values, made up for the test.
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(30)] + [(8, "again"), (None, "no id"), (10, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 30, 2)] + [(8, 1), (12, None), (None, 1), (99, 1)], "doc_id long, quality int")
+    rows = quality_model.training_rows(docs, labels)
+    taught = {r["doc_id"] for r in docs.filter(~quality_model.held_out()).collect()} - {None}
+    expected = [(d, q) for d in (r["doc_id"] for r in docs.collect()) for i, q in labels.collect() if d == i and d in taught and q is not None]
+    assert sorted((r["doc_id"], r["_quality"]) for r in rows.collect()) == sorted(expected) and len(expected) > len(set(expected))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        plan = quality_model.training_rows(docs, labels)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_packing_places_every_token_once(odd_documents, odd_texts):
     rows = packing.pack_texts(odd_documents).collect()
     bins = collections.defaultdict(list)
