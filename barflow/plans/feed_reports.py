@@ -19,20 +19,22 @@ from barflow.sources.tables import read_table
 INDEX_TICKER = "^GXM"
 
 
-def _version_order():
-    return F.struct(F.col(PUBLISHED_AT), F.col(REVISION_ID))
+def version_churn(versions: DataFrame) -> DataFrame:
+    """Bars with two or more distinct versions: how many, over what time, and how Close moved.
+
+    A bar's first and last version travel as whole rows, so that nothing of them is shuffled twice.
+    """
+    version = F.struct(PUBLISHED_AT, REVISION_ID, CLOSE)
+    bars = distinct_versions(versions).groupBy(TICKER, DATE).agg(
+        F.count(F.lit(1)).alias("n_versions"), F.min(PUBLISHED_AT).alias("first_published_at"),
+        F.min(version).alias("first"), F.max(version).alias("last"))
+    return bars.where(F.col("n_versions") >= 2).select(
+        TICKER, DATE, "n_versions", "first_published_at", F.col(f"last.{PUBLISHED_AT}").alias("last_published_at"),
+        F.col(f"first.{CLOSE}").alias("first_close"), F.col(f"last.{CLOSE}").alias("current_close"))
 
 
 def revision_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars published in two or more versions: how many, over what time, and how Close moved."""
-    v = distinct_versions(read_bar_versions(spark, tables_dir).select(TICKER, DATE, REVISION_ID, PUBLISHED_AT, CLOSE))
-    return (v.groupBy(TICKER, DATE).agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        F.min(PUBLISHED_AT).alias("first_published_at"),
-        F.max(PUBLISHED_AT).alias("last_published_at"),
-        F.min_by(CLOSE, _version_order()).alias("first_close"),
-        F.max_by(CLOSE, _version_order()).alias("current_close"))
-        .where(F.col("n_versions") >= 2))
+    return version_churn(read_bar_versions(spark, tables_dir).select(TICKER, DATE, REVISION_ID, PUBLISHED_AT, CLOSE))
 
 
 def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 
-from barflow.plans.feed_reports import flat_runs, listing_violations, sessions_missing
+from barflow.plans.feed_reports import flat_runs, listing_violations, sessions_missing, version_churn
 
 D = dt.date
 
@@ -44,3 +46,21 @@ def test_flat_runs_break_on_missing_close(spark):
     got = sorted((r.start_date, r.bars, r.Close, r.zero_volume_bars)
                  for r in flat_runs(bars).collect())
     assert got == [(D(2024, 1, 1), 25, 1.0, 10), (D(2024, 1, 27), 20, 1.0, 0)]
+
+
+def test_churn_counts_versions_once_and_sends_them_once(spark):
+    at = lambda hour: dt.datetime(2020, 1, 3, hour, tzinfo=dt.timezone.utc)
+    day, nan = D(2020, 1, 2), math.nan
+    # Made-up versions: repeated deliveries, a tie in time, missing and NaN closes, an unknown time.
+    rows = [("A", day, 1, at(1), 5.0), ("A", day, 1, at(1), 5.0), ("A", day, 3, at(2), None), ("A", day, 2, at(2), 7.0),
+            ("B", day, 4, at(1), 1.0), ("B", day, 4, at(1), 1.0), ("a", day, 5, at(1), nan), ("a", day, 6, at(4), -2.0),
+            ("C", day, 7, None, 3.0), ("C", day, 8, at(5), 4.0)]
+    versions = spark.createDataFrame(rows, "Ticker string, Date date, revision_id long, published_at timestamp, Close double")
+    churn = version_churn(versions)
+    hours = churn.selectExpr("Ticker", "n_versions", "hour(first_published_at) f", "hour(last_published_at) l", "first_close", "current_close")
+    found = {r.Ticker: tuple(r)[1:] for r in hours.collect()}
+    assert math.isnan(found["a"][3]) and found.pop("a")[:3] == (2, 1, 4)
+    assert found == {"A": (3, 1, 2, 5.0, None), "C": (2, 5, 5, 3.0, 4.0)}
+    assert version_churn(versions.limit(0)).count() == 0
+    sent = re.findall(r"partial_\w+\([^()]*(?:\([^()]*\))?[^()]*\)", churn._jdf.queryExecution().executedPlan().toString())
+    assert sum("revision_id" in x for x in sent) == sum("Close" in x for x in sent) == 2 and sum("published_at" in x for x in sent) == 3
